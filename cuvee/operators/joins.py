@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or below this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after counting it.
+
+    Above ``max_rows`` the hint is left off and Spark plans a shuffled join
+    (or converts it at run time through adaptive execution when the actual
+    size allows).  The count of a Parquet dimension table is answered from
+    file footers, so the check is cheap.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
