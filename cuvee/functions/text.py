@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end of the text: Java's $ would also match
+# before a final line break.
+
 # A plain decimal after normalisation: optional sign, digits, one dot, digits,
 # with at least one digit somewhere.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"
 
 # A number with optional sign, optional fraction and optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters U+0000..U+0020, which Java's String.trim removes at both ends.
-_CONTROL_EDGES = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def has_ascii_letter(col: Column) -> Column:
@@ -27,7 +30,7 @@ def has_ascii_letter(col: Column) -> Column:
 
 def control_trim(col: Column) -> Column:
     """Remove characters up to U+0020 from both ends, like ``String.trim``."""
-    return F.regexp_replace(col, _CONTROL_EDGES, "")
+    return F.btrim(col, F.lit(CONTROL_CHARS))
 
 
 def with_decimal_point(col: Column) -> Column:
@@ -37,7 +40,7 @@ def with_decimal_point(col: Column) -> Column:
 
 def strip_trailing(col: Column, delimiter: str = ";") -> Column:
     """Drop every trailing delimiter, the way Java's split drops trailing empty fields."""
-    return F.regexp_replace(col, "[" + delimiter + "]+$", "")
+    return F.regexp_replace(col, "[" + delimiter + "]+\\z", "")
 
 
 def is_decimal(col: Column) -> Column:

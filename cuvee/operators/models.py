@@ -24,6 +24,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from cuvee.operators.partitioning import spread
 from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
 
 VECTOR = "features_vector"
@@ -112,13 +113,13 @@ def fit(
     ``train`` must hold valid rows only: labels that are whole numbers below
     ``num_classes`` and usable features.
     """
-    data = with_class_count(train.select(*features, label), label, num_classes)
+    data = with_class_count(spread(train.select(*features, label)), label, num_classes)
     return Pipeline(stages=[feature_assembler(features), estimator]).fit(data)
 
 
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
     """Fit several model kinds on the same rows, persisting the input once for all of them."""
-    data = with_class_count(train.select(*features, label), label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = with_class_count(spread(train.select(*features, label)), label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return {kind: fit(estimator_for(kind), data, features, label) for kind in kinds}
     finally:

@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy work over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the cluster's parallelism) when it has
+    fewer partitions than that.
+
+    A scan of a few large files with single row groups yields fewer
+    partitions than there are cores, which would leave parsing, training or
+    scoring on a handful of tasks.  Large inputs already arrive in many splits
+    and pass through unchanged, so no shuffle is added where it does not pay.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

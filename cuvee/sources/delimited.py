@@ -31,6 +31,7 @@ from cuvee.functions.text import (
     strip_trailing,
     with_decimal_point,
 )
+from cuvee.operators.partitioning import spread
 from cuvee.schema import DELIMITER, FEATURES, LABEL, NUM_FIELDS
 
 FIELD_COLUMNS = tuple(f"field_{i:02d}" for i in range(1, NUM_FIELDS + 1))
@@ -77,6 +78,57 @@ def parse_numeric_fields(lines: DataFrame, normalized: str = "normalized") -> Da
     )
 
 
+# One field of a raw line that reads as a decimal once ".0" is appended (when
+# it has no dot) and characters up to U+0020 are trimmed: without a dot, edge
+# characters may only lead, since ".0" lands after anything trailing; with a
+# dot they may surround the number.
+_EDGE = r"[\x{0000}-\x{0020}]"
+_FIELD = _EDGE + r"*[+-]?(?:[0-9]*|[0-9]+\.[0-9]*" + _EDGE + r"*|\.[0-9]+" + _EDGE + r"*)"
+
+# A whole line (trailing delimiters removed) whose first twelve fields all read.
+LINE_PATTERN = "(?s)^" + _FIELD + "(?:" + DELIMITER + _FIELD + "){" + str(NUM_FIELDS - 1) + "}(?:" + DELIMITER + ".*)?\\z"
+
+
+def _parts(value: Column) -> Column:
+    """The first twelve fields, the rest of the line in a thirteenth element."""
+    return F.split(strip_trailing(value, DELIMITER), DELIMITER, NUM_FIELDS + 1)
+
+
+def _field_text(parts: Column, i: int) -> Column:
+    return control_trim(with_decimal_point(F.get(parts, i)))
+
+
+def _field_value(parts: Column, i: int) -> Column:
+    return _field_text(parts, i).try_cast("double")
+
+
+def _is_class(label: Column, classes: int) -> Column:
+    return (label >= 0) & (label <= classes - 1) & (label == F.floor(label))
+
+
+def accepted_condition(value: Column, classes: int | None = None) -> Column:
+    """True for a line that loads: no ASCII letter and twelve readable fields (and, with
+    ``classes``, a label that is a class).  One regular expression per line, cheap enough
+    for Spark to evaluate inside the scan's filter."""
+    ok = ~has_ascii_letter(value) & strip_trailing(value, DELIMITER).rlike(LINE_PATTERN)
+    if classes is not None:
+        ok = ok & _is_class(_field_value(_parts(value), NUM_FIELDS - 1), classes)
+    return ok
+
+
+def rejection_reason(value: Column, classes: int | None = None) -> Column:
+    """The first rule a letter-free line breaks: ``too_few_fields``, ``bad_field_NN`` or, with
+    ``classes``, ``bad_label``; null for a line that loads.  Meant for lines already known
+    to fail, so the per-field checks run only on those."""
+    parts = _parts(value)
+    reason = F.when(F.size(parts) < NUM_FIELDS, F.lit("too_few_fields"))
+    for i, name in enumerate(FIELD_COLUMNS):
+        reason = reason.when(~is_decimal(_field_text(parts, i)), F.lit("bad_" + name))
+    if classes is not None:
+        reason = reason.when(~_is_class(_field_value(parts, NUM_FIELDS - 1), classes), F.lit("bad_label"))
+    return reason
+
+
 def classify_lines(lines: DataFrame, value: str = "value", classes: int | None = None) -> DataFrame:
     """Add ``status`` (dropped, rejected or accepted), ``reason`` and the twelve parsed fields.
 
@@ -84,45 +136,27 @@ def classify_lines(lines: DataFrame, value: str = "value", classes: int | None =
     or ``bad_field_NN``; with ``classes`` set, a label that is not a whole
     number in ``0..classes-1`` rejects the line as ``bad_label``.  The parsed
     fields are null unless the line is accepted.
-
-    The work is staged as successive projections (split once, then the twelve
-    field texts, then the verdict) so that Catalyst evaluates each split and
-    regular expression once per line and the generated code stays small.
     """
     v = F.col(value)
-    staged = lines.select(
-        "*",
-        has_ascii_letter(v).alias("_letter"),
-        F.split(strip_trailing(v, DELIMITER), DELIMITER, NUM_FIELDS + 1).alias("_parts"),
-    )
-    texts = [f"_t{i:02d}" for i in range(1, NUM_FIELDS + 1)]
-    staged = staged.select(
-        "*",
-        *[control_trim(with_decimal_point(F.get(F.col("_parts"), i))).alias(t) for i, t in enumerate(texts)],
-    )
-    reason = F.when(F.size("_parts") < NUM_FIELDS, F.lit("too_few_fields"))
-    for name, t in zip(FIELD_COLUMNS, texts):
-        reason = reason.when(~is_decimal(F.col(t)), F.lit("bad_" + name))
-    if classes is not None:
-        label = F.col(texts[-1]).try_cast("double")
-        good = (label >= 0) & (label <= classes - 1) & (label == F.floor(label))
-        reason = reason.when(~good, F.lit("bad_label"))
-    staged = staged.select("*", F.when(~F.col("_letter"), reason).alias("reason"))
     status = (
-        F.when(F.col("_letter"), F.lit(DROPPED))
-        .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-        .otherwise(F.lit(ACCEPTED))
+        F.when(has_ascii_letter(v), F.lit(DROPPED))
+        .when(accepted_condition(v, classes), F.lit(ACCEPTED))
+        .otherwise(F.lit(REJECTED))
     )
-    staged = staged.select("*", status.alias("status"))
+    staged = lines.select("*", status.alias("status"))
     accepted = F.col("status") == ACCEPTED
     return staged.select(
-        *lines.columns,
-        "status",
-        "reason",
-        *[F.when(accepted, F.col(t).try_cast("double")).alias(name) for t, name in zip(texts, FIELD_COLUMNS)],
+        "*",
+        F.when(F.col("status") == REJECTED, rejection_reason(v, classes)).alias("reason"),
+        *[F.when(accepted, c).alias(name) for c, name in zip(_values(v), FIELD_COLUMNS)],
     )
 
 
+def _values(value: Column) -> list[Column]:
+    parts = _parts(value)
+    return [_field_value(parts, i) for i in range(NUM_FIELDS)]
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Accepted samples and quarantined lines of one load."""
@@ -145,13 +179,13 @@ def read_labeled_delimited(
     appear in neither.  Labels are kept as read unless ``classes`` is given,
     in which case lines whose label is not a class are rejected too.
     """
-    classified = classify_lines(lines.select(*keep, value), value, classes)
-    accepted = classified.where(F.col("status") == ACCEPTED).select(
+    v = F.col(value)
+    ok = accepted_condition(v, classes)
+    accepted = lines.where(ok).select(
         *keep,
-        *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, FEATURES)],
-        F.col(FIELD_COLUMNS[-1]).alias(LABEL),
+        *[c.alias(name) for c, name in zip(_values(v), (*FEATURES, LABEL))],
     )
-    rejected = classified.where(F.col("status") == REJECTED).select(*keep, value, "reason")
+    rejected = lines.where(~has_ascii_letter(v) & ~ok).select(*keep, value, rejection_reason(v, classes).alias("reason"))
     return LoadResult(accepted, rejected)
 
 
@@ -170,7 +204,7 @@ def ingest_lines(
     executor recomputes from the written table rather than from the raw lines.
     """
     spark = lines.sparkSession
-    result = read_labeled_delimited(lines, keep, classes=classes)
+    result = read_labeled_delimited(spread(lines.select(*keep, "value")), keep, classes=classes)
     parts = [c for c in partition_by if c in keep]
     for df, path in ((result.accepted, accepted_path), (result.rejected, rejected_path)):
         writer = df.write.mode("overwrite")

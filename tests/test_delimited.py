@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cuvee.schema import FEATURES
 from cuvee.sources import delimited
@@ -117,3 +120,21 @@ def test_loader_plan_stays_in_codegen(spark):
     df = spark.createDataFrame([(1, "t", "1;2")], "line_id long, dataset string, value string")
     plan = delimited.read_labeled_delimited(df).accepted._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+field = st.text(alphabet="0123456789.+- \t,\"\n\x00x", max_size=5)
+line = st.lists(field, min_size=0, max_size=15).map(";".join)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(line, min_size=1, max_size=60))
+def test_fast_accept_agrees_with_field_rules(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    rows = df.select(
+        "value",
+        delimited.accepted_condition(F.col("value")).alias("fast"),
+        delimited.rejection_reason(F.col("value")).alias("reason"),
+        delimited.has_ascii_letter(F.col("value")).alias("letter"),
+    ).collect()
+    for r in rows:
+        assert r.fast == (not r.letter and r.reason is None), repr(r.value)
