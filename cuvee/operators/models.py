@@ -14,6 +14,9 @@ the fitted weights and tree nodes come back to the driver.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -101,27 +104,56 @@ def estimator_for(kind: str) -> Estimator:
     raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
 
 
+# Fewest training rows worth a task of their own.  A logistic regression pass
+# costs little per row, and each of its up to 100 iterations is a Spark job
+# whose latency grows with the task count; tree fits do more work per row.
+MIN_ROWS_PER_TASK = {LogisticRegression: 200_000, DecisionTreeClassifier: 5_000, RandomForestClassifier: 5_000}
+
+
+def task_count(estimator: Estimator, rows: int, available: int) -> int:
+    """Partitions to fit on: enough that each task has a worthwhile share of the rows, never more
+    than ``available``.  Large inputs keep all their partitions."""
+    per_task = MIN_ROWS_PER_TASK.get(type(estimator), 5_000)
+    return max(1, min(available, math.ceil(rows / per_task)))
+
+
 def fit(
     estimator: Estimator,
     train: DataFrame,
     features=FEATURES,
     label: str = LABEL,
     num_classes: int = NUM_CLASSES,
+    rows: int | None = None,
 ) -> PipelineModel:
     """Fit ``estimator`` on the feature columns and label of ``train``.
 
     ``train`` must hold valid rows only: labels that are whole numbers below
-    ``num_classes`` and usable features.
+    ``num_classes`` and usable features.  When ``rows`` (the row count) is
+    known, small inputs are fitted on fewer, fuller tasks.
     """
-    data = with_class_count(spread(train.select(*features, label)), label, num_classes)
+    data = spread(train.select(*features, label))
+    if rows is not None:
+        parts = data.rdd.getNumPartitions()
+        wanted = task_count(estimator, rows, parts)
+        if wanted < parts:
+            data = data.coalesce(wanted)
+    data = with_class_count(data, label, num_classes)
     return Pipeline(stages=[feature_assembler(features), estimator]).fit(data)
 
 
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
-    """Fit several model kinds on the same rows, persisting the input once for all of them."""
-    data = with_class_count(spread(train.select(*features, label)), label).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit several model kinds on the same rows, persisting the input once for all of them.
+
+    The fits are submitted from separate threads so their Spark jobs run side
+    by side: the logistic regression's many short iterations leave the
+    cluster idle between jobs, and the tree fits fill those gaps.
+    """
+    data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {kind: fit(estimator_for(kind), data, features, label) for kind in kinds}
+        rows = data.count()
+        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+            futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, rows) for kind in kinds}
+            return {kind: futures[kind].result() for kind in kinds}
     finally:
         data.unpersist()
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.text import NUMBER_PATTERN
+from cuvee.operators.partitioning import spread
 from cuvee.sources.delimited import LoadResult
 from cuvee.schema import LABEL, NUM_FEATURES
 
@@ -77,7 +78,7 @@ def classify_libsvm(lines: DataFrame, value: str = "value", num_features: int =
 
 def read_libsvm(lines: DataFrame, keep=("line_id",), value: str = "value", num_features: int = NUM_FEATURES) -> LoadResult:
     """Accepted lines as ``keep``, ``label`` and ``features``; rejected lines with a reason."""
-    classified = classify_libsvm(lines.select(*keep, value), value, num_features)
+    classified = classify_libsvm(spread(lines.select(*keep, value)), value, num_features)
     accepted = classified.where(F.col("status") == "accepted").select(*keep, LABEL, "features")
     rejected = classified.where(F.col("status") == "rejected").select(*keep, value, "reason")
     return LoadResult(accepted, rejected)
