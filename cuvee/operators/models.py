@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cuvee.operators.partitioning import spread
+from cuvee.operators.partitioning import resize
 from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
 
 VECTOR = "features_vector"
@@ -110,11 +110,19 @@ def estimator_for(kind: str) -> Estimator:
 MIN_ROWS_PER_TASK = {LogisticRegression: 200_000, DecisionTreeClassifier: 5_000, RandomForestClassifier: 5_000}
 
 
-def task_count(estimator: Estimator, rows: int, available: int) -> int:
-    """Partitions to fit on: enough that each task has a worthwhile share of the rows, never more
-    than ``available``.  Large inputs keep all their partitions."""
+def task_count(estimator: Estimator, rows: int, current: int, cores: int) -> int:
+    """Partitions to fit on.
+
+    Each task should hold a worthwhile share of the rows: an input with more
+    partitions than that is coalesced, and one with fewer is spread up to the
+    number of cores.  Large inputs already have enough rows for every
+    partition and keep their layout.
+    """
     per_task = MIN_ROWS_PER_TASK.get(type(estimator), 5_000)
-    return max(1, min(available, math.ceil(rows / per_task)))
+    worthwhile = max(1, math.ceil(rows / per_task))
+    if current > worthwhile:
+        return worthwhile
+    return max(current, min(worthwhile, cores))
 
 
 def fit(
@@ -128,15 +136,19 @@ def fit(
     """Fit ``estimator`` on the feature columns and label of ``train``.
 
     ``train`` must hold valid rows only: labels that are whole numbers below
-    ``num_classes`` and usable features.  When ``rows`` (the row count) is
-    known, small inputs are fitted on fewer, fuller tasks.
+    ``num_classes`` and usable features.  Small inputs are fitted on fewer,
+    fuller tasks; without ``rows`` (the row count) the input is persisted and
+    counted first, a single pass that iterative training repays.
     """
-    data = spread(train.select(*features, label))
-    if rows is not None:
-        parts = data.rdd.getNumPartitions()
-        wanted = task_count(estimator, rows, parts)
-        if wanted < parts:
-            data = data.coalesce(wanted)
+    data = train.select(*features, label)
+    if rows is None:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return fit(estimator, data, features, label, num_classes, data.count())
+        finally:
+            data.unpersist()
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    data = resize(data, task_count(estimator, rows, data.rdd.getNumPartitions(), cores))
     data = with_class_count(data, label, num_classes)
     return Pipeline(stages=[feature_assembler(features), estimator]).fit(data)
 
@@ -148,7 +160,7 @@ def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str =
     by side: the logistic regression's many short iterations leave the
     cluster idle between jobs, and the tree fits fill those gaps.
     """
-    data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = data.count()
         with ThreadPoolExecutor(max_workers=len(kinds)) as pool:

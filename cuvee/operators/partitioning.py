@@ -18,3 +18,14 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def resize(df: DataFrame, target: int) -> DataFrame:
+    """Bring ``df`` to ``target`` partitions: a round-robin shuffle to grow, a narrow coalesce to
+    shrink, nothing when it already has that many."""
+    current = df.rdd.getNumPartitions()
+    if current < target:
+        return df.repartition(target)
+    if current > target:
+        return df.coalesce(target)
+    return df

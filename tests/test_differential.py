@@ -21,11 +21,20 @@ from cuvee.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def data(spark, small):
+def tables(spark, small):
     table = read_table(spark, small, "wine_samples")
-    parts = spark.sparkContext.defaultParallelism
-    train = samples.labeled_samples(table.where(F.col("dataset") == "training")).repartition(parts).cache()
+    train = samples.labeled_samples(table.where(F.col("dataset") == "training")).cache()
     valid = samples.labeled_samples(table.where(F.col("dataset") == "validation")).orderBy("sample_id").coalesce(1).cache()
+    return train, valid
+
+
+def laid_out(spark, tables, estimator):
+    """Training rows already in the layout the fit chooses, and the same rows as an RDD."""
+    train, valid = tables
+    rows = train.count()
+    cores = spark.sparkContext.defaultParallelism
+    parts = models.task_count(estimator, rows, cores, cores)
+    train = train.repartition(parts).cache()
     points = train.rdd.map(lambda r: LabeledPoint(r.label, [r[c] for c in FEATURES]))
     return train, valid, points
 
@@ -37,19 +46,19 @@ def agreement(model, ours, valid):
     return same / len(theirs)
 
 
-def test_tree_matches(data):
-    train, valid, points = data
+def test_tree_matches(spark, tables):
+    train, valid, points = laid_out(spark, tables, models.decision_tree())
     theirs = DecisionTree.trainClassifier(points, 10, {}, "gini", 5, 32)
     assert agreement(theirs, models.fit(models.decision_tree(), train), valid) == 1.0
 
 
-def test_forest_hard_vote_matches(data):
-    train, valid, points = data
+def test_forest_hard_vote_matches(spark, tables):
+    train, valid, points = laid_out(spark, tables, models.random_forest())
     theirs = RandomForest.trainClassifier(points, 10, {}, 3, "auto", "gini", 5, 32, 12345)
     assert agreement(theirs, models.fit(models.random_forest(), train), valid) == 1.0
 
 
-def test_linear_mostly_matches(data):
-    train, valid, points = data
+def test_linear_mostly_matches(spark, tables):
+    train, valid, points = laid_out(spark, tables, models.logistic_regression())
     theirs = LogisticRegressionWithLBFGS.train(points, iterations=100, numClasses=10)
     assert agreement(theirs, models.fit(models.logistic_regression(), train), valid) >= 0.95
