@@ -31,13 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint directory if it has none yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for everything the named jobs write."""
     value = _conf(spark, OUTPUT_DIR_KEY)

@@ -112,7 +112,8 @@ def accepted_condition(value: Column, classes: int | None = None) -> Column:
     for Spark to evaluate inside the scan's filter."""
     ok = ~has_ascii_letter(value) & strip_trailing(value, DELIMITER).rlike(LINE_PATTERN)
     if classes is not None:
-        ok = ok & _is_class(_field_value(_parts(value), NUM_FIELDS - 1), classes)
+        label = F.split_part(value, F.lit(DELIMITER), F.lit(NUM_FIELDS))
+        ok = ok & _is_class(control_trim(with_decimal_point(label)).try_cast("double"), classes)
     return ok
 
 
