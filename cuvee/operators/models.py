@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -136,17 +135,16 @@ def fit(
     """Fit ``estimator`` on the feature columns and label of ``train``.
 
     ``train`` must hold valid rows only: labels that are whole numbers below
-    ``num_classes`` and usable features.  Small inputs are fitted on fewer,
-    fuller tasks; without ``rows`` (the row count) the input is persisted and
-    counted first, a single pass that iterative training repays.
+    ``num_classes`` and usable features.  The row count (counted here when not
+    given) sizes the partitions: small inputs are fitted on fewer, fuller
+    tasks.  The input is not cached here, because every estimator already
+    persists its own compact training form (blockified instances for the
+    linear model, binned points for the trees); caching the rows as well
+    would hold the training set twice.
     """
     data = train.select(*features, label)
     if rows is None:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return fit(estimator, data, features, label, num_classes, data.count())
-        finally:
-            data.unpersist()
+        rows = data.count()
     cores = data.sparkSession.sparkContext.defaultParallelism
     data = resize(data, task_count(estimator, rows, data.rdd.getNumPartitions(), cores))
     data = with_class_count(data, label, num_classes)
@@ -154,20 +152,18 @@ def fit(
 
 
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
-    """Fit several model kinds on the same rows, persisting the input once for all of them.
+    """Fit several model kinds on the same rows.
 
-    The fits are submitted from separate threads so their Spark jobs run side
-    by side: the logistic regression's many short iterations leave the
-    cluster idle between jobs, and the tree fits fill those gaps.
+    The rows are counted once, and the fits are submitted from separate
+    threads so their Spark jobs run side by side: the logistic regression's
+    many short iterations leave the cluster idle between jobs, and the tree
+    fits fill those gaps.
     """
-    data = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = data.count()
-        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-            futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, rows) for kind in kinds}
-            return {kind: futures[kind].result() for kind in kinds}
-    finally:
-        data.unpersist()
+    data = train.select(*features, label)
+    rows = data.count()
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, rows) for kind in kinds}
+        return {kind: futures[kind].result() for kind in kinds}
 
 
 def train_logistic_regression(train: DataFrame, **params) -> PipelineModel:
