@@ -26,7 +26,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cuvee.operators.partitioning import resize
+from cuvee.operators.partitioning import Layout, layout, resize
 from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
 
 VECTOR = "features_vector"
@@ -109,19 +109,19 @@ def estimator_for(kind: str) -> Estimator:
 MIN_ROWS_PER_TASK = {LogisticRegression: 200_000, DecisionTreeClassifier: 5_000, RandomForestClassifier: 5_000}
 
 
-def task_count(estimator: Estimator, rows: int, current: int, cores: int) -> int:
+def task_count(estimator: Estimator, rows: int, filled: int, cores: int) -> int:
     """Partitions to fit on.
 
-    Each task should hold a worthwhile share of the rows: an input with more
-    partitions than that is coalesced, and one with fewer is spread up to the
-    number of cores.  Large inputs already have enough rows for every
-    partition and keep their layout.
+    Each task should hold a worthwhile share of the rows: an input spread
+    thinner than that is merged, and one packed into fewer partitions is
+    spread up to the number of cores.  Large inputs already have enough rows
+    for every partition and keep their layout.
     """
     per_task = MIN_ROWS_PER_TASK.get(type(estimator), 5_000)
     worthwhile = max(1, math.ceil(rows / per_task))
-    if current > worthwhile:
+    if filled > worthwhile:
         return worthwhile
-    return max(current, min(worthwhile, cores))
+    return max(filled, min(worthwhile, cores))
 
 
 def fit(
@@ -130,23 +130,23 @@ def fit(
     features=FEATURES,
     label: str = LABEL,
     num_classes: int = NUM_CLASSES,
-    rows: int | None = None,
+    shape: Layout | None = None,
 ) -> PipelineModel:
     """Fit ``estimator`` on the feature columns and label of ``train``.
 
     ``train`` must hold valid rows only: labels that are whole numbers below
-    ``num_classes`` and usable features.  The row count (counted here when not
-    given) sizes the partitions: small inputs are fitted on fewer, fuller
-    tasks.  The input is not cached here, because every estimator already
-    persists its own compact training form (blockified instances for the
-    linear model, binned points for the trees); caching the rows as well
-    would hold the training set twice.
+    ``num_classes`` and usable features.  The input's layout (``shape``,
+    measured here when not given) sizes the partitions: small inputs are fitted on fewer,
+    fuller tasks, and rows packed into a few partitions are spread.  The input
+    is not cached here, because every estimator already persists its own
+    compact training form (blockified instances for the linear model, binned
+    points for the trees); caching the rows as well would hold the training
+    set twice.
     """
     data = train.select(*features, label)
-    if rows is None:
-        rows = data.count()
+    current = shape or layout(data)
     cores = data.sparkSession.sparkContext.defaultParallelism
-    data = resize(data, task_count(estimator, rows, data.rdd.getNumPartitions(), cores))
+    data = resize(data, task_count(estimator, current.rows, current.filled, cores), current)
     data = with_class_count(data, label, num_classes)
     return Pipeline(stages=[feature_assembler(features), estimator]).fit(data)
 
@@ -154,15 +154,15 @@ def fit(
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
     """Fit several model kinds on the same rows.
 
-    The rows are counted once, and the fits are submitted from separate
+    The rows' layout is measured once, and the fits are submitted from separate
     threads so their Spark jobs run side by side: the logistic regression's
     many short iterations leave the cluster idle between jobs, and the tree
     fits fill those gaps.
     """
     data = train.select(*features, label)
-    rows = data.count()
+    shape = layout(data)
     with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, rows) for kind in kinds}
+        futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, shape) for kind in kinds}
         return {kind: futures[kind].result() for kind in kinds}
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -20,12 +23,39 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df
 
 
-def resize(df: DataFrame, target: int) -> DataFrame:
-    """Bring ``df`` to ``target`` partitions: a round-robin shuffle to grow, a narrow coalesce to
-    shrink, nothing when it already has that many."""
-    current = df.rdd.getNumPartitions()
-    if current < target:
-        return df.repartition(target)
-    if current > target:
+@dataclass(frozen=True)
+class Layout:
+    """How a DataFrame's rows sit in its partitions."""
+
+    rows: int
+    partitions: int
+    filled: int
+    largest: int
+
+    @property
+    def balanced(self) -> bool:
+        """No partition holds more than twice an even share of the rows."""
+        return self.filled == 0 or self.largest <= 2 * -(-self.rows // self.filled)
+
+
+def layout(df: DataFrame) -> Layout:
+    """Count rows per partition in one pass.
+
+    Only one small row per non-empty partition reaches the driver, so the
+    cost is bounded by the partition count, not the data.  File splits can
+    mislead: a file holding one large row group is cut into several splits
+    but all its rows land in one of them.
+    """
+    counts = [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    return Layout(sum(counts), df.rdd.getNumPartitions(), len(counts), max(counts, default=0))
+
+
+def resize(df: DataFrame, target: int, current: Layout | None = None) -> DataFrame:
+    """Bring ``df`` to ``target`` balanced partitions: keep a layout that already fits, merge a
+    balanced one with a narrow coalesce, and shuffle round robin otherwise."""
+    current = current or layout(df)
+    if current.balanced and current.filled == target == current.partitions:
+        return df
+    if current.balanced and current.filled > target:
         return df.coalesce(target)
-    return df
+    return df.repartition(target)

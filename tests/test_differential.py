@@ -33,7 +33,7 @@ def laid_out(spark, tables, estimator):
     train, valid = tables
     rows = train.count()
     cores = spark.sparkContext.defaultParallelism
-    parts = models.task_count(estimator, rows, cores, cores)
+    parts = models.task_count(estimator, rows, 1, cores)
     train = train.repartition(parts).cache()
     points = train.rdd.map(lambda r: LabeledPoint(r.label, [r[c] for c in FEATURES]))
     return train, valid, points
