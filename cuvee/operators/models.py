@@ -1,6 +1,6 @@
 """Training, saving and loading the three classifiers.
 
-Defaults follow the original application: a ten-class multinomial logistic
+Defaults: a ten-class multinomial logistic
 regression without intercept or regularisation (L-BFGS, 100 iterations,
 tolerance 1e-6); a Gini decision tree of depth 5 with 32 bins; and a random
 forest of three such trees with ``auto`` feature subsets and seed 12345.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cuvee.schema import FEATURES
 from cuvee.sources import delimited
 
+# Made-up lab lines for the test, malformed on purpose:
 # (line, outcome, expected label or reason, expected first three features)
 CASES = [
     ("1;2;3;4;5;6;7;8;9;10;11;5", "accepted", 5.0, (1.0, 2.0, 3.0)),

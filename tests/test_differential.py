@@ -1,4 +1,4 @@
-"""The DataFrame-based models against the RDD-based MLlib API the original programs used.
+"""The DataFrame-based models against the RDD-based MLlib API with the same settings.
 
 Both sides train on the same partitions in the same order with the same
 settings; trees and the forest's hard vote must agree row for row, the
