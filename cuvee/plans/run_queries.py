@@ -387,12 +387,54 @@ def _f1_report(spark: SparkSession, folder: str, preds: DataFrame, names: dict[s
     return reports.metrics_report(table, reports.kind_lookup(names, F.col("kind")), RUN)
 
 
+def _report_lines_sql(names: dict[str, str], runs_filter: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in names.items())
+    return RUN_CLASS_STATS_SQL + f""",
+kinds AS (SELECT run_id, CASE lower(trim(model_kind)) {cases} END AS name FROM model_runs),
+picked AS ({runs_filter}),
+lines AS (
+  SELECT w.run_id, 1 AS seq, '********' || kinds.name || ' Matrix***************' AS line
+  FROM w JOIN picked USING (run_id) LEFT JOIN kinds USING (run_id)
+  UNION ALL
+  SELECT m.run_id, 1 + row_number() OVER (PARTITION BY m.run_id ORDER BY m.label) AS seq,
+         printf('Class %f F1 score = %f', m.label, round(m.f1, 6)) AS line
+  FROM m JOIN picked USING (run_id)
+  UNION ALL
+  SELECT w.run_id, 2 + (SELECT count(*) FROM m WHERE m.run_id = w.run_id) AS seq,
+         printf('Weighted F1 score = %f', round(w.weighted_f1, 6)) AS line
+  FROM w JOIN picked USING (run_id))
+"""
+
+
+# Banner, per-class F1 lines and weighted F1 line of every run.
+METRICS_REPORT_SQL = (
+    _report_lines_sql(reports.SCORER_BANNER_NAMES, "SELECT DISTINCT run_id FROM predictions")
+    + "SELECT run_id, CAST(seq AS INTEGER) AS seq, line FROM lines"
+)
+
+
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's per-class and weighted F1 as the scoring programs' report lines."""
     lines = _f1_report(spark, folder, _predictions(spark, folder), reports.SCORER_BANNER_NAMES)
     return lines.select("run_id", F.col("seq").cast("int").alias("seq"), "line")
 
 
+# The latest succeeded run of each kind with predictions, as report sections 1..3.
+COMBINE_REPORTS_SQL = (
+    _report_lines_sql(
+        reports.TRAINER_BANNER_NAMES,
+        "SELECT arg_max(run_id, (started_at, run_id)) AS run_id, lower(trim(model_kind)) AS kind "
+        "FROM model_runs WHERE status = 'succeeded' AND run_id IN (SELECT run_id FROM predictions) "
+        "GROUP BY lower(trim(model_kind))",
+    )
+    + """SELECT CAST(CASE picked.kind WHEN 'logistic_regression' THEN 1 WHEN 'decision_tree' THEN 2
+                            WHEN 'random_forest' THEN 3 END AS INTEGER) AS section,
+       CAST(lines.seq AS INTEGER) AS seq, lines.run_id, lines.line
+FROM lines JOIN picked USING (run_id)
+WHERE picked.kind IN ('logistic_regression', 'decision_tree', 'random_forest')"""
+)
+
+
 def combine_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The F1 reports of the latest succeeded linear, tree and forest runs, in that order, written
     as one text report."""

@@ -43,6 +43,8 @@ ORACLES = {
     "misclassified_rows": (run_queries.misclassified_rows, run_queries.MISCLASSIFIED_ROWS_SQL),
     "prediction_listing": (run_queries.prediction_listing, run_queries.PREDICTION_LISTING_SQL),
     "metrics_by_run": (run_queries.metrics_by_run, run_queries.METRICS_BY_RUN_SQL),
+    "metrics_report": (run_queries.metrics_report, run_queries.METRICS_REPORT_SQL),
+    "combine_reports": (run_queries.combine_reports, run_queries.COMBINE_REPORTS_SQL),
     "upsert_run_metrics": (run_queries.upsert_run_metrics, run_queries.UPSERT_RUN_METRICS_SQL),
     "current_model_per_path": (run_queries.current_model_per_path, run_queries.CURRENT_MODEL_PER_PATH_SQL),
     "run_agreement": (run_queries.run_agreement, run_queries.RUN_AGREEMENT_SQL),
