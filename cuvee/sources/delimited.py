@@ -171,6 +171,7 @@ def read_labeled_delimited(
     keep: tuple[str, ...] = ("line_id", "dataset"),
     value: str = "value",
     classes: int | None = None,
+    strict: bool = False,
 ) -> LoadResult:
     """Load lab lines as ``keep`` columns, the eleven features and ``label``.
 
@@ -179,9 +180,20 @@ def read_labeled_delimited(
     ``keep`` columns, the raw ``value`` and a ``reason``.  Dropped text lines
     appear in neither.  Labels are kept as read unless ``classes`` is given,
     in which case lines whose label is not a class are rejected too.
+
+    With ``strict``, a malformed line fails the job instead, naming the line
+    and the rule it breaks.  The check sits in the filter of the accepted
+    rows, so it runs whatever is later asked of them, even a bare count.
     """
     v = F.col(value)
     ok = accepted_condition(v, classes)
+    if strict:
+        bad = ~has_ascii_letter(v) & ~ok
+        message = F.concat(
+            F.lit("malformed line "), F.coalesce(F.col(keep[0]).cast("string"), F.lit("?")) if keep else F.lit(""),
+            F.lit(" ("), rejection_reason(v, classes), F.lit("): "), v,
+        )
+        ok = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(ok)
     accepted = lines.where(ok).select(
         *keep,
         *[c.alias(name) for c, name in zip(_values(v), (*FEATURES, LABEL))],

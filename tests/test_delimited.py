@@ -139,3 +139,14 @@ def test_fast_accept_agrees_with_field_rules(spark, values):
     ).collect()
     for r in rows:
         assert r.fast == (not r.letter and r.reason is None), repr(r.value)
+
+
+def test_strict_mode_fails_on_a_malformed_line(spark):
+    # Made-up lines: one header, one good, one with a decimal comma.
+    lines = spark.createDataFrame(
+        [(1, "t", '"a";"b"'), (2, "t", "1;2;3;4;5;6;7;8;9;10;11;5"), (3, "t", "1,5;2;3;4;5;6;7;8;9;10;11;5")],
+        "line_id long, dataset string, value string",
+    )
+    with pytest.raises(Exception, match="malformed line 3 \\(bad_field_01\\)"):
+        delimited.read_labeled_delimited(lines, strict=True).accepted.count()
+    assert delimited.read_labeled_delimited(lines.where("line_id < 3"), strict=True).accepted.count() == 1
