@@ -47,12 +47,9 @@ class JobPaths:
         return f"{self.root}/{name}"
 
     @property
-    def samples(self) -> str:
-        return self.of("samples")
-
-    @property
-    def quarantine(self) -> str:
-        return self.of("quarantine")
+    def loaded(self) -> str:
+        """Parsed lines: ``outcome=accepted`` samples and the ``outcome=rejected`` quarantine."""
+        return self.of("loaded")
 
     def model(self, name: str) -> str:
         return self.of("models/" + MODEL_FOLDERS.get(name, name))
@@ -72,9 +69,9 @@ class JobPaths:
 
 def load_split_lines(lines: DataFrame, paths: JobPaths, datasets=("training", "validation")) -> LoadResult:
     """Parse the lines of the given datasets once, rejecting labels that are not classes,
-    and write accepted rows (by dataset) and the quarantine."""
+    and write accepted rows and the quarantine (by dataset)."""
     subset = lines.where(F.col("dataset").isin(*datasets))
-    return ingest_lines(subset, paths.samples, paths.quarantine, classes=NUM_CLASSES)
+    return ingest_lines(subset, paths.loaded, classes=NUM_CLASSES)
 
 
 def f1_report_lines(table: DataFrame, banner_names: dict[str, str], section_of: dict[str, int]) -> DataFrame:
@@ -135,7 +132,7 @@ def batch_score(spark: SparkSession, lines: DataFrame, model_path: str, kind: st
 
     Returns ``line_id, prediction, label`` for every accepted line, repeats included.
     """
-    loaded = ingest_lines(lines.where(F.col("dataset") == dataset), paths.samples, paths.quarantine)
+    loaded = ingest_lines(lines.where(F.col("dataset") == dataset), paths.loaded)
     model = models.load_model(model_path)
     scored = score(model, loaded.accepted).select("line_id", "prediction", LABEL)
     write_table(scored, paths.scored)

@@ -87,9 +87,9 @@ READ_LABELED_DELIMITED_SQL = (
 
 def read_labeled_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Load every lab line as a labeled sample, writing accepted rows as a table and rejected
-    lines, with a reason, to a quarantine table."""
+    lines, with a reason, as its quarantine partition."""
     paths = JobPaths(output_path(spark, "read_labeled_delimited"))
-    loaded = delimited.ingest_lines(_lines(spark, folder), paths.samples, paths.quarantine)
+    loaded = delimited.ingest_lines(_lines(spark, folder), paths.loaded)
     return loaded.accepted
 
 

@@ -202,28 +202,43 @@ def read_labeled_delimited(
     return LoadResult(accepted, rejected)
 
 
+OUTCOME = "outcome"
+
+
 def ingest_lines(
     lines: DataFrame,
-    accepted_path: str,
-    rejected_path: str,
+    path: str,
     keep: tuple[str, ...] = ("line_id", "dataset"),
     classes: int | None = None,
     partition_by: tuple[str, ...] = ("dataset",),
 ) -> LoadResult:
-    """Load lab lines and write both outcomes as Parquet tables, replacing earlier ones.
+    """Load lab lines and write both outcomes in one pass, replacing an earlier load at ``path``.
 
-    Returns the two tables as read back, so later steps (training, scoring)
-    start from columnar doubles instead of re-parsing text, and a lost
-    executor recomputes from the written table rather than from the raw lines.
+    Accepted rows and rejected lines land in one Parquet table partitioned
+    by ``outcome`` (``accepted`` or ``rejected``) and then ``partition_by``:
+    the raw text, the largest input, is scanned and matched once, and readers
+    of either side prune to their own folders.  Accepted rows carry the parsed
+    doubles and no text; rejected lines carry the text and the reason.
+
+    Returns both sides as read back, so later steps (training, scoring) start
+    from columnar doubles instead of re-parsing text, and a lost executor
+    recomputes from the written table rather than from the raw lines.
     """
     spark = lines.sparkSession
-    result = read_labeled_delimited(spread(lines.select(*keep, "value")), keep, classes=classes)
-    parts = [c for c in partition_by if c in keep]
-    for df, path in ((result.accepted, accepted_path), (result.rejected, rejected_path)):
-        writer = df.write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-    accepted = spark.read.schema(result.accepted.schema).parquet(accepted_path).select(*keep, *FEATURES, LABEL)
-    rejected = spark.read.schema(result.rejected.schema).parquet(rejected_path).select(*keep, "value", "reason")
-    return LoadResult(accepted, rejected)
+    v = F.col("value")
+    classified = classify_lines(spread(lines.select(*keep, "value")).where(~has_ascii_letter(v)), "value", classes)
+    accepted = F.col("status") == ACCEPTED
+    table = classified.select(
+        *keep,
+        F.col("status").alias(OUTCOME),
+        F.when(~accepted, v).alias("value"),
+        "reason",
+        *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, (*FEATURES, LABEL))],
+    )
+    parts = [OUTCOME, *[c for c in partition_by if c in keep]]
+    table.write.mode("overwrite").partitionBy(*parts).parquet(path)
+    written = spark.read.schema(table.schema).parquet(path)
+    return LoadResult(
+        written.where(F.col(OUTCOME) == ACCEPTED).select(*keep, *FEATURES, LABEL),
+        written.where(F.col(OUTCOME) == REJECTED).select(*keep, "value", "reason"),
+    )

@@ -42,8 +42,10 @@ def test_compare_models_writes_models_and_report(spark, small, tmp_path):
         "********Random Forest Matrix***************",
     ]
     assert len(report) == len(first) + 6
-    quarantine = spark.read.parquet(paths.quarantine)
-    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    quarantine = spark.read.parquet(paths.loaded).where("outcome = 'rejected'")
+    assert quarantine.where(F.col("reason").isNull() | F.col("value").isNull()).count() == 0
+    accepted = spark.read.parquet(paths.loaded).where("outcome = 'accepted'")
+    assert accepted.where(F.col("value").isNotNull() | F.col("label").isNull()).count() == 0
 
 
 def test_batch_score_listing_then_report(spark, small, tmp_path):
