@@ -16,9 +16,9 @@ from cuvee.sources.delimited import ACCEPTED, DROPPED, REJECTED, classify_lines
 
 
 def _distinct_values(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_path", "value").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("dataset").alias("dataset")
-    )
+    # A file sits in one dataset folder, so the dataset is a grouping key here:
+    # string aggregates would force a sort-based aggregation.
+    return lines.groupBy("file_path", "dataset", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -36,8 +36,7 @@ def file_ingest_audit(lines: DataFrame) -> DataFrame:
     plus the number of distinct accepted texts."""
     classified = classify_lines(_distinct_values(lines)).select("file_path", "dataset", "copies", "status")
     copies = F.col("copies")
-    return classified.groupBy("file_path").agg(
-        F.min("dataset").alias("dataset"),
+    return classified.groupBy("file_path", "dataset").agg(
         F.sum(copies).alias("lines"),
         F.sum(F.when(F.col("status") == DROPPED, copies).otherwise(F.lit(0))).alias("dropped"),
         F.sum(F.when(F.col("status") == REJECTED, copies).otherwise(F.lit(0))).alias("rejected"),

@@ -91,8 +91,7 @@ def prediction_listing(
     body = scored.select(*g, F.lit(3).alias("seq"), key.alias("tiebreak"), prediction_line(prediction, label).alias("line"))
     heads = (
         scored.select(*g, title.alias("_title"))
-        .groupBy(*g)
-        .agg(F.first("_title").alias("_title"))
+        .distinct()
         .select(
             *g,
             F.explode(
@@ -127,9 +126,9 @@ def metrics_report(
         F.format_string("Class %f F1 score = %f", F.col(label), F.col("f1")).alias("line"),
     )
     ends = (
-        table.select(*g, banner_name.alias("_name"), "weighted_f1")
-        .groupBy(*g)
-        .agg(F.first("_name").alias("_name"), F.first("weighted_f1").alias("w"), F.count(F.lit(1)).alias("k"))
+        table.select(*g, banner_name.alias("_name"), F.col("weighted_f1").alias("w"))
+        .groupBy(*g, "_name", "w")
+        .agg(F.count(F.lit(1)).alias("k"))
         .select(
             *g,
             F.explode(

@@ -250,8 +250,9 @@ def run_lift_over_majority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _one_copy_per_sample(samples: DataFrame, *cols: str) -> DataFrame:
-    """One row per sample id (repeated sample rows are identical)."""
-    return samples.groupBy("sample_id").agg(*[F.first(c).alias(c) for c in cols])
+    """One row per sample id.  Repeated sample rows are identical, so grouping on the id and
+    the wanted columns keeps one copy, with a hash aggregation even for text columns."""
+    return samples.select("sample_id", *cols).distinct()
 
 
 # Accuracy and weighted F1 per run and winery region of the scored samples.

@@ -102,6 +102,12 @@ def _field_value(parts: Column, i: int) -> Column:
     return _field_text(parts, i).try_cast("double")
 
 
+def _values(value: Column) -> list[Column]:
+    """All twelve fields of a line that loads, as doubles."""
+    parts = _parts(value)
+    return [_field_value(parts, i) for i in range(NUM_FIELDS)]
+
+
 def _is_class(label: Column, classes: int) -> Column:
     return (label >= 0) & (label <= classes - 1) & (label == F.floor(label))
 
@@ -153,11 +159,6 @@ def classify_lines(lines: DataFrame, value: str = "value", classes: int | None =
     )
 
 
-def _values(value: Column) -> list[Column]:
-    parts = _parts(value)
-    return [_field_value(parts, i) for i in range(NUM_FIELDS)]
-
-
 @dataclass(frozen=True)
 class LoadResult:
     """Accepted samples and quarantined lines of one load."""
@@ -189,10 +190,8 @@ def read_labeled_delimited(
     ok = accepted_condition(v, classes)
     if strict:
         bad = ~has_ascii_letter(v) & ~ok
-        message = F.concat(
-            F.lit("malformed line "), F.coalesce(F.col(keep[0]).cast("string"), F.lit("?")) if keep else F.lit(""),
-            F.lit(" ("), rejection_reason(v, classes), F.lit("): "), v,
-        )
+        key = F.col(keep[0]).cast("string") if keep else F.lit("?")
+        message = F.concat_ws("", F.lit("malformed line "), key, F.lit(" ("), rejection_reason(v, classes), F.lit("): "), v)
         ok = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(ok)
     accepted = lines.where(ok).select(
         *keep,

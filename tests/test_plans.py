@@ -35,3 +35,28 @@ def test_region_breakdown_broadcasts_wineries_only(spark, small):
     text = plan(run_queries.metrics_by_winery_region(spark, small))
     assert text.count("BroadcastExchange") == 1
     assert "SortMergeJoin" in text
+
+
+def test_audit_shuffles_on_file_and_text(spark, small):
+    from cuvee.plans import line_queries
+
+    text = plan(line_queries.file_ingest_audit(spark, small))
+    keys = [k.split(")")[0] for k in text.split("hashpartitioning(")[1:]]
+    assert any("file_path" in k and "value" in k for k in keys)
+    assert "SortAggregate" not in text
+
+
+def test_listing_sort_splits_large_runs(spark, small):
+    from cuvee.operators import reports
+
+    preds = read_table(spark, small, "predictions")
+    listing = reports.prediction_listing(preds, F.lit("t"), ["run_id"], order_key=F.xxhash64("sample_id"))
+    text = plan(listing.orderBy("run_id", "seq", "tiebreak"))
+    assert "SortAggregate" not in text
+    assert "rangepartitioning(run_id" in text and "tiebreak" in text.split("rangepartitioning(")[1].split(")")[0]
+
+
+def test_run_agreement_has_no_join(spark, small):
+    text = plan(run_queries.run_agreement(spark, small))
+    assert "Join" not in text
+    assert "hashpartitioning(sample_id" in text
