@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -109,6 +110,11 @@ def estimator_for(kind: str) -> Estimator:
 MIN_ROWS_PER_TASK = {LogisticRegression: 200_000, DecisionTreeClassifier: 5_000, RandomForestClassifier: 5_000}
 
 
+# Training inputs up to this many rows (a few hundred megabytes of doubles) are
+# cached for the passes estimators make before their own caching starts.
+CACHE_MAX_ROWS = 5_000_000
+
+
 def task_count(estimator: Estimator, rows: int, filled: int, cores: int) -> int:
     """Partitions to fit on.
 
@@ -137,18 +143,27 @@ def fit(
     ``train`` must hold valid rows only: labels that are whole numbers below
     ``num_classes`` and usable features.  The input's layout (``shape``,
     measured here when not given) sizes the partitions: small inputs are fitted on fewer,
-    fuller tasks, and rows packed into a few partitions are spread.  The input
-    is not cached here, because every estimator already persists its own
-    compact training form (blockified instances for the linear model, binned
-    points for the trees); caching the rows as well would hold the training
-    set twice.
+    fuller tasks, and rows packed into a few partitions are spread.
+
+    Every estimator persists its own compact training form (blockified
+    instances for the linear model, binned points for the trees), so only a
+    small input, at most ``CACHE_MAX_ROWS`` rows, is cached here for the
+    metadata and split-finding passes that come first; a large one is read
+    again instead of being held twice.
     """
     data = train.select(*features, label)
     current = shape or layout(data)
     cores = data.sparkSession.sparkContext.defaultParallelism
     data = resize(data, task_count(estimator, current.rows, current.filled, cores), current)
-    data = with_class_count(data, label, num_classes)
-    return Pipeline(stages=[feature_assembler(features), estimator]).fit(data)
+    cached = current.rows <= CACHE_MAX_ROWS
+    if cached:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labeled = with_class_count(data, label, num_classes)
+        return Pipeline(stages=[feature_assembler(features), estimator]).fit(labeled)
+    finally:
+        if cached:
+            data.unpersist()
 
 
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
