@@ -39,15 +39,19 @@ class Layout:
 
 
 def layout(df: DataFrame) -> Layout:
-    """Count rows per partition in one pass.
+    """Count rows per partition in one pass and summarise them on the executors.
 
-    Only one small row per non-empty partition reaches the driver, so the
-    cost is bounded by the partition count, not the data.  File splits can
-    mislead: a file holding one large row group is cut into several splits
-    but all its rows land in one of them.
+    A single row (total, non-empty partitions, largest partition) reaches
+    the driver.  File splits can mislead: a file holding one large row group
+    is cut into several splits but all its rows land in one of them.
     """
-    counts = [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
-    return Layout(sum(counts), df.rdd.getNumPartitions(), len(counts), max(counts, default=0))
+    per_partition = df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    summary = per_partition.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.count(F.lit(1)).alias("filled"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("largest"),
+    ).first()
+    return Layout(int(summary["rows"]), df.rdd.getNumPartitions(), int(summary["filled"]), int(summary["largest"]))
 
 
 def resize(df: DataFrame, target: int, current: Layout | None = None) -> DataFrame:

@@ -137,11 +137,10 @@ def run_agreement(predictions: DataFrame, max_runs: int = 100_000, tile: int = A
     sent to the tasks is checked against ``max_runs`` first.
     """
     spark: SparkSession = predictions.sparkSession
-    run_ids = predictions.select("run_id").distinct()
-    n_runs = run_ids.count()
-    if n_runs > max_runs:
-        raise ValueError(f"{n_runs} runs exceed the run index limit of {max_runs}")
-    ids = sorted(int(r[0]) for r in run_ids.collect())
+    found = predictions.select("run_id").distinct().limit(max_runs + 1).collect()
+    if len(found) > max_runs:
+        raise ValueError(f"more than {max_runs} runs; the run index is limited to {max_runs}")
+    ids = sorted(int(r[0]) for r in found)
     index = {rid: i for i, rid in enumerate(ids)}
     parts = spark.sparkContext.defaultParallelism
     shuffled = (

@@ -1,0 +1,40 @@
+"""Choosing partitions for parsing and training."""
+
+from __future__ import annotations
+
+from cuvee.operators import models
+from cuvee.operators.partitioning import Layout, layout, resize, spread
+
+
+def test_layout_sees_rows_packed_in_one_split(spark):
+    df = spark.range(0, 1000, 1, 4).where("id < 250")
+    shape = layout(df)
+    assert (shape.rows, shape.partitions, shape.filled, shape.largest) == (250, 4, 1, 250)
+
+
+def test_resize_spreads_merges_and_keeps(spark):
+    packed = spark.range(100).coalesce(1)
+    assert resize(packed, 4).rdd.getNumPartitions() == 4
+    even = spark.range(100).repartition(8)
+    assert resize(even, 2).rdd.getNumPartitions() == 2
+    assert resize(even, 8) is even
+
+
+def test_unbalanced_layout_is_reshuffled():
+    assert not Layout(rows=100, partitions=4, filled=4, largest=97).balanced
+    assert Layout(rows=100, partitions=4, filled=4, largest=25).balanced
+
+
+def test_task_count_rules():
+    lr, tree = models.logistic_regression(), models.decision_tree()
+    assert models.task_count(lr, 45_000, 1, 8) == 1
+    assert models.task_count(lr, 480_000, 1, 8) == 3
+    assert models.task_count(tree, 480_000, 1, 8) == 8
+    assert models.task_count(tree, 10_000, 8, 8) == 2
+    assert models.task_count(tree, 10**10, 5000, 8) == 5000
+
+
+def test_spread_only_grows(spark):
+    assert spread(spark.range(10).coalesce(1), 4).rdd.getNumPartitions() == 4
+    wide = spark.range(10).repartition(6)
+    assert spread(wide, 4) is wide
