@@ -52,3 +52,49 @@ def test_write_lines_in_order(spark, tmp_path):
 
     text = "".join(open(p).read() for p in sorted(glob.glob(path + "/part-*")))
     assert text.split() == ["a", "b", "c", "d"]
+
+
+# The combined comparison report expected for the recorded confusion tables of
+# tests/test_metrics.py, one line per record.
+GOLDEN_REPORT = """\
+********Logistical Regression Matrix***************
+Class 3.000000 F1 score = 0.000000
+Class 4.000000 F1 score = 0.000000
+Class 5.000000 F1 score = 0.656716
+Class 6.000000 F1 score = 0.569343
+Class 7.000000 F1 score = 0.571429
+Class 8.000000 F1 score = 0.000000
+Weighted F1 score = 0.580763
+********Decision Tree Matrix***************
+Class 3.000000 F1 score = 0.000000
+Class 4.000000 F1 score = 0.000000
+Class 5.000000 F1 score = 0.598639
+Class 6.000000 F1 score = 0.357143
+Class 7.000000 F1 score = 0.509804
+Class 8.000000 F1 score = 0.000000
+Weighted F1 score = 0.462126
+********Random Forest Matrix***************
+Class 3.000000 F1 score = 0.000000
+Class 4.000000 F1 score = 0.000000
+Class 5.000000 F1 score = 0.606897
+Class 6.000000 F1 score = 0.545455
+Class 7.000000 F1 score = 0.240000
+Class 8.000000 F1 score = 0.000000
+Weighted F1 score = 0.504936
+"""
+
+
+def test_golden_comparison_report(spark, tmp_path):
+    import glob
+
+    from cuvee.plans import jobs
+    from cuvee.sources.sinks import write_lines
+    from tests.test_metrics import golden_pairs
+
+    scored = spark.createDataFrame(golden_pairs(), "model string, prediction double, label double")
+    table = metrics.f1_table(scored, ["model"])
+    lines = jobs.f1_report_lines(table, reports.TRAINER_BANNER_NAMES, {"linear": 1, "tree": 2, "forest": 3})
+    path = str(tmp_path / "report")
+    write_lines(lines, path, order=["section", "seq"])
+    text = "".join(open(p).read() for p in sorted(glob.glob(path + "/part-*")))
+    assert text == GOLDEN_REPORT
