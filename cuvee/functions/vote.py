@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,16 +12,18 @@ from pyspark.sql import functions as F
 def majority_vote(votes: Sequence[Column]) -> Column:
     """The class most voters give; ties go to the smallest class.
 
-    Each vote is paired with minus its count, and the smallest pair wins, so
-    the result needs no shuffle and no Python.  A null vote never wins over a
-    class; if every vote is null the result is null.
+    Each vote is paired with minus the number of votes equal to it, and the
+    smallest pair wins.  Only comparisons, sums and ``least`` are used, so
+    the vote stays inside generated code next to the trees' predictions; the
+    expression grows with the square of the number of voters, which is small
+    for the forests this library trains.  A null vote never beats a class;
+    if every vote is null the result is null.
     """
-    arr = F.filter(F.array(*votes), lambda v: v.isNotNull())
-    ranked = F.transform(
-        arr,
-        lambda v: F.struct(
-            (-F.size(F.filter(arr, lambda x: x == v))).alias("neg_count"),
-            v.alias("cls"),
-        ),
-    )
-    return F.array_min(ranked).getField("cls")
+    votes = list(votes)
+    if len(votes) == 1:
+        return votes[0]
+    keys = []
+    for v in votes:
+        count = reduce(lambda a, b: a + b, [F.when(v == w, F.lit(1)).otherwise(F.lit(0)) for w in votes])
+        keys.append(F.struct((-count).alias("neg_count"), v.alias("cls")))
+    return F.least(*keys).getField("cls")
