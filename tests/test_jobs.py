@@ -42,6 +42,14 @@ def test_compare_models_writes_models_and_report(spark, small, tmp_path):
         "********Random Forest Matrix***************",
     ]
     assert len(report) == len(first) + 6
+    from cuvee.operators import metrics
+    from cuvee.plans.sample_queries import majority_label
+
+    loaded = spark.read.parquet(paths.loaded).where("outcome = 'accepted'")
+    base = majority_label(loaded.where("dataset = 'training'"))
+    validation = loaded.where("dataset = 'validation'").withColumn("prediction", F.lit(base))
+    base_f1 = metrics.f1_table(validation).first().weighted_f1
+    assert all(r.weighted_f1 > base_f1 for r in first)
     quarantine = spark.read.parquet(paths.loaded).where("outcome = 'rejected'")
     assert quarantine.where(F.col("reason").isNull() | F.col("value").isNull()).count() == 0
     accepted = spark.read.parquet(paths.loaded).where("outcome = 'accepted'")
