@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from cuvee.functions.text import has_ascii_letter
 from cuvee.schema import FEATURES, LABEL
-from cuvee.sources.delimited import read_labeled_delimited
+from cuvee.sources.delimited import ACCEPTED, FIELD_COLUMNS, REJECTED, classify_lines
 from cuvee.streaming.batches import BATCH_COLUMN, read_batches, write_batch
 
 
@@ -30,18 +32,23 @@ def ingest_lines_stream(
     """Start parsing a stream of lab lines, appending accepted rows and rejected lines (with a
     reason) to two Parquet tables.
 
-    Both outputs come from one pass over each micro-batch: the parsed batch is
-    persisted for the two writes and released afterwards.
+    Each micro-batch is classified once; the classified batch is persisted
+    for the two writes and released afterwards.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        loaded = read_labeled_delimited(batch, keep)
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        v = F.col("value")
+        classified = classify_lines(batch.select(*keep, "value").where(~has_ascii_letter(v)))
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(loaded.accepted, accepted_path, batch_id)
-            write_batch(loaded.rejected, rejected_path, batch_id)
+            accepted = classified.where(F.col("status") == ACCEPTED).select(
+                *keep, *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, (*FEATURES, LABEL))]
+            )
+            rejected = classified.where(F.col("status") == REJECTED).select(*keep, "value", "reason")
+            write_batch(accepted, accepted_path, batch_id)
+            write_batch(rejected, rejected_path, batch_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if processing_time is not None:
