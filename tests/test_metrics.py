@@ -74,6 +74,7 @@ def test_golden_misclassified(scored):
 
 
 def test_predicted_but_never_true(spark):
+    # Made-up pairs: class 9 is predicted but never true.
     df = spark.createDataFrame([(1.0, 1.0), (9.0, 1.0), (2.0, 2.0), (1.0, 2.0)], "prediction double, label double")
     stats = metrics.class_stats(df)
     w = metrics.weighted_metrics(stats).first()

@@ -88,6 +88,7 @@ def test_equal_features_get_equal_predictions(fitted, split):
 
 
 def test_null_on_error_keeps_every_row(spark, fitted):
+    # Made-up samples: one usable, one with a missing and one with a NaN feature.
     rows = spark.createDataFrame(
         [
             (1, 5.0, *[1.0] * 11),

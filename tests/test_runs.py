@@ -24,6 +24,7 @@ def brute_agreement(rows):
 
 
 def test_agreement_matches_brute_force(spark):
+    # Made-up predictions of seven runs, with null predictions and replayed rows.
     rows = []
     for run in range(1, 8):
         for sample in range(0, 300, run):
@@ -72,6 +73,7 @@ def test_current_model_per_path_ties(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 1, 1)
+    # A made-up run registry with messy kinds, a tie and runs that do not count.
     df = spark.createDataFrame(
         [(1, " Random_Forest", "p", "succeeded", t), (2, "random_forest", "p", "succeeded", t),
          (3, "decision_tree", "p", "failed", t + dt.timedelta(days=1)), (4, "decision_tree", "q", None, t)],

@@ -63,6 +63,7 @@ def test_score_stream_equals_batch(spark, small, tmp_path):
 
 def test_daily_accuracy_counts_late_rows(spark, tmp_path):
     day = dt.datetime(2026, 5, 1, 12)
+    # Made-up scored rows, one of them arriving after a later day was seen.
     rows = [(1, 5.0, 5.0, day), (1, 6.0, 5.0, day), (2, None, 5.0, day + dt.timedelta(days=1))]
     late = [(1, 5.0, 5.0, day)]  # arrives after later days were seen
     schema = "run_id long, prediction double, label double, scored_at timestamp"
