@@ -14,9 +14,9 @@ Definitions, per group (for example per run) and true class ``c``:
 * ``N``         all rows of the group
 
 A null prediction matches no class but counts in ``N`` and in its label's
-support.  Only true classes get a metric row; a class that is predicted but
-never true still lowers the precision of nothing and the recall of the rows it
-took.  ``f1 = 2 tp / (support + predicted)`` (0 when ``tp`` is 0), precision
+support.  Only true classes get a metric row; rows predicted as a class that
+is never true get no row of their own but still count as misses of their true
+class.  ``f1 = 2 tp / (support + predicted)`` (0 when ``tp`` is 0), precision
 ``tp / predicted`` (0 when nothing is predicted), recall ``tp / support`` and
 false positive rate ``(predicted - tp) / (N - support)`` (null when the group
 has a single class).  Weighted metrics are ``sum(metric * support) / N``.
