@@ -142,10 +142,12 @@ def run_agreement(predictions: DataFrame, max_runs: int = 100_000, tile: int = A
         raise ValueError(f"more than {max_runs} runs; the run index is limited to {max_runs}")
     ids = sorted(int(r[0]) for r in found)
     index = {rid: i for i, rid in enumerate(ids)}
-    parts = spark.sparkContext.defaultParallelism
+    # Repartitioning by the column alone lets adaptive execution size the
+    # partitions to the data; merging whole hash partitions keeps every
+    # sample's rows together.
     shuffled = (
         predictions.select("sample_id", "run_id", "prediction")
-        .repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), "sample_id")
+        .repartition("sample_id")
         .sortWithinPartitions("sample_id", "run_id")
     )
     partial = shuffled.mapInPandas(
