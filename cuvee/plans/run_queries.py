@@ -467,7 +467,7 @@ FROM w LEFT JOIN model_runs r ON w.run_id = r.run_id
 """
 
 
-def registry_path(spark: SparkSession, folder: str) -> str:
+def _registry_path(spark: SparkSession, folder: str) -> str:
     """The run registry kept for the runs recorded in ``folder``: one registry per source, so
     runs merged from another source never linger in it."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -476,4 +476,4 @@ def registry_path(spark: SparkSession, folder: str) -> str:
 
 def upsert_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every run's evaluation into the run registry table and return the registry."""
-    return runs.upsert(spark, run_registry_rows(spark, folder), registry_path(spark, folder), "run_id")
+    return runs.upsert(spark, run_registry_rows(spark, folder), _registry_path(spark, folder), "run_id")
