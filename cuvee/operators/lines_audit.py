@@ -43,3 +43,13 @@ def file_ingest_audit(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("status") == ACCEPTED, copies).otherwise(F.lit(0))).alias("accepted"),
         F.count(F.when(F.col("status") == ACCEPTED, F.lit(1))).alias("distinct_accepted"),
     )
+
+
+def rejection_reasons(lines: DataFrame) -> DataFrame:
+    """Per dataset and rejection reason: rejected lines (repeats counted) and the files they
+    come from, so labs can be told which rule their files break most."""
+    classified = classify_lines(_distinct_values(lines)).where(F.col("status") == REJECTED)
+    per_file = classified.groupBy("dataset", "reason", "file_path").agg(F.sum("copies").alias("lines"))
+    return per_file.groupBy("dataset", "reason").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files")
+    )

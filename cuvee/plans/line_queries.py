@@ -127,6 +127,26 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines_audit.repeated_lines(_lines(spark, folder))
 
 
+# Rejected lines per dataset and first broken rule, with the files they come from.
+REJECTION_REASONS_SQL = (
+    "WITH p AS (" + PARSE_NUMERIC_FIELDS_SQL + "),\n"
+    "k AS (SELECT line_id, dataset, file_path,\n"
+    "        len(string_split(regexp_replace(value, ';+$', ''), ';')) AS n\n"
+    "      FROM wine_lines WHERE NOT regexp_matches(value, '[A-Za-z]')),\n"
+    "r AS (SELECT k.dataset, k.file_path, CASE WHEN k.n < 12 THEN 'too_few_fields'\n"
+    + "\n".join(f"        WHEN p.field_{i:02d} IS NULL THEN 'bad_field_{i:02d}'" for i in range(1, 13))
+    + " END AS reason\n"
+    "      FROM k JOIN p ON k.line_id = p.line_id)\n"
+    "SELECT dataset, reason, count(*) AS lines, count(DISTINCT file_path) AS files\n"
+    "FROM r WHERE reason IS NOT NULL GROUP BY dataset, reason"
+)
+
+
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and rejection reason: rejected lab lines and the number of files they come from."""
+    return lines_audit.rejection_reasons(_lines(spark, folder))
+
+
 def read_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Load sparse ``LABEL INDEX:VALUE`` lines as labeled samples; malformed lines go to a
     quarantine table with a reason."""

@@ -150,3 +150,19 @@ def test_strict_mode_fails_on_a_malformed_line(spark):
     with pytest.raises(Exception, match="malformed line 3 \\(bad_field_01\\)"):
         delimited.read_labeled_delimited(lines, strict=True).accepted.count()
     assert delimited.read_labeled_delimited(lines.where("line_id < 3"), strict=True).accepted.count() == 1
+
+
+def test_rejection_reasons_add_up(spark, small, odd):
+    from cuvee.operators.lines_audit import file_ingest_audit, rejection_reasons
+    from cuvee.sources.tables import read_table
+
+    for folder in (small, odd):
+        lines = read_table(spark, folder, "wine_lines")
+        by_reason = {}
+        for r in rejection_reasons(lines).collect():
+            by_reason[r.dataset] = by_reason.get(r.dataset, 0) + r.lines
+            assert r.reason.startswith(("too_few_fields", "bad_field_")) and r.files >= 1
+        by_file = {}
+        for r in file_ingest_audit(lines).collect():
+            by_file[r.dataset] = by_file.get(r.dataset, 0) + r.rejected
+        assert by_reason == {d: n for d, n in by_file.items() if n}
