@@ -132,7 +132,13 @@ def f1_by_class(scored: DataFrame, groups: Sequence[str] = (), label: str = LABE
 
 def f1_table(scored: DataFrame, groups: Sequence[str] = (), label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """Per group and true class: support, f1 and the group's weighted F1 on every row."""
-    stats = class_stats(scored, groups, label, prediction)
+    return f1_table_from_cells(confusion_matrix(scored, groups, label, prediction), groups, label, prediction)
+
+
+def f1_table_from_cells(cells: DataFrame, groups: Sequence[str] = (), label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
+    """:func:`f1_table` from confusion cells (``n`` per group, label and prediction), so a job
+    that keeps its confusion counts derives the metrics from them without rescoring."""
+    stats = class_counts(cells, groups, label, prediction).where(F.col("support") > 0).withColumnRenamed("cls", label)
     whole = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     f1 = stats.select(*groups, label, "support", "N", f1_expr().alias("f1"))
     return f1.select(

@@ -54,6 +54,10 @@ class JobPaths:
     def model(self, name: str) -> str:
         return self.of("models/" + MODEL_FOLDERS.get(name, name))
 
+    @property
+    def confusion(self) -> str:
+        return self.of("confusion")
+
     @property
     def metrics(self) -> str:
         return self.of("metrics")
@@ -87,7 +91,9 @@ def _evaluate_and_report(
     paths: JobPaths,
     order: list[str],
 ) -> DataFrame:
-    table = metrics.f1_table(scored_by_model, ["model"])
+    cells = metrics.confusion_matrix(scored_by_model, ["model"])
+    write_table(cells, paths.confusion)
+    table = metrics.f1_table_from_cells(spark.read.parquet(paths.confusion), ["model"])
     write_table(table, paths.metrics)
     written = spark.read.parquet(paths.metrics)
     section_of = {m: i + 1 for i, m in enumerate(order)}
