@@ -60,3 +60,12 @@ def test_run_agreement_has_no_join(spark, small):
     text = plan(run_queries.run_agreement(spark, small))
     assert "Join" not in text
     assert "hashpartitioning(sample_id" in text
+
+
+def test_color_cleanup_runs_on_aggregated_rows(spark, small):
+    text = plan(run_queries.metrics_by_color(spark, small))
+    lines = text.splitlines()
+    python_at = next(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    below = lines[python_at + 1 :]
+    assert any("HashAggregate" in line for line in below)
+    assert not any("ArrowEvalPython" in line for line in below)
