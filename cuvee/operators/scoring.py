@@ -22,10 +22,10 @@ from cuvee.operators.samples import features_usable
 from cuvee.schema import FEATURES, LABEL
 
 
-def _prediction_only(model, prediction: str):
+def _prediction_only(model, prediction: str, features: str):
     return model.copy(
         {
-            model.featuresCol: VECTOR,
+            model.featuresCol: features,
             model.predictionCol: prediction,
             model.rawPredictionCol: "",
             model.probabilityCol: "",
@@ -33,30 +33,45 @@ def _prediction_only(model, prediction: str):
     )
 
 
-def vote_columns(model: PipelineModel) -> list[str]:
+def _split(model) -> tuple[list, object, str]:
+    """Preparation stages, the classifier, and the vector column it reads.
+
+    A ``PipelineModel`` saved by this library assembles its own vector; a
+    bare classifier reads the vector column it was fitted on.
+    """
+    if isinstance(model, PipelineModel):
+        return list(model.stages[:-1]), model.stages[-1], VECTOR
+    return [], model, model.getFeaturesCol()
+
+
+def vote_columns(model) -> list[str]:
     """Names of the per-tree columns ``score(..., keep_votes=True)`` adds for a forest."""
-    clf = model.stages[-1]
+    _, clf, _ = _split(model)
     if isinstance(clf, RandomForestClassificationModel):
         return [f"tree_{i + 1}" for i in range(len(clf.trees))]
     return []
 
 
-def score(model: PipelineModel, df: DataFrame, prediction: str = "prediction", keep_votes: bool = False) -> DataFrame:
-    """Add ``prediction`` (a double class) to every row of ``df``; all input columns are kept."""
+def score(model, df: DataFrame, prediction: str = "prediction", keep_votes: bool = False) -> DataFrame:
+    """Add ``prediction`` (a double class) to every row of ``df``; all input columns are kept.
+
+    ``model`` is a ``PipelineModel`` from :mod:`cuvee.operators.models`, or a
+    bare ``pyspark.ml`` classifier whose feature vector column is in ``df``.
+    """
+    prep, clf, features = _split(model)
     out = df
-    for stage in model.stages[:-1]:
+    for stage in prep:
         out = stage.transform(out)
-    clf = model.stages[-1]
     if isinstance(clf, RandomForestClassificationModel):
         names = vote_columns(model)
         for tree, name in zip(clf.trees, names):
-            out = _prediction_only(tree, name).transform(out)
+            out = _prediction_only(tree, name, features).transform(out)
         out = out.withColumn(prediction, majority_vote([F.col(n) for n in names]))
         if not keep_votes:
             out = out.drop(*names)
     else:
-        out = _prediction_only(clf, prediction).transform(out)
-    return out.drop(VECTOR)
+        out = _prediction_only(clf, prediction, features).transform(out)
+    return out.drop(VECTOR) if prep else out
 
 
 def score_null_on_error(model: PipelineModel, df: DataFrame, prediction: str = "prediction", features=FEATURES) -> DataFrame:

@@ -107,3 +107,14 @@ def test_scoring_plan_has_no_python(fitted, split):
     _, valid = split
     plan = score(fitted["forest"], valid)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_bare_forest_model_gets_the_hard_vote(fitted, split):
+    from pyspark.ml.feature import VectorAssembler
+
+    _, valid = split
+    bare = fitted["forest"].stages[-1]
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol=bare.getFeaturesCol()).transform(valid)
+    mine = score(bare, vectors, keep_votes=True).select("sample_id", "prediction", "tree_1").collect()
+    piped = {r.sample_id: r.prediction for r in score(fitted["forest"], valid).collect()}
+    assert all(piped[r.sample_id] == r.prediction for r in mine)
