@@ -1,7 +1,7 @@
 """Run a named job or query over a folder of Parquet tables.
 
     python -m cuvee compare_models /data/wine --output /shared/cuvee
-    spark-submit -m cuvee metrics_by_run /data/wine --result /shared/metrics
+    spark-submit cuvee/__main__.py metrics_by_run /data/wine --result /shared/metrics
 
 ``--output`` sets where jobs write models, quarantines and reports (the
 session's ``spark.cuvee.output.dir``); ``--result`` writes the returned table
