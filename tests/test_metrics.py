@@ -136,6 +136,8 @@ def test_metrics_match_brute_force(spark, pairs):
         assert (r.support, r.predicted, r.tp) == (s, p, tp)
         assert r.f1 == pytest.approx(f1) and r.precision == pytest.approx(prec) and r.recall == pytest.approx(rec)
         assert (r.fpr is None) == (fpr is None)
+    cells = metrics.confusion_matrix(df).collect()
+    assert sum(r.n for r in cells) == len(pairs)
     w = metrics.weighted_metrics(metrics.class_stats(df)).first()
     assert w.weighted_f1 == pytest.approx(wf1)
     assert w.weighted_precision == pytest.approx(wprec)
