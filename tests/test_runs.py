@@ -115,3 +115,10 @@ def test_weighted_recall_equals_accuracy(spark, small, query):
     a = {r.run_id: r.accuracy for r in run_queries.accuracy(spark, small).collect()}
     assert w.keys() == a.keys()
     assert all(w[k] == pytest.approx(a[k]) for k in w)
+
+
+def test_upsert_query_rerun_leaves_one_row_per_run(spark, small):
+    first = sorted(tuple(r) for r in run_queries.upsert_run_metrics(spark, small).collect())
+    second = sorted(tuple(r) for r in run_queries.upsert_run_metrics(spark, small).collect())
+    assert first == second
+    assert len({r[0] for r in second}) == len(second)
