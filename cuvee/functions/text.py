@@ -57,11 +57,12 @@ def plain_number(col: Column) -> Column:
 
     ``11.0`` becomes ``11``, ``0.9978`` stays, ``-1.0`` becomes ``-1`` and
     ``1.0E-4`` becomes ``0.0001``.  Spark's double-to-decimal cast starts from
-    the same shortest representation, so the digits are exact.
+    the same shortest representation, so the digits are exact; a value too
+    large or too small to write this way gives null.
     """
     text = col.cast("string")
     small = F.abs(col) < 1
-    expanded = F.when(small, col.cast("decimal(38,37)")).otherwise(col.cast("decimal(38,10)"))
+    expanded = F.when(small, col.try_cast("decimal(38,37)")).otherwise(col.try_cast("decimal(38,10)"))
     plain = F.when(text.contains("E"), expanded.cast("string")).otherwise(text)
     trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)

@@ -98,3 +98,17 @@ def test_golden_comparison_report(spark, tmp_path):
     write_lines(lines, path, order=["section", "seq"])
     text = "".join(open(p).read() for p in sorted(glob.glob(path + "/part-*")))
     assert text == GOLDEN_REPORT
+
+
+def test_export_refuses_values_it_cannot_write_exactly(spark, tmp_path):
+    import pytest
+
+    from cuvee.schema import FEATURES
+    from cuvee.sources.sinks import export_delimited
+
+    # A made-up sample with an absurd measurement no lab reports.
+    row = {c: 1.0 for c in FEATURES}
+    row["density"] = 1e300
+    df = spark.createDataFrame([dict(row, dataset="test", quality=5)])
+    with pytest.raises(Exception, match="cannot write density exactly"):
+        export_delimited(df, str(tmp_path / "out"))
