@@ -64,3 +64,19 @@ def test_matches_reference_sql(spark, name, folder_name):
     expected = duck(folder).execute(sql)
     assert [d[0] for d in expected.description] == got.columns
     assert as_bag(got.collect()) == as_bag(expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    "name", ["read_labeled_delimited", "parse_numeric_fields", "f1_by_class", "weighted_false_positive_rate", "feature_summary"]
+)
+def test_matches_reference_sql_without_ansi(spark, name):
+    from tests.conftest import data_dir
+
+    folder = f"{data_dir()}/odd"
+    fn, sql = ORACLES[name]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = as_bag(fn(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert got == as_bag(duck(folder).execute(sql).fetchall())
