@@ -147,6 +147,31 @@ def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return lines_audit.rejection_reasons(_lines(spark, folder))
 
 
+_NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Accepted sparse lines: label and eleven features, 0.0 where an index is absent.
+READ_LIBSVM_SQL = f"""
+WITH t AS (
+  SELECT line_id,
+         regexp_split_to_array(regexp_replace(value, '^[ \\t]+|[ \\t]+$', '', 'g'), '[ \\t]+') AS tokens
+  FROM libsvm_lines
+  WHERE NOT regexp_full_match(value, '\\s*') AND NOT regexp_matches(value, '^\\s*#')),
+p AS (
+  SELECT line_id, tokens[1] AS label_text, tokens[2:] AS pairs,
+         list_transform(tokens[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx
+  FROM t)
+SELECT line_id, TRY_CAST(label_text AS DOUBLE) AS label,
+       list_transform(range(1, 12), lambda k: coalesce(list_max(list_transform(pairs,
+         lambda x: CASE WHEN TRY_CAST(split_part(x, ':', 1) AS INTEGER) = k
+                        THEN TRY_CAST(split_part(x, ':', 2) AS DOUBLE) END)), 0.0)) AS features
+FROM p
+WHERE regexp_full_match(label_text, '{_NUMBER_RE}')
+  AND coalesce(list_bool_and(list_transform(pairs, lambda x: regexp_full_match(x, '[0-9]+:{_NUMBER_RE}'))), true)
+  AND coalesce(list_bool_and(list_transform(idx, lambda i: i BETWEEN 1 AND 11)), true)
+  AND idx = list_sort(idx) AND len(list_distinct(idx)) = len(idx)
+"""
+
+
 def read_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Load sparse ``LABEL INDEX:VALUE`` lines as labeled samples; malformed lines go to a
     quarantine table with a reason."""

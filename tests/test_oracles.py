@@ -16,6 +16,7 @@ ORACLES = {
     "file_ingest_audit": (line_queries.file_ingest_audit, line_queries.FILE_INGEST_AUDIT_SQL),
     "repeated_lines": (line_queries.repeated_lines, line_queries.REPEATED_LINES_SQL),
     "rejection_reasons": (line_queries.rejection_reasons, line_queries.REJECTION_REASONS_SQL),
+    "read_libsvm": (line_queries.read_libsvm, line_queries.READ_LIBSVM_SQL),
     "assemble_labeled_points": (sample_queries.assemble_labeled_points, sample_queries.ASSEMBLE_LABELED_POINTS_SQL),
     "validate_samples": (sample_queries.validate_samples, sample_queries.VALIDATE_SAMPLES_SQL),
     "split_overlap": (sample_queries.split_overlap, sample_queries.SPLIT_OVERLAP_SQL),
