@@ -66,6 +66,15 @@ def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
     return samples.status_counts(data)
 
 
+# What the exported files must read back as: every valid sample's dataset, label and features.
+EXPORT_SAMPLES_DELIMITED_SQL = (
+    "SELECT dataset, CAST(quality AS DOUBLE) AS label, ["
+    + ", ".join(FEATURES)
+    + "] AS features FROM wine_samples WHERE "
+    + _VALID
+)
+
+
 def export_samples_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Export valid samples as ``;``-delimited lab files, one folder per dataset, then read them
     back with the lab-line loader: the result must equal the samples exported."""

@@ -19,6 +19,7 @@ ORACLES = {
     "read_libsvm": (line_queries.read_libsvm, line_queries.READ_LIBSVM_SQL),
     "assemble_labeled_points": (sample_queries.assemble_labeled_points, sample_queries.ASSEMBLE_LABELED_POINTS_SQL),
     "validate_samples": (sample_queries.validate_samples, sample_queries.VALIDATE_SAMPLES_SQL),
+    "export_samples_delimited": (sample_queries.export_samples_delimited, sample_queries.EXPORT_SAMPLES_DELIMITED_SQL),
     "split_overlap": (sample_queries.split_overlap, sample_queries.SPLIT_OVERLAP_SQL),
     "majority_class_baseline": (sample_queries.majority_class_baseline, sample_queries.MAJORITY_CLASS_BASELINE_SQL),
     "class_distribution": (sample_queries.class_distribution, sample_queries.CLASS_DISTRIBUTION_SQL),
