@@ -208,6 +208,14 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.compare_models(spark, _lines(spark, folder), JobPaths(output_path(spark, "compare_models")))
 
 
+def compare_models_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the comparison job and return its confusion counts: validation rows by model, true
+    class and predicted class, the table behind its F1 report."""
+    paths = JobPaths(output_path(spark, "compare_models"))
+    jobs.compare_models(spark, _lines(spark, folder), paths)
+    return spark.read.parquet(paths.confusion).select("model", "label", "prediction", "n")
+
+
 def _batch_score(spark: SparkSession, folder: str, model: str, name: str) -> DataFrame:
     lines = _lines(spark, folder)
     paths = JobPaths(output_path(spark, name))

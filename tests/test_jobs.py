@@ -83,3 +83,15 @@ def test_export_round_trip(spark, small, odd, tmp_path):
         assert back.exceptAll(expected).count() == 0
         header = open(sorted(glob.glob(path + "/dataset=*/part-*"))[0]).readline()
         assert header.startswith('"') and "quality" in header
+
+
+def test_compare_models_confusion_matches_its_report(spark, small):
+    from cuvee.plans import line_queries
+
+    cells = line_queries.compare_models_confusion(spark, small).collect()
+    table = line_queries.compare_models(spark, small).collect()
+    support = {(r.model, r.label): r.support for r in table}
+    counted = {}
+    for r in cells:
+        counted[(r.model, r.label)] = counted.get((r.model, r.label), 0) + r.n
+    assert counted == support
