@@ -258,9 +258,9 @@ def near_duplicates(docs: DataFrame, group_rows: int = 1 << 20) -> DataFrame:
     members = prints.join(roots, F.col("print") == F.col("node"))
     named = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = members.join(named, "root").select("print", "component_id")
-    known = prints.join(grouped, "print", "left").select(
-        "print", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    known = prints.join(grouped, "print", "left")
+    # Read from files, so that Spark may split the rows of a much copied text in the last join.
+    known = stored(known.select("print", F.coalesce("component_id", "first_id").alias("component_id")))
     return rows.join(known, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
