@@ -64,14 +64,15 @@ class WindowSavings:
         return np.array([len(ordinary(w + TAIL)) - len(toxic(w + TAIL)) for w in windows])
 
     def features(self, text: str) -> list[float]:
+        """Numbers and shares of windows by bytes saved; all near zero where nothing is saved."""
         saved = self(text)
         counts = [int((saved >= s).sum()) for s in SAVINGS]
-        n = len(saved)
         return [
-            float(min(saved.max(), 10)),
-            *[np.log((c + 0.02) / (n + 1)) for c in counts],
-            *[np.log1p(c) for c in counts[1:]],
-            np.log(n),
+            float(np.clip(saved.max(), 0, 10)),
+            float(10 * saved.sum() / (len(saved) + 3)),
+            float(np.log(len(saved) + 20)),
+            *[np.log1p(200 * c / (len(saved) + 3)) for c in counts],
+            *[np.log1p(c) for c in counts],
         ]
 
 
@@ -92,7 +93,8 @@ class ToxicityModel:
         savings = WindowSavings(self.ordinary, self.toxic)
 
         def score(text: str) -> float:
-            x = (np.array(savings.features(text)) - self.center) / self.scale
+            # Texts unlike all examples, such as very long ones, count as the nearest usual ones.
+            x = np.clip((np.array(savings.features(text)) - self.center) / self.scale, -3, 3)
             return float(1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30))))
 
         return score
@@ -169,7 +171,7 @@ def fit(toxic: list[str], ordinary: list[str], base_rate: float) -> ToxicityMode
     rate = min(max(base_rate, 1e-3), 1 - 1e-3)
     weight = (n_t + n_o) * np.where(y == 1, rate / n_t, (1 - rate) / n_o)
     center, scale = x.mean(0), x.std(0) + 1e-6
-    return ToxicityModel(base_rate, plain, marked, center, scale, _logistic((x - center) / scale, y, weight))
+    return ToxicityModel(base_rate, plain, marked, center, scale, _logistic(np.clip((x - center) / scale, -3, 3), y, weight))
 
 
 def fit_from_labels(
