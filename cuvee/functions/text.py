@@ -40,7 +40,7 @@ def with_decimal_point(col: Column) -> Column:
 
 def strip_trailing(col: Column, delimiter: str = ";") -> Column:
     """Drop every trailing delimiter, the way Java's split drops trailing empty fields."""
-    return F.regexp_replace(col, "[" + delimiter + "]+\\z", "")
+    return F.rtrim(col, F.lit(delimiter))
 
 
 def is_decimal(col: Column) -> Column:

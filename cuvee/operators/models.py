@@ -14,10 +14,8 @@ the fitted weights and tree nodes come back to the driver.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -27,7 +25,6 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cuvee.operators.partitioning import Layout, layout, resize
 from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
 
 VECTOR = "features_vector"
@@ -104,80 +101,34 @@ def estimator_for(kind: str) -> Estimator:
     raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
 
 
-# Fewest training rows worth a task of their own.  A logistic regression pass
-# costs little per row, and each of its up to 100 iterations is a Spark job
-# whose latency grows with the task count; tree fits do more work per row.
-MIN_ROWS_PER_TASK = {LogisticRegression: 200_000, DecisionTreeClassifier: 5_000, RandomForestClassifier: 5_000}
-
-
-# Training inputs up to this many rows (a few hundred megabytes of doubles) are
-# cached for the passes estimators make before their own caching starts.
-CACHE_MAX_ROWS = 5_000_000
-
-
-def task_count(estimator: Estimator, rows: int, filled: int, cores: int) -> int:
-    """Partitions to fit on.
-
-    Each task should hold a worthwhile share of the rows: an input spread
-    thinner than that is merged, and one packed into fewer partitions is
-    spread up to the number of cores.  Large inputs already have enough rows
-    for every partition and keep their layout.
-    """
-    per_task = MIN_ROWS_PER_TASK.get(type(estimator), 5_000)
-    worthwhile = max(1, math.ceil(rows / per_task))
-    if filled > worthwhile:
-        return worthwhile
-    return max(filled, min(worthwhile, cores))
-
-
 def fit(
     estimator: Estimator,
     train: DataFrame,
     features=FEATURES,
     label: str = LABEL,
     num_classes: int = NUM_CLASSES,
-    shape: Layout | None = None,
 ) -> PipelineModel:
     """Fit ``estimator`` on the feature columns and label of ``train``.
 
     ``train`` must hold valid rows only: labels that are whole numbers below
-    ``num_classes`` and usable features.  The input's layout (``shape``,
-    measured here when not given) sizes the partitions: small inputs are fitted on fewer,
-    fuller tasks, and rows packed into a few partitions are spread.
-
-    Every estimator persists its own compact training form (blockified
-    instances for the linear model, binned points for the trees), so only a
-    small input, at most ``CACHE_MAX_ROWS`` rows, is cached here for the
-    metadata and split-finding passes that come first; a large one is read
-    again instead of being held twice.
+    ``num_classes`` and usable features.  The fit runs on the partitions that
+    ``train`` comes in, whatever its size: a seeded forest depends on them, so the
+    same rows in the same partitions give the same model on any cluster.  Every
+    estimator persists its own compact training form, so nothing is cached here.
     """
-    data = train.select(*features, label)
-    current = shape or layout(data)
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    data = resize(data, task_count(estimator, current.rows, current.filled, cores), current)
-    cached = current.rows <= CACHE_MAX_ROWS
-    if cached:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        labeled = with_class_count(data, label, num_classes)
-        return Pipeline(stages=[feature_assembler(features), estimator]).fit(labeled)
-    finally:
-        if cached:
-            data.unpersist()
+    labeled = with_class_count(train.select(*features, label), label, num_classes)
+    return Pipeline(stages=[feature_assembler(features), estimator]).fit(labeled)
 
 
 def fit_all(train: DataFrame, kinds=MODEL_KINDS, features=FEATURES, label: str = LABEL) -> dict[str, PipelineModel]:
     """Fit several model kinds on the same rows.
 
-    The rows' layout is measured once, and the fits are submitted from separate
-    threads so their Spark jobs run side by side: the logistic regression's
-    many short iterations leave the cluster idle between jobs, and the tree
-    fits fill those gaps.
+    The fits are submitted from separate threads so their Spark jobs run side by
+    side: the logistic regression's many short iterations leave the cluster idle
+    between jobs, and the tree fits fill those gaps.
     """
-    data = train.select(*features, label)
-    shape = layout(data)
     with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        futures = {kind: pool.submit(fit, estimator_for(kind), data, features, label, NUM_CLASSES, shape) for kind in kinds}
+        futures = {kind: pool.submit(fit, estimator_for(kind), train, features, label) for kind in kinds}
         return {kind: futures[kind].result() for kind in kinds}
 
 

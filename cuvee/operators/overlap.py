@@ -21,26 +21,26 @@ def split_overlap(
     """For each held-out dataset: distinct (features, grade) vectors also found among valid
     training rows, the rows carrying them, and its valid row count.
 
-    Rows are first reduced to distinct vectors per dataset with a count, so a
-    vector repeated many times crosses the join once; the join then matches
-    distinct held-out vectors against distinct training vectors.
+    Rows are counted per vector and dataset in one pass, so a vector repeated
+    many times is one partial count per task; a second, tiny step adds up the
+    vectors that the training rows have too.
     """
     vector = [*features, grade]
     valid = samples.where(valid_sample(grade, features)).select("dataset", *vector)
-    held = valid.where(F.col("dataset").isin(*held_out)).groupBy("dataset", *vector).agg(F.count(F.lit(1)).alias("copies"))
-    trained = valid.where(F.col("dataset") == train).select(*vector).distinct()
-    shared = held.join(trained, vector, "left_semi").groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("shared_vectors"), F.sum("copies").alias("affected_rows")
+    counts = valid.groupBy(*vector).agg(
+        *[F.count(F.when(F.col("dataset") == name, F.lit(1))).alias(f"rows_{i}") for i, name in enumerate((train, *held_out))]
     )
-    totals = held.groupBy("dataset").agg(F.sum("copies").alias("rows"))
-    names = held.sparkSession.createDataFrame([(d,) for d in held_out], "dataset string")
-    return (
-        names.join(totals, "dataset", "left")
-        .join(shared, "dataset", "left")
-        .select(
-            "dataset",
-            F.coalesce("shared_vectors", F.lit(0)).cast("bigint").alias("shared_vectors"),
-            F.coalesce("affected_rows", F.lit(0)).cast("bigint").alias("affected_rows"),
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        )
+    rows = [F.col(f"rows_{i}") for i in range(1, len(held_out) + 1)]
+    trained = F.col("rows_0") > 0
+    totals = counts.agg(
+        *[
+            F.struct(
+                F.count(F.when(trained & (n > 0), F.lit(1))).alias("shared_vectors"),
+                F.coalesce(F.sum(F.when(trained, n)), F.lit(0)).cast("bigint").alias("affected_rows"),
+                F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
+            ).alias(f"total_{i}")
+            for i, n in enumerate(rows)
+        ]
     )
+    per_dataset = [F.struct(F.lit(d).alias("dataset"), F.col(f"total_{i}").alias("total")) for i, d in enumerate(held_out)]
+    return totals.select(F.inline(F.array(*per_dataset))).select("dataset", "total.*")

@@ -134,8 +134,6 @@ def winery_quality_profile(samples: DataFrame, wineries: DataFrame, grade: str =
     winery holding many of the rows over all tasks; the per-winery step then
     sees one small partial count per task.
     """
-    from cuvee.operators.joins import broadcast_if_small
-
     per_sample = (
         samples.where(F.col("winery_id").isNotNull())
         .groupBy("winery_id", "sample_id")
@@ -148,6 +146,6 @@ def winery_quality_profile(samples: DataFrame, wineries: DataFrame, grade: str =
         F.avg(F.when(graded, F.col("grade"))).alias("mean_quality"),
     )
     names = wineries.select("winery_id", F.regexp_replace(F.col("name"), r"^\s+|\s+$", "").alias("name"))
-    return per_winery.join(broadcast_if_small(names), "winery_id", "left").select(
+    return per_winery.join(names, "winery_id", "left").select(
         "winery_id", "name", "samples", "graded", "mean_quality"
     )

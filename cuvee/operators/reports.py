@@ -63,7 +63,7 @@ def kind_lookup(mapping: dict[str, str], kind: Column) -> Column:
 
 def normalized_kind(col: Column) -> Column:
     """Model kind compared after trimming white space and lower-casing."""
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def prediction_line(prediction: str = "prediction", label: str = LABEL) -> Column:

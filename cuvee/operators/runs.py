@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,120 +38,23 @@ def latest_run_per_kind(runs: DataFrame, scored_runs: DataFrame) -> DataFrame:
     )
 
 
-# Runs per tile of the co-occurrence matrix computed inside one task.
-AGREEMENT_TILE = 1024
-
-
-def _agreement_partition(index: dict[int, int], tile: int):
-    """Per-task accumulation of run-by-run co-occurrence counts.
-
-    Rows arrive sorted by sample within the partition.  A sample's runs form
-    one row of an indicator matrix ``I`` (samples x runs) and its predicted
-    classes one row of ``P_c`` per class, so ``common = I'I`` and
-    ``agree = sum_c P_c'P_c``.  Pairs are never materialised row by row: each
-    batch of samples adds one matrix product per tile pair, and only nonzero
-    cells with ``run_a < run_b`` leave the task.
-    """
-    runs = np.array(sorted(index, key=index.get), dtype=np.int64)
-    r = len(runs)
-
-    def flush(frame: pd.DataFrame, acc: dict):
-        if frame.empty:
-            return
-        frame = frame.drop_duplicates(["sample_id", "run_id"])
-        samples, s_idx = np.unique(frame["sample_id"].to_numpy(), return_inverse=True)
-        r_idx = frame["run_id"].map(index).to_numpy()
-        pred = frame["prediction"].to_numpy(dtype=float)
-        n = len(samples)
-        classes = np.unique(pred[~np.isnan(pred)])
-        for a0 in range(0, r, tile):
-            for b0 in range(a0, r, tile):
-                ia = (r_idx >= a0) & (r_idx < a0 + tile)
-                ib = (r_idx >= b0) & (r_idx < b0 + tile)
-                if not ia.any() or not ib.any():
-                    continue
-                wa, wb = min(tile, r - a0), min(tile, r - b0)
-                ma = np.zeros((n, wa), dtype=np.float32)
-                mb = np.zeros((n, wb), dtype=np.float32)
-                ma[s_idx[ia], r_idx[ia] - a0] = 1
-                mb[s_idx[ib], r_idx[ib] - b0] = 1
-                common = ma.T @ mb
-                agree = np.zeros_like(common)
-                for c in classes:
-                    pa = np.zeros((n, wa), dtype=np.float32)
-                    pb = np.zeros((n, wb), dtype=np.float32)
-                    sa = ia & (pred == c)
-                    sb = ib & (pred == c)
-                    pa[s_idx[sa], r_idx[sa] - a0] = 1
-                    pb[s_idx[sb], r_idx[sb] - b0] = 1
-                    agree += pa.T @ pb
-                key = (a0, b0)
-                if key in acc:
-                    acc[key][0] += common
-                    acc[key][1] += agree
-                else:
-                    acc[key] = [common, agree]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        carry = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            last = batch["sample_id"].iloc[-1]
-            tail = batch["sample_id"] == last
-            carry = batch[tail]
-            flush(batch[~tail], acc)
-        if carry is not None:
-            flush(carry, acc)
-        for (a0, b0), (common, agree) in acc.items():
-            ia, ib = np.nonzero(common)
-            ra = runs[a0 + ia]
-            rb = runs[b0 + ib]
-            keep = ra < rb
-            yield pd.DataFrame(
-                {
-                    "run_a": ra[keep],
-                    "run_b": rb[keep],
-                    "common": common[ia, ib][keep].astype(np.int64),
-                    "agree": agree[ia, ib][keep].astype(np.int64),
-                }
-            )
-
-    return run
-
-
-def run_agreement(predictions: DataFrame, max_runs: int = 100_000, tile: int = AGREEMENT_TILE) -> DataFrame:
+def run_agreement(predictions: DataFrame) -> DataFrame:
     """For every pair of runs with a common sample: common samples, equal non-null predictions,
     and their ratio.
 
-    One shuffle brings each sample's predictions together; each task then
-    adds up co-occurrence matrices over its samples and emits at most one
-    partial count per run pair, which a final aggregation sums.  The run index
-    sent to the tasks is checked against ``max_runs`` first.
+    Each sample's predictions meet in a join on the sample; the pairs are
+    counted within the tasks that make them, so what is shuffled afterwards is
+    one partial count per pair of runs and task.
     """
-    spark: SparkSession = predictions.sparkSession
-    found = predictions.select("run_id").distinct().limit(max_runs + 1).collect()
-    if len(found) > max_runs:
-        raise ValueError(f"more than {max_runs} runs; the run index is limited to {max_runs}")
-    ids = sorted(int(r[0]) for r in found)
-    index = {rid: i for i, rid in enumerate(ids)}
-    # Repartitioning by the column alone lets adaptive execution size the
-    # partitions to the data; merging whole hash partitions keeps every
-    # sample's rows together.
-    shuffled = (
-        predictions.select("sample_id", "run_id", "prediction")
-        .repartition("sample_id")
-        .sortWithinPartitions("sample_id", "run_id")
-    )
-    partial = shuffled.mapInPandas(
-        _agreement_partition(index, tile), "run_a long, run_b long, common long, agree long"
-    )
+    rows = predictions.select("sample_id", "run_id", "prediction").distinct()
+    left = rows.select("sample_id", F.col("run_id").alias("run_a"), F.col("prediction").alias("prediction_a"))
+    right = rows.select("sample_id", F.col("run_id").alias("run_b"), F.col("prediction").alias("prediction_b"))
+    equal = F.when(F.col("prediction_a") == F.col("prediction_b"), F.lit(1))
     return (
-        partial.groupBy("run_a", "run_b")
-        .agg(F.sum("common").alias("common"), F.sum("agree").alias("agree"))
+        left.join(right, "sample_id")
+        .where(F.col("run_a") < F.col("run_b"))
+        .groupBy("run_a", "run_b")
+        .agg(F.count(F.lit(1)).alias("common"), F.count(equal).alias("agree"))
         .withColumn("agreement", F.col("agree") / F.col("common"))
     )
 
@@ -174,8 +73,11 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str) -> Data
         merged = updates
         nxt = 1
     else:
-        old = spark.read.parquet(f"{path}/v={current:08d}")
-        merged = old.join(updates.select(key), key, "left_anti").unionByName(updates)
+        old = spark.read.parquet(f"{path}/v={current:08d}").select(*updates.columns)
+        # One aggregation instead of an anti-join, so the updates are computed once.
+        ranked = [d.select(F.col(key).alias("key"), F.lit(r).alias("rank"), F.struct(*updates.columns).alias("row")) for r, d in enumerate((old, updates))]
+        newest = ranked[0].unionByName(ranked[1]).groupBy("key").agg(F.max_by("row", "rank").alias("row"))
+        merged = newest.select("row.*")
         nxt = current + 1
     target = f"{path}/v={nxt:08d}"
     merged.write.mode("overwrite").parquet(target)

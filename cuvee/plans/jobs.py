@@ -123,9 +123,13 @@ def train_and_validate(spark: SparkSession, lines: DataFrame, model_name: str, p
 def compare_models(spark: SparkSession, lines: DataFrame, paths: JobPaths, names=models.MODEL_KINDS) -> DataFrame:
     """Fit each named model on the same training lines, evaluate all on the validation lines, save
     each at its own path and write one combined report in the given order."""
-    loaded = load_split_lines(lines, paths)
-    train = loaded.accepted.where(F.col("dataset") == "training")
-    validation = loaded.accepted.where(F.col("dataset") == "validation")
+    return compare_loaded(spark, load_split_lines(lines, paths).accepted, paths, names)
+
+
+def compare_loaded(spark: SparkSession, samples: DataFrame, paths: JobPaths, names=models.MODEL_KINDS) -> DataFrame:
+    """:func:`compare_models` for labeled samples with a ``dataset`` column, however they were loaded."""
+    train = samples.where(F.col("dataset") == "training")
+    validation = samples.where(F.col("dataset") == "validation")
     fitted = models.fit_all(train, kinds=names)
     for name, model in fitted.items():
         models.save_model(model, paths.model(name))

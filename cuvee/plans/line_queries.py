@@ -8,14 +8,16 @@ reports below ``cuvee.config.output_root`` and replace them on a rerun.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuvee.config import output_path
+from cuvee.config import job_path
 from cuvee.operators import lines_audit, models
+from cuvee.operators.samples import features_from_array
 from cuvee.plans import jobs
 from cuvee.plans.jobs import JobPaths
+from cuvee.schema import NUM_CLASSES
 from cuvee.sources import delimited
-from cuvee.sources.libsvm import read_libsvm as load_libsvm
-from cuvee.sources.sinks import write_table
+from cuvee.sources.libsvm import ingest_libsvm
 from cuvee.sources.tables import read_table
 
 
@@ -88,7 +90,7 @@ READ_LABELED_DELIMITED_SQL = (
 def read_labeled_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Load every lab line as a labeled sample, writing accepted rows as a table and rejected
     lines, with a reason, as its quarantine partition."""
-    paths = JobPaths(output_path(spark, "read_labeled_delimited"))
+    paths = JobPaths(job_path(spark, "read_labeled_delimited", folder))
     loaded = delimited.ingest_lines(_lines(spark, folder), paths.loaded)
     return loaded.accepted
 
@@ -175,13 +177,21 @@ WHERE regexp_full_match(label_text, '{_NUMBER_RE}')
 def read_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Load sparse ``LABEL INDEX:VALUE`` lines as labeled samples; malformed lines go to a
     quarantine table with a reason."""
-    loaded = load_libsvm(read_table(spark, folder, "libsvm_lines"), keep=("line_id",))
-    write_table(loaded.rejected, output_path(spark, "read_libsvm", "quarantine"))
-    return loaded.accepted
+    lines = read_table(spark, folder, "libsvm_lines")
+    return ingest_libsvm(lines, job_path(spark, "read_libsvm", folder)).accepted
+
+
+def train_validate_libsvm(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit all three models on the training samples delivered as sparse lines, report their F1 on
+    the validation ones and save the models; malformed lines go to a quarantine table."""
+    lines = read_table(spark, folder, "libsvm_deliveries").where(F.col("dataset").isin("training", "validation"))
+    paths = JobPaths(job_path(spark, "train_validate_libsvm", folder))
+    loaded = ingest_libsvm(lines, paths.loaded, keep=("line_id", "dataset"), classes=NUM_CLASSES)
+    return jobs.compare_loaded(spark, features_from_array(loaded.accepted), paths)
 
 
 def _train_validate(spark: SparkSession, folder: str, model: str, name: str) -> DataFrame:
-    return jobs.train_and_validate(spark, _lines(spark, folder), model, JobPaths(output_path(spark, name)))
+    return jobs.train_and_validate(spark, _lines(spark, folder), model, JobPaths(job_path(spark, name, folder)))
 
 
 def train_validate_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,20 +215,20 @@ def train_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: fit all three models on the same training lines, evaluate each on the
     validation lines, save them and write one combined report."""
-    return jobs.compare_models(spark, _lines(spark, folder), JobPaths(output_path(spark, "compare_models")))
+    return jobs.compare_models(spark, _lines(spark, folder), JobPaths(job_path(spark, "compare_models", folder)))
 
 
 def compare_models_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Run the comparison job and return its confusion counts: validation rows by model, true
     class and predicted class, the table behind its F1 report."""
-    paths = JobPaths(output_path(spark, "compare_models"))
+    paths = JobPaths(job_path(spark, "compare_models_confusion", folder))
     jobs.compare_models(spark, _lines(spark, folder), paths)
     return spark.read.parquet(paths.confusion).select("model", "label", "prediction", "n")
 
 
 def _batch_score(spark: SparkSession, folder: str, model: str, name: str) -> DataFrame:
     lines = _lines(spark, folder)
-    paths = JobPaths(output_path(spark, name))
+    paths = JobPaths(job_path(spark, name, folder))
     training = jobs.load_split_lines(lines, JobPaths(paths.of("training")), datasets=("training",)).accepted
     fitted = models.fit(models.estimator_for(model), training)
     model_path = models.save_model(fitted, paths.model(model))

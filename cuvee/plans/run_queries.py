@@ -8,15 +8,13 @@ DuckDB over the same tables and compare.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.config import output_path
+from cuvee.config import job_path
 from cuvee.functions.unicode import clean_label_text
 from cuvee.operators import metrics, reports, runs
-from cuvee.operators.joins import broadcast_if_small
 from cuvee.operators.reports import normalized_kind
 from cuvee.operators.scoring import misclassified_rows as misclassified
 from cuvee.sources.sinks import write_lines, write_table
@@ -195,7 +193,7 @@ FROM w LEFT JOIN model_runs r ON w.run_id = r.run_id
 def metrics_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every headline metric of every recorded run, with its model kind."""
     kinds = _runs(spark, folder).select("run_id", normalized_kind(F.col("model_kind")).alias("model_kind"))
-    return _weighted(spark, folder).join(broadcast_if_small(kinds), "run_id", "left").select(
+    return _weighted(spark, folder).join(kinds, "run_id", "left").select(
         "run_id", "model_kind", "n", "accuracy", "weighted_precision", "weighted_recall",
         "weighted_f1", "weighted_false_positive_rate",
     )
@@ -283,7 +281,7 @@ def metrics_by_winery_region(spark: SparkSession, folder: str) -> DataFrame:
     """
     wineries = read_table(spark, folder, "wineries").select("winery_id", "region")
     sample_region = _one_copy_per_sample(read_table(spark, folder, "wine_samples"), "winery_id").join(
-        broadcast_if_small(wineries), "winery_id", "left"
+        wineries, "winery_id", "left"
     ).select("sample_id", "region")
     scored = _predictions(spark, folder).select("run_id", "sample_id", "label", "prediction").join(
         sample_region, "sample_id", "left"
@@ -376,15 +374,17 @@ def prediction_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's scored rows as the text listing of predicted against expected class, written
     as text per run (title and heading first)."""
     preds = _predictions(spark, folder)
-    titled = preds.join(broadcast_if_small(_kinds(spark, folder)), "run_id", "left")
+    titled = preds.join(_kinds(spark, folder), "run_id", "left")
     title = reports.kind_lookup(reports.LISTING_TITLES, F.col("kind"))
     listing = reports.prediction_listing(titled, title, RUN, order_key=F.xxhash64("sample_id", "scored_at"))
-    write_lines(listing, output_path(spark, "prediction_listing"), order=["seq", "tiebreak"], partition_by=RUN)
-    return listing.select("run_id", "line")
+    path = job_path(spark, "prediction_listing", folder)
+    write_lines(listing, path, order=["seq", "tiebreak"], partition_by=RUN)
+    written = spark.read.schema("value string, run_id bigint").text(path)
+    return written.select("run_id", F.col("value").alias("line"))
 
 
 def _f1_report(spark: SparkSession, folder: str, preds: DataFrame, names: dict[str, str]) -> DataFrame:
-    table = metrics.f1_table(preds, RUN).join(broadcast_if_small(_kinds(spark, folder)), "run_id", "left")
+    table = metrics.f1_table(preds, RUN).join(_kinds(spark, folder), "run_id", "left")
     return reports.metrics_report(table, reports.kind_lookup(names, F.col("kind")), RUN)
 
 
@@ -444,19 +444,19 @@ def combine_reports(spark: SparkSession, folder: str) -> DataFrame:
     chosen = runs.latest_run_per_kind(_runs(spark, folder), scored_runs)
     section = reports.kind_lookup({k: i + 1 for i, k in enumerate(reports.KINDS)}, F.col("kind"))
     chosen = chosen.select("run_id", section.cast("int").alias("section")).where(F.col("section").isNotNull())
-    picked = preds.join(broadcast_if_small(chosen.select("run_id")), "run_id", "left_semi")
+    picked = preds.join(chosen.select("run_id"), "run_id", "left_semi")
     lines = _f1_report(spark, folder, picked, reports.TRAINER_BANNER_NAMES).join(chosen, "run_id")
     out = lines.select("section", F.col("seq").cast("int").alias("seq"), "run_id", "line")
-    write_table(out, output_path(spark, "combine_reports", "lines"))
-    written = spark.read.parquet(output_path(spark, "combine_reports", "lines"))
-    write_lines(written, output_path(spark, "combine_reports", "report"), order=["section", "seq"])
+    write_table(out, job_path(spark, "combine_reports", folder, "lines"))
+    written = spark.read.parquet(job_path(spark, "combine_reports", folder, "lines"))
+    write_lines(written, job_path(spark, "combine_reports", folder, "report"), order=["section", "seq"])
     return written
 
 
 def run_registry_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One evaluation row per run with predictions: model path, n, accuracy, weighted F1."""
     paths = _runs(spark, folder).select("run_id", "model_path")
-    return _weighted(spark, folder).join(broadcast_if_small(paths), "run_id", "left").select(
+    return _weighted(spark, folder).join(paths, "run_id", "left").select(
         "run_id", "model_path", "n", "accuracy", "weighted_f1"
     )
 
@@ -470,8 +470,7 @@ FROM w LEFT JOIN model_runs r ON w.run_id = r.run_id
 def _registry_path(spark: SparkSession, folder: str) -> str:
     """The run registry kept for the runs recorded in ``folder``: one registry per source, so
     runs merged from another source never linger in it."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "run_registry", tag)
+    return job_path(spark, "run_registry", folder)
 
 
 def upsert_run_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.config import output_path
+from cuvee.config import job_path
 from cuvee.operators import metrics, models, overlap, profiling, samples
 from cuvee.operators.scoring import score, score_null_on_error as null_on_error
 from cuvee.schema import FEATURES, LABEL
@@ -62,7 +62,7 @@ def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per dataset and status (ok, no_label, bad_label, bad_features); rows that are not ok
     are written to a quarantine table with their status."""
     data = _samples(spark, folder)
-    write_table(samples.unusable_samples(data), output_path(spark, "validate_samples", "quarantine"))
+    write_table(samples.unusable_samples(data), job_path(spark, "validate_samples", folder, "quarantine"))
     return samples.status_counts(data)
 
 
@@ -79,7 +79,7 @@ def export_samples_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Export valid samples as ``;``-delimited lab files, one folder per dataset, then read them
     back with the lab-line loader: the result must equal the samples exported."""
     valid = _samples(spark, folder).where(samples.valid_sample())
-    path = output_path(spark, "export_samples_delimited", "files")
+    path = job_path(spark, "export_samples_delimited", folder, "files")
     export_delimited(valid, path)
     loaded = read_labeled_delimited(read_lines(spark, path), keep=("dataset",))
     return loaded.accepted.select(
@@ -166,7 +166,7 @@ def score_null_on_error(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save a fitted forest over an earlier model at the same path, reload it and score the
     validation samples with both: ``before`` and ``after`` must agree on every row."""
-    path = output_path(spark, "model_roundtrip", "RandomForestModel")
+    path = job_path(spark, "model_roundtrip", folder, "RandomForestModel")
     models.save_model(_fit(spark, folder, models.TREE), path)
     forest = _fit(spark, folder, models.FOREST)
     models.save_model(forest, path)
@@ -209,7 +209,7 @@ def compare_models_samples(spark: SparkSession, folder: str) -> DataFrame:
     their validation F1 side by side."""
     fitted = models.fit_all(_labeled(spark, folder, "training"))
     for name, model in fitted.items():
-        models.save_model(model, output_path(spark, "compare_models_samples", "models", name))
+        models.save_model(model, job_path(spark, "compare_models_samples", folder, "models", name))
     rows = _labeled(spark, folder, "validation")
     for name, model in fitted.items():
         rows = score(model, rows, prediction=f"pred_{name}")

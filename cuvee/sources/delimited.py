@@ -31,11 +31,13 @@ from cuvee.functions.text import (
     strip_trailing,
     with_decimal_point,
 )
-from cuvee.operators.partitioning import spread
 from cuvee.schema import DELIMITER, FEATURES, LABEL, NUM_FIELDS
 
 FIELD_COLUMNS = tuple(f"field_{i:02d}" for i in range(1, NUM_FIELDS + 1))
 
+# Working column with the fields of a line.
+PARTS = "_parts"
+
 DROPPED = "dropped"
 REJECTED = "rejected"
 ACCEPTED = "accepted"
@@ -102,13 +104,12 @@ def _field_value(parts: Column, i: int) -> Column:
     return _field_text(parts, i).try_cast("double")
 
 
-def _values(value: Column) -> list[Column]:
-    """All twelve fields of a line that loads, as doubles."""
-    parts = _parts(value)
+def _values(parts: Column) -> list[Column]:
+    """All twelve fields of a line that loads, as doubles, from its :func:`_parts`."""
     return [_field_value(parts, i) for i in range(NUM_FIELDS)]
 
 
-def _is_class(label: Column, classes: int) -> Column:
+def is_class_label(label: Column, classes: int) -> Column:
     return (label >= 0) & (label <= classes - 1) & (label == F.floor(label))
 
 
@@ -119,20 +120,21 @@ def accepted_condition(value: Column, classes: int | None = None) -> Column:
     ok = ~has_ascii_letter(value) & strip_trailing(value, DELIMITER).rlike(LINE_PATTERN)
     if classes is not None:
         label = F.split_part(value, F.lit(DELIMITER), F.lit(NUM_FIELDS))
-        ok = ok & _is_class(control_trim(with_decimal_point(label)).try_cast("double"), classes)
+        ok = ok & is_class_label(control_trim(with_decimal_point(label)).try_cast("double"), classes)
     return ok
 
 
-def rejection_reason(value: Column, classes: int | None = None) -> Column:
+def rejection_reason(value: Column, classes: int | None = None, parts: Column | None = None) -> Column:
     """The first rule a letter-free line breaks: ``too_few_fields``, ``bad_field_NN`` or, with
     ``classes``, ``bad_label``; null for a line that loads.  Meant for lines already known
-    to fail, so the per-field checks run only on those."""
-    parts = _parts(value)
+    to fail, so the per-field checks run only on those; ``parts`` are the line's fields where
+    they are at hand."""
+    parts = _parts(value) if parts is None else parts
     reason = F.when(F.size(parts) < NUM_FIELDS, F.lit("too_few_fields"))
     for i, name in enumerate(FIELD_COLUMNS):
         reason = reason.when(~is_decimal(_field_text(parts, i)), F.lit("bad_" + name))
     if classes is not None:
-        reason = reason.when(~_is_class(_field_value(parts, NUM_FIELDS - 1), classes), F.lit("bad_label"))
+        reason = reason.when(~is_class_label(_field_value(parts, NUM_FIELDS - 1), classes), F.lit("bad_label"))
     return reason
 
 
@@ -150,12 +152,14 @@ def classify_lines(lines: DataFrame, value: str = "value", classes: int | None =
         .when(accepted_condition(v, classes), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    staged = lines.select("*", status.alias("status"))
+    # The fields are a column of their own, so that each line is split once.
+    staged = lines.select("*", status.alias("status"), _parts(v).alias(PARTS))
     accepted = F.col("status") == ACCEPTED
     return staged.select(
-        "*",
-        F.when(F.col("status") == REJECTED, rejection_reason(v, classes)).alias("reason"),
-        *[F.when(accepted, c).alias(name) for c, name in zip(_values(v), FIELD_COLUMNS)],
+        *lines.columns,
+        "status",
+        F.when(F.col("status") == REJECTED, rejection_reason(v, classes, F.col(PARTS))).alias("reason"),
+        *[F.when(accepted, c).alias(name) for c, name in zip(_values(F.col(PARTS)), FIELD_COLUMNS)],
     )
 
 
@@ -193,9 +197,9 @@ def read_labeled_delimited(
         key = F.col(keep[0]).cast("string") if keep else F.lit("?")
         message = F.concat_ws("", F.lit("malformed line "), key, F.lit(" ("), rejection_reason(v, classes), F.lit("): "), v)
         ok = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(ok)
-    accepted = lines.where(ok).select(
+    accepted = lines.where(ok).select(*keep, _parts(v).alias(PARTS)).select(
         *keep,
-        *[c.alias(name) for c, name in zip(_values(v), (*FEATURES, LABEL))],
+        *[c.alias(name) for c, name in zip(_values(F.col(PARTS)), (*FEATURES, LABEL))],
     )
     rejected = lines.where(~has_ascii_letter(v) & ~ok).select(*keep, value, rejection_reason(v, classes).alias("reason"))
     return LoadResult(accepted, rejected)
@@ -225,7 +229,7 @@ def ingest_lines(
     """
     spark = lines.sparkSession
     v = F.col("value")
-    classified = classify_lines(spread(lines.select(*keep, "value")).where(~has_ascii_letter(v)), "value", classes)
+    classified = classify_lines(lines.select(*keep, "value").where(~has_ascii_letter(v)), "value", classes)
     accepted = F.col("status") == ACCEPTED
     table = classified.select(
         *keep,

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.text import NUMBER_PATTERN
-from cuvee.operators.partitioning import spread
-from cuvee.sources.delimited import LoadResult
 from cuvee.schema import LABEL, NUM_FEATURES
+from cuvee.sources.delimited import OUTCOME, LoadResult, is_class_label
 
 _TOKEN = r"^[0-9]+:" + NUMBER_PATTERN[1:]
 
@@ -64,9 +63,10 @@ def classify_libsvm(lines: DataFrame, value: str = "value", num_features: int =
             F.substring_index(t, ":", -1).try_cast("double").alias("x"),
         ),
     )
+    # Accepted indices are distinct, so a map finds each value at once.
+    values = F.map_from_entries(F.when(accepted, parsed))
     dense = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda k: F.aggregate(parsed, F.lit(0.0), lambda acc, p: F.when(p["i"] == k, p["x"]).otherwise(acc)),
+        F.sequence(F.lit(1), F.lit(num_features)), lambda k: F.coalesce(F.try_element_at(values, k), F.lit(0.0))
     )
     label = F.get(tokens, 0).try_cast("double")
     return with_status.select(
@@ -78,7 +78,33 @@ def classify_libsvm(lines: DataFrame, value: str = "value", num_features: int =
 
 def read_libsvm(lines: DataFrame, keep=("line_id",), value: str = "value", num_features: int = NUM_FEATURES) -> LoadResult:
     """Accepted lines as ``keep``, ``label`` and ``features``; rejected lines with a reason."""
-    classified = classify_libsvm(spread(lines.select(*keep, value)), value, num_features)
+    classified = classify_libsvm(lines.select(*keep, value), value, num_features)
     accepted = classified.where(F.col("status") == "accepted").select(*keep, LABEL, "features")
     rejected = classified.where(F.col("status") == "rejected").select(*keep, value, "reason")
     return LoadResult(accepted, rejected)
+
+
+def ingest_libsvm(
+    lines: DataFrame, path: str, keep: tuple[str, ...] = ("line_id",), classes: int | None = None
+) -> LoadResult:
+    """Load sparse lines and write accepted rows and rejected lines in one pass, by ``outcome``.
+
+    With ``classes``, a label that is not a whole number below it rejects the line as
+    ``bad_label``.  Replaces an earlier load at ``path``; returns both sides as read back.
+    """
+    table = classify_libsvm(lines.select(*keep, "value")).where(F.col("status") != "skipped")
+    if classes is not None:
+        wrong = (F.col("status") == "accepted") & ~is_class_label(F.col(LABEL), classes)
+        table = table.withColumns(
+            {
+                "status": F.when(wrong, F.lit("rejected")).otherwise(F.col("status")),
+                "reason": F.when(wrong, F.lit("bad_label")).otherwise(F.col("reason")),
+            }
+        )
+    table = table.withColumnRenamed("status", OUTCOME)
+    table.write.mode("overwrite").partitionBy(OUTCOME).parquet(path)
+    written = lines.sparkSession.read.schema(table.schema).parquet(path)
+    return LoadResult(
+        written.where(F.col(OUTCOME) == "accepted").select(*keep, LABEL, "features"),
+        written.where(F.col(OUTCOME) == "rejected").select(*keep, "value", "reason"),
+    )

@@ -9,6 +9,7 @@ different parameterisations and stopping points).
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.mllib.classification import LogisticRegressionWithLBFGS
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import DecisionTree, RandomForest
@@ -29,12 +30,9 @@ def tables(spark, small):
 
 
 def laid_out(spark, tables, estimator):
-    """Training rows already in the layout the fit chooses, and the same rows as an RDD."""
+    """Training rows in fixed partitions, and the same rows as an RDD."""
     train, valid = tables
-    rows = train.count()
-    cores = spark.sparkContext.defaultParallelism
-    parts = models.task_count(estimator, rows, 1, cores)
-    train = train.repartition(parts).cache()
+    train = train.repartition(1 if isinstance(estimator, LogisticRegression) else 4).cache()
     points = train.rdd.map(lambda r: LabeledPoint(r.label, [r[c] for c in FEATURES]))
     return train, valid, points
 

@@ -56,10 +56,10 @@ def test_listing_sort_splits_large_runs(spark, small):
     assert "rangepartitioning(run_id" in text and "tiebreak" in text.split("rangepartitioning(")[1].split(")")[0]
 
 
-def test_run_agreement_has_no_join(spark, small):
+def test_run_agreement_counts_pairs_before_the_shuffle(spark, small):
     text = plan(run_queries.run_agreement(spark, small))
-    assert "Join" not in text
-    assert "hashpartitioning(sample_id" in text
+    assert "hashpartitioning(run_a" in text and "partial_count" in text
+    assert "Python" not in text and "Pandas" not in text
 
 
 def test_color_cleanup_runs_on_aggregated_rows(spark, small):

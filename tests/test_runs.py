@@ -32,7 +32,7 @@ def test_agreement_matches_brute_force(spark):
             rows.append((run, sample, pred))
     rows += rows[:25]  # replayed rows
     df = spark.createDataFrame(rows, "run_id long, sample_id long, prediction double")
-    got = {(r.run_a, r.run_b): (r.common, r.agree) for r in runs.run_agreement(df.repartition(5), tile=3).collect()}
+    got = {(r.run_a, r.run_b): (r.common, r.agree) for r in runs.run_agreement(df.repartition(5)).collect()}
     assert got == brute_agreement(rows)
 
 
