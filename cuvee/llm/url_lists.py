@@ -5,8 +5,8 @@ entry become validity intervals, and every capture is joined with the entries
 that were active when it was fetched.  Only built-in functions are used.
 
 Entries name a host (which covers its subdomains) or a host with the beginning of
-a path.  A capture is looked up under each of these that it could match, a
-bounded number.  The join is on entry and month, so the captures of a host with a
+a path.  A capture is looked up under each of these that it could match, no
+deeper than the deepest entry.  The join is on entry and month, so the captures of a host with a
 third of all pages spread over the months, and Spark splits what is still large.
 """
 
@@ -15,34 +15,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOST_LABELS = 8
-PATH_PARTS = 8
 
+def _labels(host: Column) -> Column:
+    return F.split(F.rtrim(F.lower(host), F.lit(".")), r"\.")
 
-def url_keys(url: Column) -> Column:
-    """Everything a list entry could name to match the URL, most specific last.
+
+def _path_parts(path: Column) -> Column:
+    return F.filter(F.split(path, "/"), lambda p: p != "")
+
+
+def url_keys(url: Column, labels: int, parts: int) -> Column:
+    """Every entry of up to ``labels`` host labels and ``parts`` path parts that matches the URL.
 
     For ``https://a.example.org/x/y`` these are ``org``, ``example.org``,
     ``a.example.org``, ``a.example.org/x`` and ``a.example.org/x/y``.  Scheme, user,
-    port, query and fragment do not count, nor do letter case in the host, empty
-    path parts and labels or parts beyond the eighth.  Without a host: null.
+    port, query and fragment do not count, nor do letter case in the host and
+    empty path parts.  Without a host: null.
     """
-    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    host = F.rtrim(host, F.lit("."))
-    path = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    labels = F.split(host, r"\.")
-    parts = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, PATH_PARTS)
-    count = F.size(labels)
+    name = _labels(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    path = _path_parts(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1))
+    host, count = F.array_join(name, "."), F.size(name)
     hosts = F.transform(
-        F.sequence(F.lit(1), F.least(count, F.lit(HOST_LABELS))),
-        lambda n: F.array_join(F.slice(labels, count - n + 1, n), "."),
+        F.sequence(F.lit(1), F.least(count, F.lit(max(labels, 1)))), lambda n: F.array_join(F.slice(name, count - n + 1, n), ".")
     )
     paths = F.transform(
-        F.sequence(F.lit(0), F.size(parts)), lambda n: F.concat_ws("/", host, F.slice(parts, F.lit(1), n))
+        F.sequence(F.lit(0), F.least(F.size(path), F.lit(parts))),
+        lambda n: F.concat_ws("/", host, F.slice(path, F.lit(1), n)),
     )
     return F.when(host != "", F.array_distinct(F.concat(hosts, paths)))
 
 
+def _entry_parts(entry: Column) -> tuple[Column, Column]:
+    """Host labels and path parts of a list entry."""
+    return _labels(F.regexp_extract(F.trim(entry), "^[^/]*", 0)), _path_parts(F.regexp_extract(F.trim(entry), "/.*$", 0))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``list``, ``entry``, ``since`` and ``until`` (open end: null) while an entry is listed.
 
@@ -50,8 +57,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     removed).  A change that repeats the state before it starts no new interval; of
     changes at one moment the removal comes last.  Rows with a null are ignored.
     """
-    host, path = F.regexp_extract(F.trim("entry"), "^[^/]*", 0), F.regexp_extract(F.trim("entry"), "/.*$", 0)
-    entry = F.rtrim(F.concat(F.lower(host), path), F.lit("/"))
+    labels, parts = _entry_parts(F.col("entry"))
+    entry = F.when(F.col("entry").isNotNull(), F.concat_ws("/", F.array_join(labels, "."), parts))
     known = changes.select("list", entry.alias("entry"), "changed_at", "listed").dropna()
     order = Window.partitionBy("list", "entry").orderBy("changed_at", F.desc("listed"))
     turns = known.withColumn("before", F.lag("listed").over(order))
@@ -81,12 +88,14 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     spans = spans.select(
         "list", "entry", "since", "until", F.explode(F.sequence(_month(F.col("since")), _month(until))).alias("month")
     )
+    labels, parts = _entry_parts(F.col("entry"))
+    deepest = changes.agg(F.max(F.size(labels)), F.max(F.size(parts))).first()
     address = F.xxhash64("url", "fetched_at")
     looked_up = rows.select(
         F.col("page_id").alias("page"),
         address.alias("address"),
         "fetched_at",
-        F.explode(url_keys(F.col("url"))).alias("key"),
+        F.explode(url_keys(F.col("url"), deepest[0] or 0, deepest[1] or 0)).alias("key"),
         _month(F.col("fetched_at")).alias("month"),
     )
     active = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
