@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ WORD = re.compile(r"[^\W\d_]+")
 WINDOW = re.compile(rb"(?s)\s.{1,63}(?=\s|\Z)|.{1,64}")
 # The compressor does not look for matches in the last eight bytes of its input.
 TAIL = bytes(range(1, 9))
+FILLER = b"\x00"
 SAVINGS = (2, 3, 4, 5, 6)
 # Log-likelihood that a word beginning needs to count as toxic wording.
 EVIDENCE = 40
@@ -41,8 +43,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         min_match=4,
         window_log=15,
         hash_log=15,
-        chain_log=12,
-        search_log=5,
+        chain_log=15,
+        search_log=8,
         write_content_size=False,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
@@ -108,8 +110,9 @@ def _beginnings(texts: Iterable[str]) -> tuple[Counter, int]:
         words += len(w)
         seen.update(x for x in zip(["", *w[:-1]], w, [*w[1:], ""], strict=True) if len(x[1]) >= 4)
     counts: Counter = Counter()
-    for _, word, _ in seen:
-        counts.update(word[:n] for n in range(4, min(len(word), 12) + 1))
+    for word, n in Counter(word for _, word, _ in seen).items():
+        for end in range(4, min(len(word), 12) + 1):
+            counts[word[:end]] += n
     return counts, words
 
 
@@ -133,10 +136,13 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], common_words: int
         shorter = any(chosen.get(b[:n], 0) > 1.25 * chosen[b] for n in range(4, len(b)))
         if not longer and not shorter:
             longest.append(b)
-    words = Counter(w for text in ordinary for w in text.lower().split() if not w.startswith(tuple(longest)))
-    # The nearest part of a dictionary is the cheapest to refer to, so both end alike.
-    common = " ".join(w for w, _ in words.most_common(common_words)).encode() or b" the and "
-    return common, (" " + "  ".join(longest) + " ").encode() + common
+    words = Counter(w for text in ordinary for w in text.lower().split())
+    usual = (w for w, _ in words.most_common() if not w.startswith(tuple(longest)))
+    common = " ".join(islice(usual, common_words)).encode("utf-8", "replace") or b" the and "
+    # The end of a dictionary is the cheapest to refer to, but its last eight bytes are not
+    # searched.  Filler keeps the common words equally far away in both.
+    wording = (" " + "  ".join(longest) + " ").encode() + FILLER * 8
+    return common + FILLER * len(wording), common + wording
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.1) -> np.ndarray:
@@ -154,24 +160,28 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float =
     return w
 
 
-def fit(toxic: list[str], ordinary: list[str], base_rate: float) -> ToxicityModel:
+def fit(toxic: list[str], ordinary: list[str], base_rate: float, folds: int = 3) -> ToxicityModel:
     """Train on example texts; ``base_rate`` is the share of toxic documents overall.
 
-    Three fifths of the examples train the dictionaries, the others calibrate.
+    The calibration sees every example as dictionaries from the other folds see it;
+    the dictionaries that are kept come from all examples.
     """
     toxic, ordinary = list(dict.fromkeys(toxic)), list(dict.fromkeys(ordinary))
-    cut_t, cut_o = -(-3 * len(toxic) // 5), -(-3 * len(ordinary) // 5)
-    if not toxic[cut_t:] or not ordinary[cut_o:]:
+    if min(len(toxic), len(ordinary)) < folds:
         return ToxicityModel(base_rate)
-    plain, marked = train_dictionaries(toxic[:cut_t], ordinary[:cut_o])
-    savings = WindowSavings(plain, marked)
-    x = np.array([savings.features(t) for t in [*toxic[cut_t:], *ordinary[cut_o:]]])
-    n_t, n_o = len(toxic) - cut_t, len(ordinary) - cut_o
-    y = np.r_[np.ones(n_t), np.zeros(n_o)]
+    x, y = [], []
+    for fold in range(folds):
+        others = [[t for i, t in enumerate(texts) if i % folds != fold] for texts in (toxic, ordinary)]
+        savings = WindowSavings(*train_dictionaries(*others))
+        for label, texts in ((1, toxic), (0, ordinary)):
+            x += [savings.features(t) for t in texts[fold::folds]]
+            y += [label] * len(texts[fold::folds])
+    x, y = np.array(x), np.array(y)
     rate = min(max(base_rate, 1e-3), 1 - 1e-3)
-    weight = (n_t + n_o) * np.where(y == 1, rate / n_t, (1 - rate) / n_o)
+    weight = len(y) * np.where(y == 1, rate / len(toxic), (1 - rate) / len(ordinary))
     center, scale = x.mean(0), x.std(0) + 1e-6
-    return ToxicityModel(base_rate, plain, marked, center, scale, _logistic(np.clip((x - center) / scale, -3, 3), y, weight))
+    weights = _logistic(np.clip((x - center) / scale, -3, 3), y, weight)
+    return ToxicityModel(base_rate, *train_dictionaries(toxic, ordinary), center, scale, weights)
 
 
 def fit_from_labels(
