@@ -122,7 +122,10 @@ def find_secrets(
     new = stored(scan_new_blobs(docs, addressed, ledger, rules))
     known = new if ledger is None else ledger.unionByName(new)
     current = F.array(*[F.lit(r.name) for r in rules])
-    hits = known.where((F.size("spans") > 0) & F.arrays_overlap("rules", F.array(*[F.lit(r.key) for r in rules])))
+    # A ledger row may come from older versions of some rules; their findings no longer count.
+    keys = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.key)])
+    valid = F.filter("spans", lambda s: F.array_contains("rules", keys[s["rule"]]))
+    hits = known.select("blob", valid.alias("spans")).where(F.size("spans") > 0)
     spans = F.array_distinct(F.flatten(F.collect_list("spans")))
     hits = hits.groupBy("blob").agg(spans.alias("spans"))
     ordered = F.array_sort(
