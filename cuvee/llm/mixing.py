@@ -3,7 +3,9 @@
 Tokens are summed per combination of source, language and topic.  Raking scales
 the combinations' weights in turn until every dimension has its target shares.
 A document is then kept with a probability in proportion to the ratio of its
-combination's raked to its present weight, the largest ratio being kept whole.
+combination's raked to its present weight.  A stated share of all tokens fixes the
+scale: combinations too small for their part are kept whole and the others make up
+for it, so a stray document of a rare source does not shrink the whole sample.
 """
 
 from __future__ import annotations
@@ -57,11 +59,23 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tole
     return fitted
 
 
+def keep_scale(weights: np.ndarray, ratio: np.ndarray, share: float) -> float:
+    """The factor with which ``ratio``, cut at 1, keeps ``share`` of all weight, or all there is with a target."""
+    scale = 0.0
+    while True:
+        part = scale * ratio < 1
+        rest = (weights * ratio)[part].sum()
+        following = (share * weights.sum() - weights[~part].sum()) / rest if rest else scale
+        if following <= scale:
+            return scale
+        scale = following
+
+
 def _category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def keep_probabilities(docs: DataFrame, tokens: Column, dimensions: list[Dimension]) -> tuple[DataFrame, list[list[str]]]:
+def keep_probabilities(docs: DataFrame, tokens: Column, dimensions: list[Dimension], share: float | None = None) -> tuple[DataFrame, list[list[str]]]:
     """A probability per combination of categories, and each dimension's own categories.
 
     The result has one row per combination, at most ``largest + 1`` to the power of
@@ -85,13 +99,14 @@ def keep_probabilities(docs: DataFrame, tokens: Column, dimensions: list[Dimensi
         return spark.createDataFrame([(*[r[n] for n in names], 1.0, 1.0) for r in rows], schema), own
     targets = []
     for axis, (d, categories) in enumerate(zip(dimensions, axes, strict=True)):
-        share = weights.sum(axis=tuple(i for i in range(len(axes)) if i != axis)) / weights.sum()
-        wanted = share**d.tempering * (share > 0) if d.targets is None else np.array([d.targets.get(c, 0.0) for c in categories])
+        present = weights.sum(axis=tuple(i for i in range(len(axes)) if i != axis)) / weights.sum()
+        wanted = present**d.tempering * (present > 0) if d.targets is None else np.array([d.targets.get(c, 0.0) for c in categories])
         targets.append(wanted / wanted.sum())
     fitted = rake(weights, targets)
     ratio = np.divide(fitted, weights / weights.sum(), out=np.zeros_like(fitted), where=weights > 0)
+    scale = 1 / ratio.max() if share is None else keep_scale(weights, ratio, share)
     table = [
-        (*[a[i] for a, i in zip(axes, at, strict=True)], float(ratio[at] / ratio.max()), float(ratio[at]))
+        (*[a[i] for a, i in zip(axes, at, strict=True)], min(1.0, float(scale * ratio[at])), float(ratio[at]))
         for at in zip(*np.nonzero(weights), strict=True)
     ]
     return spark.createDataFrame(table, schema), own
@@ -101,15 +116,18 @@ def _own_or_rest(value: Column, categories: list[str]) -> Column:
     return F.when(value.isin(categories), value).otherwise(F.lit(REST)) if categories else F.lit(REST)
 
 
-def mix(docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11, share: float | None = None) -> DataFrame:
     """The documents kept, all columns, in a column ``row``, with ``keep`` and ``weight``.
 
     ``keep`` is the document's sampling probability, ``weight`` the ratio of target to
-    present weight.  The draw depends on ``doc_id`` and ``seed`` alone, so a repeated
+    present weight.  ``share`` is the part of all tokens to keep: combinations that have
+    fewer tokens than their part of it are kept whole, for ``weight`` to repeat them.
+    Without it the sample has the target shares exactly, and the scarcest combination
+    limits its size.  The draw depends on ``doc_id`` and ``seed`` alone, so a repeated
     run or row draws alike.  Null categories form one of their own; documents of
     combinations without any tokens are kept.
     """
-    probabilities, own = keep_probabilities(docs, tokens, dimensions)
+    probabilities, own = keep_probabilities(docs, tokens, dimensions, share)
     names = [f"c{i}" for i in range(len(dimensions))]
     keys = [_own_or_rest(_category(d.column), c).alias(n) for d, n, c in zip(dimensions, names, own, strict=True)]
     rows = docs.select(F.struct(*docs.columns).alias("row"), *keys)

@@ -21,6 +21,7 @@ from cuvee.sources.tables import read_table
 TOXIC_FROM = 0.3
 QUALITY_FROM = 0.5
 QUERY_EVERY = 100
+KEPT_WORDS = 0.5
 BALANCED = [Dimension("source", 0.7), Dimension("lang", 0.85), Dimension("topic", 0.85)]
 
 
@@ -87,9 +88,12 @@ def word_count(text: Column) -> Column:
 
 
 def balanced_mix(docs: DataFrame) -> DataFrame:
-    """Documents sampled so that sources, languages and topics come nearer to equal shares of words."""
+    """Documents sampled so that sources, languages and topics come nearer to equal shares of words.
+
+    Half of all words are kept, however small the smallest source is.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", "lang", topic_of(text_of()).alias("topic"))
-    return mix(rows, word_count(F.coalesce("document.text", F.lit(""))), BALANCED)
+    return mix(rows, word_count(F.coalesce("document.text", F.lit(""))), BALANCED, share=KEPT_WORDS)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
