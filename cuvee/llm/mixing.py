@@ -6,6 +6,9 @@ A document is then kept with a probability in proportion to the ratio of its
 combination's raked to its present weight.  A stated share of all tokens fixes the
 scale: combinations too small for their part are kept whole and the others make up
 for it, so a stray document of a rare source does not shrink the whole sample.
+
+The combinations stay a distributed table, since a crawl can have a source per web
+site.  Only sums over it reach the driver.
 """
 
 from __future__ import annotations
@@ -13,59 +16,88 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.common import stored
 
-REST = "\x00rest"
+# Up to so many combinations are raked in one partition, without shuffles, and broadcast to the documents.
+FEW = 1 << 18
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A column to balance.
+    """A column to balance, every category with a target of its own.
 
     ``tempering`` raises the present shares to this power to get the targets: 1
     keeps them, 0 makes all categories equal.  ``targets`` gives shares outright.
-    The ``largest`` categories by tokens have targets of their own; the others
-    share one and are balanced together.
     """
 
     column: str
     tempering: float = 0.7
-    largest: int = 100
     targets: Mapping[str, float] | None = None
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Weights scaled until their margin over each axis has the target shares.
+def _with_targets(cells: DataFrame, name: str, dimension: Dimension) -> DataFrame:
+    """``cells`` with the category's target, not yet scaled to a sum of 1, in ``to_<name>``.
 
-    Categories without weight keep none; their target goes to the others.
+    Combinations without a target lose their ``fitted`` weight; targets that none
+    of the remaining combinations has are ignored.
+    """
+    to = f"to_{name}"
+    present = cells.groupBy(name).agg(F.sum("tokens").alias("present"))
+    if dimension.targets is not None:
+        given = cells.sparkSession.createDataFrame([(c, float(t)) for c, t in dimension.targets.items()], f"{name} string, {to} double")
+        aimed = cells.join(F.broadcast(given), name, "left").withColumn(to, F.coalesce(to, F.lit(0.0)))
+        if not aimed.where((F.col("fitted") > 0) & (F.col(to) > 0)).isEmpty():
+            return stored(aimed.withColumn("fitted", F.when(F.col(to) > 0, F.col("fitted")).otherwise(0.0)))
+    power = 1.0 if dimension.targets is not None else dimension.tempering
+    return stored(cells.join(present.select(name, F.pow("present", F.lit(power)).alias(to)), name))
+
+
+def rake(cells: DataFrame, dimensions: Mapping[str, Dimension], rounds: int = 200, tolerance: float = 1e-9, few: int = FEW) -> DataFrame:
+    """``cells`` with ``fitted`` weights, whose sums per category are the target shares.
+
+    ``cells`` has a row per combination: its categories in columns that the keys of
+    ``dimensions`` name, and its ``tokens``, more than 0.  Targets of categories that
+    do not occur go to the others.
     """
-    fitted = weights / weights.sum()
+    total = cells.agg(F.sum("tokens")).first()[0]
+    together = cells.count() <= few
+
+    def placed(table: DataFrame) -> DataFrame:
+        return table.coalesce(1) if together else table
+
+    fitted = placed(cells.withColumn("fitted", F.col("tokens") / F.lit(total)))
+    for name, dimension in dimensions.items():
+        fitted = placed(_with_targets(fitted, name, dimension))
+    sums = {}
+    for name in dimensions:
+        wanted = fitted.where("fitted > 0").groupBy(name).agg(F.max(f"to_{name}").alias("to"))
+        sums[name] = wanted.agg(F.sum("to")).first()[0]
     for _ in range(rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(fitted.ndim) if i != axis)
-            margin = fitted.sum(axis=others)
-            wanted = np.where(margin > 0, target, 0)
-            wanted = wanted / wanted.sum() if wanted.sum() else margin
-            factor = np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)
-            worst = max(worst, float(np.abs(wanted - margin).max()))
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-        if worst < tolerance:
+        fitted = fitted.withColumn("off", F.lit(0.0))
+        for name in dimensions:
+            wanted = F.col(f"to_{name}") / F.lit(sums[name])
+            margins = fitted.groupBy(name).agg(F.sum("fitted").alias("margin"))
+            off = F.when(F.col("margin") > 0, F.abs(wanted - F.col("margin")))
+            scaled = F.coalesce(F.try_divide(F.col("fitted") * wanted, F.col("margin")), F.lit(0.0))
+            joined = fitted.join(margins, name).withColumns({"fitted": scaled, "off": F.greatest("off", off)})
+            fitted = placed(stored(joined.drop("margin")))
+        if fitted.agg(F.max("off")).first()[0] < tolerance:
             break
-    return fitted
+    return fitted.select(*cells.columns, "fitted")
 
 
-def keep_scale(weights: np.ndarray, ratio: np.ndarray, share: float) -> float:
-    """The factor with which ``ratio``, cut at 1, keeps ``share`` of all weight, or all there is with a target."""
+def keep_scale(cells: DataFrame, share: float) -> float:
+    """The factor with which ``weight``, cut at 1, keeps ``share`` of all ``tokens``, or all there are with a target."""
     scale = 0.0
     while True:
-        part = scale * ratio < 1
-        rest = (weights * ratio)[part].sum()
-        following = (share * weights.sum() - weights[~part].sum()) / rest if rest else scale
+        part = F.col("weight") * F.lit(scale) < 1
+        every, whole, rest = cells.agg(
+            F.sum("tokens"), F.sum(F.when(part, 0.0).otherwise(F.col("tokens"))), F.sum(F.when(part, F.col("tokens") * F.col("weight")))
+        ).first()
+        following = (share * every - whole) / rest if rest else scale
         if following <= scale:
             return scale
         scale = following
@@ -75,48 +107,26 @@ def _category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def keep_probabilities(docs: DataFrame, tokens: Column, dimensions: list[Dimension], share: float | None = None) -> tuple[DataFrame, list[list[str]]]:
-    """A probability per combination of categories, and each dimension's own categories.
-
-    The result has one row per combination, at most ``largest + 1`` to the power of
-    the number of dimensions, and only these reach the driver.
-    """
-    names = [f"c{i}" for i in range(len(dimensions))]
-    keys = [_category(d.column).alias(n) for d, n in zip(dimensions, names, strict=True)]
-    cells = stored(docs.select(*keys, tokens.cast("double").alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    own = []
-    for d, n in zip(dimensions, names, strict=True):
-        top = cells.groupBy(n).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), n).limit(d.largest)
-        own.append(sorted(r[n] for r in top.collect()))
-    grouped = [_own_or_rest(F.col(n), c).alias(n) for n, c in zip(names, own, strict=True)]
-    rows = cells.select(*grouped, "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).collect()
-    axes = [[*c, REST] for c in own]
-    weights = np.zeros([len(a) for a in axes])
-    for r in rows:
-        weights[tuple(a.index(r[n]) for a, n in zip(axes, names, strict=True))] = r["tokens"] or 0
-    spark, schema = docs.sparkSession, ", ".join(f"{n} string" for n in names) + ", keep double, weight double"
-    if not weights.sum():
-        return spark.createDataFrame([(*[r[n] for n in names], 1.0, 1.0) for r in rows], schema), own
-    targets = []
-    for axis, (d, categories) in enumerate(zip(dimensions, axes, strict=True)):
-        present = weights.sum(axis=tuple(i for i in range(len(axes)) if i != axis)) / weights.sum()
-        wanted = present**d.tempering * (present > 0) if d.targets is None else np.array([d.targets.get(c, 0.0) for c in categories])
-        targets.append(wanted / wanted.sum())
-    fitted = rake(weights, targets)
-    ratio = np.divide(fitted, weights / weights.sum(), out=np.zeros_like(fitted), where=weights > 0)
-    scale = 1 / ratio.max() if share is None else keep_scale(weights, ratio, share)
-    table = [
-        (*[a[i] for a, i in zip(axes, at, strict=True)], min(1.0, float(scale * ratio[at])), float(ratio[at]))
-        for at in zip(*np.nonzero(weights), strict=True)
-    ]
-    return spark.createDataFrame(table, schema), own
-
-
-def _own_or_rest(value: Column, categories: list[str]) -> Column:
-    return F.when(value.isin(categories), value).otherwise(F.lit(REST)) if categories else F.lit(REST)
-
-
-def mix(docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11, share: float | None = None) -> DataFrame:
+def keep_probabilities(
+    docs: DataFrame, tokens: Column, dimensions: list[Dimension], share: float | None = None, few: int = FEW
+) -> DataFrame:
+    """``keep`` and ``weight`` per combination of categories ``c0``, ``c1`` ... that has tokens."""
+    names = {f"c{i}": d for i, d in enumerate(dimensions)}
+    keys = [_category(d.column).alias(n) for n, d in names.items()]
+    cells = docs.select(*keys, tokens.cast("double").alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens"))
+    cells = stored(cells.where("tokens > 0"))
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    if not count:
+        return cells.select(*names, F.lit(1.0).alias("keep"), F.lit(1.0).alias("weight"))
+    weighted = rake(cells, names, few=few).withColumn("weight", F.col("fitted") / F.col("tokens") * F.lit(total))
+    scale = 1 / weighted.agg(F.max("weight")).first()[0] if share is None else keep_scale(weighted, share)
+    kept = weighted.select(*names, F.least(F.lit(1.0), F.col("weight") * F.lit(scale)).alias("keep"), "weight")
+    return F.broadcast(kept) if count <= few else kept
+
+
+def mix(
+    docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11, share: float | None = None, few: int = FEW
+) -> DataFrame:
     """The documents kept, all columns, in a column ``row``, with ``keep`` and ``weight``.
 
     ``keep`` is the document's sampling probability, ``weight`` the ratio of target to
@@ -127,11 +137,10 @@ def mix(docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int
     run or row draws alike.  Null categories form one of their own; documents of
     combinations without any tokens are kept.
     """
-    probabilities, own = keep_probabilities(docs, tokens, dimensions, share)
+    probabilities = keep_probabilities(docs, tokens, dimensions, share, few)
     names = [f"c{i}" for i in range(len(dimensions))]
-    keys = [_own_or_rest(_category(d.column), c).alias(n) for d, n, c in zip(dimensions, names, own, strict=True)]
+    keys = [_category(d.column).alias(n) for d, n in zip(dimensions, names, strict=True)]
     rows = docs.select(F.struct(*docs.columns).alias("row"), *keys)
     draw = F.xxhash64("row.doc_id", F.lit(seed)).bitwiseAND((1 << 53) - 1) / float(1 << 53)
-    rows = rows.join(F.broadcast(probabilities), names, "left")
-    kept = rows.where(draw < F.coalesce("keep", F.lit(1.0)))
+    kept = rows.join(probabilities, names, "left").where(draw < F.coalesce("keep", F.lit(1.0)))
     return kept.select("row", F.coalesce("keep", F.lit(1.0)).alias("keep"), F.coalesce("weight", F.lit(1.0)).alias("weight"))
