@@ -26,6 +26,17 @@ def test_marked_article_without_its_surroundings():
     assert page_blocks("plain < text & more <p>next <b unclosed") == (["plain < text & more", "next <b unclosed"], False)
 
 
+def test_text_within_forms_and_unclosed_menus_stays():
+    form = '<body><form id="aspnetForm"><input type="hidden">{}<p>Mail <input></p><label>Name</label><select><option>A</select></form>'
+    assert page_blocks(form.format("<nav>Menu</nav><main><p>One</p></main>")) == (["One"], True)
+    assert page_blocks(form.format("<nav>Menu</nav><div>One</div>")) == (["One"], False)
+    assert page_blocks("<nav class='menu'><a>Menu</a><article>One<p>Two</article><footer>Us</footer>") == (["One", "Two"], True)
+    assert page_blocks("<nav>Menu<div>One</div><footer>Us</footer>") == (["Menu", "One"], False)
+    assert page_blocks("<nav>Menu<article>One</article></nav>") == (["One"], True)
+    assert page_blocks("<article>One<aside><article>Other</article></aside></article>") == (["One"], True)
+    assert page_blocks("<head><title>T</title><body><article>One</article>") == (["One"], True)
+
+
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     menu = "home news wine cellar tasting notes contact imprint help terms privacy jobs press"
     texts = {i: " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)}
