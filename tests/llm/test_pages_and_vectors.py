@@ -53,6 +53,22 @@ def test_repeated_runs_go_where_no_article_is_marked(spark):
     assert main_text(frame.limit(0)).count() == 0
 
 
+def test_near_copies_and_quotes_are_no_boilerplate(spark):
+    menu = "home news wine cellar tasting notes contact imprint help terms privacy jobs press"
+
+    def words(name: str, count: int) -> str:
+        return " ".join(f"{name}{k}" for k in range(count))
+
+    quote, article = words("q", 20), words("a", 60)
+    texts = {i: words(f"w{i}x", 40) for i in range(5)}
+    texts |= {5: f"{texts[0]} {quote}", 6: f"{words('v', 40)} {quote}"}
+    texts |= {i: f"{article} advert {i}" for i in (7, 8, 9)}
+    pages = [(i, f"https://a.example/{i}", f"<div>{menu}</div><p>{t}</p>") for i, t in texts.items()]
+    pages += [(20 + i, f"https://few.example/{i}", f"<p>{article} advert {i}</p>") for i in range(4)]
+    rows = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows == texts | {20 + i: f"{article} advert {i}" for i in range(4)}
+
+
 def test_sorted_lists_stop_early_and_find_the_best():
     rng = np.random.default_rng(1)
     vectors = rng.integers(-4, 5, (700, 5))
