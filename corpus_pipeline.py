@@ -17,7 +17,7 @@ from cuvee.llm import toxicity
 from cuvee.llm.common import text_of
 from cuvee.llm.packing import pack_documents
 from cuvee.llm.queries import TOXIC_FROM, balanced_mix, tokenizer_file
-from cuvee.llm.secret_scan import find_secrets, redacted
+from cuvee.llm.secret_scan import blob_address, find_secrets, redacted
 from cuvee.llm.simhash import near_duplicates, one_per_group
 from cuvee.sources.tables import read_table
 
@@ -34,12 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced by a mark."""
-    found, _ = find_secrets(docs)
-    hits = found.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("hit_id"))
+    """All documents, with the secrets in their texts replaced by a mark.
+
+    Findings belong to a text, not to an id, which may be missing or repeated.
+    """
+    _, scanned = find_secrets(docs)
+    hits = scanned.where(F.size("spans") > 0).groupBy("blob")
     hits = hits.agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("hit_spans"))
     row = F.struct(*docs.columns).alias("row")
-    joined = docs.select(row).join(hits, F.col("row.doc_id").eqNullSafe(F.col("hit_id")), "left")
+    joined = docs.select(row).join(hits, blob_address(text_of("row.text")) == F.col("blob"), "left")
     text = F.when(F.col("hit_spans").isNull(), F.col("row.text")).otherwise(redacted(F.col("row.text"), F.col("hit_spans")))
     changed = joined.select("row", "hit_spans", text.alias("new_text"))
     n_chars = F.when(F.col("hit_spans").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text"))
