@@ -29,8 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    return one_per_group(docs, near_duplicates(docs))
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Ids may be missing or repeated, so the text's hash is part of the key.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.select(key.alias("doc_id"), "text", F.struct(*docs.columns).alias("document"))
+    return one_per_group(keyed, near_duplicates(keyed)).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
