@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.llm import quality, toxicity
@@ -13,8 +13,11 @@ from cuvee.llm.fingerprints import fingerprint_documents
 from cuvee.llm.mixing import Dimension, mix
 from cuvee.llm.packing import pack_documents
 from cuvee.llm.pages import main_text
+from cuvee.llm.periodic_runs import periodic_runs
+from cuvee.llm.reply_trees import best_paths, format_conversations, formatted_text, read_turns, trained_texts
 from cuvee.llm.secret_scan import find_secrets, spans_as_text
 from cuvee.llm.simhash import near_duplicates
+from cuvee.llm.token_alignment import SentencePieces, align_documents, with_corpus_counts
 from cuvee.llm.topk import scaled, top_inner_products
 from cuvee.sources.tables import read_table
 
@@ -128,3 +131,50 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(places, 256).alias("base_sha256"), places.alias("spans")
     )
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's tokens of two tokenizers and say how usual the links are in the corpus."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = align_documents(read_table(spark, folder, "documents"), tokenizer_file(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return with_corpus_counts(rows, len(SentencePieces(pieces).pieces))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with most periods, and digests of all runs and of the text without repetitions."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+
+    def better(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    top = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), better)
+    digests = [F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")]
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), *digests)
+    exponent = F.floor(F.col("top.length") * 1000 / F.col("top.period")).cast("long")
+    return rows.select("doc_id", "n_runs", "top.*", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def chat_conversations(conversations: DataFrame) -> DataFrame:
+    """Format every conversation for training, read it back, and give its size and digests.
+
+    Every turn answers the one before it, so a conversation is a tree with one path.
+    """
+    key = F.struct("conv_id", "turn").alias("id")
+    before = F.lag(F.struct("conv_id", "turn")).over(Window.partitionBy("conv_id").orderBy("turn"))
+    replies = conversations.select("conv_id", "turn").distinct().select(key, before.alias("parent_id"), F.lit(0.0).alias("score"))
+    made = format_conversations(conversations.select(key, "role", "text"), best_paths(replies))
+    text = made.select("root.conv_id", formatted_text(F.col("pieces")).alias("formatted"), F.array_join(trained_texts(F.col("pieces")), "").alias("trained"))
+    read = text.select("*", read_turns(F.col("formatted")).alias("turns"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
