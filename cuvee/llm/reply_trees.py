@@ -18,6 +18,8 @@ it away again, so any text comes back as it was.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,22 +40,26 @@ def _links(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         .join(parents, F.col("parent") == F.col("up"), "left")
         .select("id", "up", F.col("id").alias("root"), "total", F.lit(1).cast("long").alias("turns"))
     )
-    links, most = [], ways.count().bit_length()
-    while len(links) <= most and not ways.where("up is not null").isEmpty():
-        links.append(ways.where("up is not null").select("id", "up"))
-        above = ways.select(
+    links, finished, most = [], [], ways.count().bit_length()
+    while True:
+        finished.append(ways.where("up is null"))
+        on_the_way = ways.where("up is not null")
+        if len(links) > most or on_the_way.isEmpty():
+            return links, reduce(DataFrame.unionByName, finished)
+        links.append(on_the_way.select("id", "up"))
+        above = reduce(DataFrame.unionByName, [*finished, on_the_way]).select(
             F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"), F.col("total").alias("more"), F.col("turns").alias("steps")
         )
+        # Only messages that have not reached their root are looked up again.
         ways = stored(
-            ways.join(above, "up", "left").select(
+            on_the_way.join(above, "up").select(
                 "id",
                 F.col("next").alias("up"),
-                F.coalesce("top", "root").alias("root"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("turns") + F.coalesce("steps", F.lit(0))).alias("turns"),
+                F.col("top").alias("root"),
+                (F.col("total") + F.col("more")).alias("total"),
+                (F.col("turns") + F.col("steps")).alias("turns"),
             )
         )
-    return links, ways.where("up is null")
 
 
 def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
