@@ -4,26 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cuvee.schema import NUM_CLASSES
 
-def majority_vote(votes: Sequence[Column]) -> Column:
+
+def majority_vote(votes: Sequence[Column], num_classes: int = NUM_CLASSES) -> Column:
     """The class most voters give; ties go to the smallest class.
 
-    Each vote is paired with minus the number of votes equal to it, and the
-    smallest pair wins.  Only comparisons, sums and ``least`` are used, so
-    the vote stays inside generated code next to the trees' predictions; the
-    expression grows with the square of the number of voters, which is small
-    for the forests this library trains.  A null vote never beats a class;
-    if every vote is null the result is null.
+    Votes are whole numbers below ``num_classes``.  The counts of several classes share
+    one long number, each in a few bits of its own, so a vote adds one term and the
+    expression grows with the voters plus the classes.  Null votes do not count; if
+    every vote is null the result is null.
     """
-    votes = list(votes)
-    if len(votes) == 1:
-        return votes[0]
-    keys = []
-    for v in votes:
-        count = reduce(lambda a, b: a + b, [F.when(v == w, F.lit(1)).otherwise(F.lit(0)) for w in votes])
-        keys.append(F.struct((-count).alias("neg_count"), v.alias("cls")))
-    return F.least(*keys).getField("cls")
+    bits = len(votes).bit_length()
+    together = 62 // bits
+    ranked = []
+    for first in range(0, num_classes, together):
+        classes = range(first, min(first + together, num_classes))
+        ones = [
+            F.when(v.between(classes[0], classes[-1]), F.call_function("shiftleft", F.lit(1).cast("long"), ((v - first) * bits).cast("int"))).otherwise(0)
+            for v in votes
+        ]
+        counts = reduce(add, ones)
+        for c in classes:
+            count = F.shiftright(counts, (c - first) * bits).bitwiseAND((1 << bits) - 1)
+            ranked.append(count * num_classes + (num_classes - 1 - c))
+    best = F.greatest(*ranked) if len(ranked) > 1 else ranked[0]
+    return F.when(best >= num_classes, (num_classes - 1 - best % num_classes).cast("double"))

@@ -209,3 +209,19 @@ def lift_over_majority(scored: DataFrame, groups: Sequence[str] = (), label: str
         base.alias("baseline_f1"),
         (F.col("weighted_f1") - base).alias("lift"),
     )
+
+
+def regression_errors(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
+    """One row: ``rmse``, ``mae`` and ``r2`` of a numeric prediction; ``r2`` is null if the label does not vary."""
+    error = F.col(prediction) - F.col(label)
+    squares = F.sum(error * error)
+    spread = F.var_pop(label) * F.count(label)
+    return scored.agg(
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"), F.when(spread > 0, 1 - squares / spread).alias("r2")
+    )
+
+
+def headline_f1(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> float | None:
+    """The support-weighted F1 of all rows as a number, None without rows."""
+    row = weighted_metrics(class_stats(scored, (), label, prediction)).first()
+    return None if row is None else row["weighted_f1"]

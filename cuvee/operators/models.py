@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
@@ -59,6 +60,11 @@ def logistic_regression(max_iter: int = 100, tol: float = 1e-6, label: str = LAB
     )
 
 
+def linear_regression(label: str = LABEL) -> LinearRegression:
+    """Ordinary least squares: the label as a number, without regularisation."""
+    return LinearRegression(featuresCol=VECTOR, labelCol=label, regParam=0.0)
+
+
 def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = 0, label: str = LABEL) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol=VECTOR,

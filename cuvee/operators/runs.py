@@ -85,6 +85,26 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str) -> Data
     return spark.read.parquet(target)
 
 
+def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append to the table at ``path`` the rows whose ``key`` is not in it yet; returns the whole table.
+
+    What an earlier run wrote before it stopped is in the table or is not, row by row, so
+    a rerun adds what is missing and repeats nothing.  ``key`` must be unique in ``rows``.
+    """
+    spark = rows.sparkSession
+    fs, folder, _ = _fs(spark, path)
+    fs.mkdirs(folder)
+    reader = spark.read.schema(rows.schema)
+    rows.join(reader.parquet(path).select(key), key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
+def unscored_samples(samples: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row per sample for which no run has recorded a prediction; null predictions do not count."""
+    scored = predictions.where("prediction is not null").select("sample_id")
+    return samples.join(scored, "sample_id", "left_anti").dropDuplicates(["sample_id"])
+
+
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     current = latest_version(spark, path)
     return None if current is None else spark.read.parquet(f"{path}/v={current:08d}")

@@ -66,7 +66,7 @@ def score(model, df: DataFrame, prediction: str = "prediction", keep_votes: bool
         names = vote_columns(model)
         for tree, name in zip(clf.trees, names):
             out = _prediction_only(tree, name, features).transform(out)
-        out = out.withColumn(prediction, majority_vote([F.col(n) for n in names]))
+        out = out.withColumn(prediction, majority_vote([F.col(n) for n in names], clf.numClasses))
         if not keep_votes:
             out = out.drop(*names)
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuvee.config import job_path
 from cuvee.functions.unicode import clean_label_text
-from cuvee.operators import metrics, reports, runs
+from cuvee.operators import ensemble, metrics, reports, runs
 from cuvee.operators.reports import normalized_kind
 from cuvee.operators.scoring import misclassified_rows as misclassified
 from cuvee.sources.sinks import write_lines, write_table
@@ -476,3 +476,25 @@ def _registry_path(spark: SparkSession, folder: str) -> str:
 def upsert_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every run's evaluation into the run registry table and return the registry."""
     return runs.upsert(spark, run_registry_rows(spark, folder), _registry_path(spark, folder), "run_id")
+
+
+# Per run, its own accuracy and that of the most frequent prediction of all runs.
+ENSEMBLE_VOTE_SQL = """
+WITH s AS (SELECT DISTINCT run_id, sample_id, prediction, label FROM predictions),
+c AS (SELECT sample_id, prediction, count(*) AS n FROM s WHERE prediction IS NOT NULL AND NOT isnan(prediction) GROUP BY ALL),
+v AS (SELECT DISTINCT ON (sample_id) sample_id, prediction AS vote FROM c ORDER BY sample_id, n DESC, prediction)
+SELECT run_id, count(*) AS samples, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN vote = label THEN 1.0 ELSE 0.0 END) AS vote_accuracy
+FROM s LEFT JOIN v USING (sample_id) GROUP BY run_id
+"""
+
+
+def ensemble_vote(spark: SparkSession, folder: str) -> DataFrame:
+    """Let all runs vote on each sample; per run, whether the vote grades better than the run alone.
+
+    The vote result of every sample is written as a table.
+    """
+    scored = ensemble.scored_once(_predictions(spark, folder))
+    path = job_path(spark, "ensemble_vote", folder)
+    write_table(ensemble.vote_results(scored), path)
+    return ensemble.compare_with_vote(scored, spark.read.parquet(path))

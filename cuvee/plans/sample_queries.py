@@ -7,12 +7,16 @@ samples of ``validation``.  Repeated sample rows count each time.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.config import job_path
-from cuvee.operators import metrics, models, overlap, profiling, samples
+from cuvee.operators import distributions, metrics, models, overlap, profiling, runs, samples, tuning
 from cuvee.operators.scoring import score, score_null_on_error as null_on_error
 from cuvee.schema import FEATURES, LABEL
 from cuvee.sources.delimited import read_labeled_delimited
@@ -287,3 +291,110 @@ def approx_distinct_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def approx_median_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade and feature over valid samples: row count and approximate median."""
     return profiling.approx_median_by_class(_samples(spark, folder))
+
+
+_MEASURED = "isfinite({c}) AND {c} >= 0"
+
+# Largest gap between cumulative shares, over all values of a feature.
+FEATURE_DRIFT_SQL = (
+    "WITH v AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, {c} AS x, CASE WHEN dataset <> 'training' THEN "
+        f"CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) END AS month FROM wine_samples WHERE {_MEASURED.format(c=c)}"
+        for c in FEATURES
+    )
+    + """),
+m AS (SELECT DISTINCT feature, month FROM v WHERE month IS NOT NULL),
+c AS (SELECT m.feature, m.month, v.x, count(*) FILTER (WHERE v.month = m.month) AS new, count(*) FILTER (WHERE v.month IS NULL) AS base
+      FROM m JOIN v ON v.feature = m.feature GROUP BY ALL),
+r AS (SELECT *, sum(new) OVER w AS new_through, sum(base) OVER w AS base_through,
+        sum(new) OVER (PARTITION BY feature, month) AS n, sum(base) OVER (PARTITION BY feature, month) AS base_n
+      FROM c WINDOW w AS (PARTITION BY feature, month ORDER BY x))
+SELECT month, feature, CAST(max(n) AS BIGINT) AS n,
+  max(CASE WHEN base_n > 0 THEN abs(new_through / n - base_through / base_n) END) AS drift
+FROM r GROUP BY month, feature"""
+)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and feature, how far new measurements have moved from the training samples' distribution."""
+    return distributions.feature_drift(_samples(spark, folder))
+
+
+# Distinct samples with unusable measurements replaced by the training median.
+REPAIR_SAMPLES_SQL = (
+    "WITH s AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples),\nm AS (SELECT "
+    + ", ".join(f"median({c}) FILTER (WHERE {_MEASURED.format(c=c)}) AS {c}" for c in FEATURES)
+    + " FROM s WHERE dataset = 'training')\nSELECT sample_id, dataset, "
+    + ", ".join(f"CASE WHEN {_MEASURED.format(c='s.' + c)} THEN s.{c} ELSE m.{c} END AS {c}" for c in FEATURES)
+    + ", quality, CAST("
+    + " + ".join(f"CASE WHEN {_MEASURED.format(c='s.' + c)} THEN 0 ELSE 1 END" for c in FEATURES)
+    + " AS INTEGER) AS repaired FROM s, m"
+)
+
+
+def repair_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measured sample once, with null, NaN, infinite and negative measurements replaced by
+    the training median; written as a table."""
+    path = job_path(spark, "repair_samples", folder)
+    write_table(distributions.repair_samples(_samples(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+# Pearson correlations of all pairs of features, and of features with the grade.
+FEATURE_CORRELATIONS_SQL = (
+    "WITH s AS (SELECT "
+    + ", ".join(f"CASE WHEN {_MEASURED.format(c=c)} THEN {c} END AS {c}" for c in FEATURES)
+    + ", CASE WHEN quality BETWEEN 0 AND 9 THEN CAST(quality AS DOUBLE) END AS quality FROM wine_samples)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS a, '{b}' AS b, count(*) AS n, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation "
+        f"FROM s WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+        for a, b in combinations((*FEATURES, "quality"), 2)
+    )
+)
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every two measurements and of each with the grade: which ones carry
+    information, and which repeat each other."""
+    return distributions.feature_correlations(_samples(spark, folder))
+
+
+def regress_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the grade as a linear function of the measurements and save the model.
+
+    Returns the intercept and each feature's coefficient, with the errors on validation samples.
+    """
+    complete = reduce(and_, [distributions.measured(F.col(c)) for c in FEATURES])
+    rows = samples.labeled_samples(_samples(spark, folder).where(complete))
+    model = models.fit(models.linear_regression(), rows.where("dataset = 'training'"))
+    models.save_model(model, job_path(spark, "regress_quality", folder, "LinearRegressionModel"))
+    fitted = model.stages[-1]
+    errors = metrics.regression_errors(model.transform(rows.where("dataset = 'validation'"))).first()
+    terms = zip(("intercept", *FEATURES), (fitted.intercept, *fitted.coefficients.tolist()), strict=True)
+    schema = "term string, coefficient double, rmse double, mae double, r2 double"
+    return spark.createDataFrame([(*term, *errors) for term in terms], schema)
+
+
+def score_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict a grade for every sample that no recorded run has scored, graded or not.
+
+    New predictions are appended to a table; samples that are in it already are not
+    added again.
+    """
+    open_samples = runs.unscored_samples(_samples(spark, folder), read_table(spark, folder, "predictions"))
+    model = _fit(spark, folder, models.FOREST)
+    scored = null_on_error(model, open_samples).select("sample_id", "dataset", "quality", "prediction")
+    table = runs.append_new(scored, job_path(spark, "score_backlog", folder), "sample_id")
+    return table.join(open_samples.select("sample_id"), "sample_id", "left_semi")
+
+
+def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit forests of several sizes and depths, choose by validation F1, save the chosen one and
+    measure it once on the test samples."""
+    found = tuning.fit_candidates(_labeled(spark, folder, "training"), _labeled(spark, folder, "validation"))
+    best = tuning.best_candidate(found)
+    models.save_model(best.model, job_path(spark, "tune_forest", folder, "RandomForestModel"))
+    test_f1 = metrics.headline_f1(score(best.model, _labeled(spark, folder, "test")))
+    rows = [(c.num_trees, c.max_depth, c.validation_f1, c is best, test_f1 if c is best else None) for c in found]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, validation_f1 double, chosen boolean, test_f1 double")

@@ -26,9 +26,7 @@ from cuvee.sources.delimited import OUTCOME, LoadResult, is_class_label
 _TOKEN = r"^[0-9]+:" + NUMBER_PATTERN[1:]
 
 
-def _reason(tokens: Column, indices: Column, num_features: int) -> Column:
-    label_ok = F.get(tokens, 0).rlike(NUMBER_PATTERN)
-    pairs = F.slice(tokens, 2, F.size(tokens) - 1)
+def _reason(label: Column, pairs: Column, indices: Column, num_features: int) -> Column:
     shaped = F.forall(pairs, lambda t: t.rlike(_TOKEN))
     in_range = F.forall(indices, lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
     ascending = F.aggregate(
@@ -37,7 +35,7 @@ def _reason(tokens: Column, indices: Column, num_features: int) -> Column:
         lambda acc, i: F.struct(i.alias("prev"), (acc["ok"] & (i > acc["prev"])).alias("ok")),
     )["ok"]
     return (
-        F.when(~label_ok, F.lit("bad_label"))
+        F.when(~label.rlike(NUMBER_PATTERN), F.lit("bad_label"))
         .when(~shaped, F.lit("bad_token"))
         .when(~in_range, F.lit("index_out_of_range"))
         .when(~ascending, F.lit("index_not_ascending"))
@@ -45,33 +43,30 @@ def _reason(tokens: Column, indices: Column, num_features: int) -> Column:
 
 
 def classify_libsvm(lines: DataFrame, value: str = "value", num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add ``status`` (skipped, rejected or accepted), ``reason``, ``label`` and ``features``."""
+    """Add ``status`` (skipped, rejected or accepted), ``reason``, ``label`` and ``features``.
+
+    Every step is a column of its own, so a line is split once.
+    """
     v = F.col(value)
-    skip = v.rlike(r"^\s*$") | v.rlike(r"^\s*#")
-    trimmed = F.regexp_replace(v, r"^[ \t]+|[ \t]+$", "")
-    tokens = F.split(trimmed, r"[ \t]+")
-    pairs = F.slice(tokens, 2, F.size(tokens) - 1)
-    indices = F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
-    reason = _reason(tokens, indices, num_features)
-    status = F.when(skip, F.lit("skipped")).when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
-    with_status = lines.select("*", status.alias("status"), F.when(~skip, reason).alias("reason"), pairs.alias("_pairs"))
-    accepted = F.col("status") == "accepted"
-    parsed = F.transform(
-        F.col("_pairs"),
-        lambda t: F.struct(
-            F.substring_index(t, ":", 1).try_cast("int").alias("i"),
-            F.substring_index(t, ":", -1).try_cast("double").alias("x"),
-        ),
-    )
+    row = F.struct(*lines.columns).alias("row")
+    trimmed = F.when(~(v.rlike(r"^\s*$") | v.rlike(r"^\s*#")), F.regexp_replace(v, r"^[ \t]+|[ \t]+$", ""))
+    tokens = lines.select(row, F.split(trimmed, r"[ \t]+").alias("tokens"))
+    pairs = tokens.select("row", F.get("tokens", 0).alias("first"), F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0))).alias("pairs"))
+    indexed = pairs.select("*", F.transform("pairs", lambda t: F.substring_index(t, ":", 1).try_cast("int")).alias("indices"))
+    reason = _reason(F.col("first"), F.col("pairs"), F.col("indices"), num_features)
+    verdict = F.when(F.col("pairs").isNotNull(), F.coalesce(reason, F.lit("")))
+    # Exploding an array of one keeps later filters from being moved, with all of this, before it.
+    judged = indexed.select("*", F.explode(F.array(verdict)).alias("verdict"))
+    accepted = F.col("verdict") == ""
     # Accepted indices are distinct, so a map finds each value at once.
-    values = F.map_from_entries(F.when(accepted, parsed))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)), lambda k: F.coalesce(F.try_element_at(values, k), F.lit(0.0))
-    )
-    label = F.get(tokens, 0).try_cast("double")
-    return with_status.select(
-        *[c for c in with_status.columns if c != "_pairs"],
-        F.when(accepted, label).alias(LABEL),
+    numbers = F.transform("pairs", lambda t: F.substring_index(t, ":", -1).try_cast("double"))
+    mapped = judged.select("*", F.when(accepted, F.map_from_arrays("indices", numbers)).alias("values"))
+    dense = F.array(*[F.coalesce(F.try_element_at("values", F.lit(k)), F.lit(0.0)) for k in range(1, num_features + 1)])
+    return mapped.select(
+        "row.*",
+        F.when(accepted, F.lit("accepted")).when(F.col("verdict").isNull(), F.lit("skipped")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(~accepted, F.col("verdict")).alias("reason"),
+        F.when(accepted, F.col("first").try_cast("double")).alias(LABEL),
         F.when(accepted, dense).alias("features"),
     )
 
