@@ -8,18 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.config import shared_dir
+from cuvee.sources.sinks import stored
 
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the cluster's shared checkpoint folder and read back.
-
-    Used where a small derived table serves several later jobs: they read the
-    files instead of repeating the work, also after an executor is lost.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
-    return df.checkpoint()
+__all__ = ["id_remainder", "stored", "text_of", "written"]
 
 
 def written(df: DataFrame) -> DataFrame:

@@ -13,16 +13,18 @@ site.  Only sums over it reach the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.llm.common import stored
+from cuvee.llm.common import stored, written
 
-# Up to so many combinations are raked in one partition, without shuffles, and broadcast to the documents.
-FEW = 1 << 18
+LOG = logging.getLogger(__name__)
+# Raking ends when a round leaves more than this part of the gap to the targets.
+SETTLED = 0.95
 
 
 @dataclass(frozen=True)
@@ -55,26 +57,25 @@ def _with_targets(cells: DataFrame, name: str, dimension: Dimension) -> DataFram
     return stored(cells.join(present.select(name, F.pow("present", F.lit(power)).alias(to)), name))
 
 
-def rake(cells: DataFrame, dimensions: Mapping[str, Dimension], rounds: int = 200, tolerance: float = 1e-9, few: int = FEW) -> DataFrame:
+def rake(cells: DataFrame, dimensions: Mapping[str, Dimension], rounds: int = 200, tolerance: float = 1e-7) -> DataFrame:
     """``cells`` with ``fitted`` weights, whose sums per category are the target shares.
 
     ``cells`` has a row per combination: its categories in columns that the keys of
     ``dimensions`` name, and its ``tokens``, more than 0.  Targets of categories that
-    do not occur go to the others.
+    do not occur go to the others.  Raking ends when no share is further than
+    ``tolerance`` from its target, or when a round hardly brings them nearer: some targets
+    exclude each other, as when a language occurs in one source only.  What is left of the
+    gap is logged.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
-    together = cells.count() <= few
-
-    def placed(table: DataFrame) -> DataFrame:
-        return table.coalesce(1) if together else table
-
-    fitted = placed(cells.withColumn("fitted", F.col("tokens") / F.lit(total)))
+    fitted = cells.withColumn("fitted", F.col("tokens") / F.lit(total))
     for name, dimension in dimensions.items():
-        fitted = placed(_with_targets(fitted, name, dimension))
+        fitted = _with_targets(fitted, name, dimension)
     sums = {}
     for name in dimensions:
         wanted = fitted.where("fitted > 0").groupBy(name).agg(F.max(f"to_{name}").alias("to"))
         sums[name] = wanted.agg(F.sum("to")).first()[0]
+    gap = float("inf")
     for _ in range(rounds):
         fitted = fitted.withColumn("off", F.lit(0.0))
         for name in dimensions:
@@ -82,10 +83,13 @@ def rake(cells: DataFrame, dimensions: Mapping[str, Dimension], rounds: int = 20
             margins = fitted.groupBy(name).agg(F.sum("fitted").alias("margin"))
             off = F.when(F.col("margin") > 0, F.abs(wanted - F.col("margin")))
             scaled = F.coalesce(F.try_divide(F.col("fitted") * wanted, F.col("margin")), F.lit(0.0))
-            joined = fitted.join(margins, name).withColumns({"fitted": scaled, "off": F.greatest("off", off)})
-            fitted = placed(stored(joined.drop("margin")))
-        if fitted.agg(F.max("off")).first()[0] < tolerance:
+            fitted = fitted.join(margins, name).withColumns({"fitted": scaled, "off": F.greatest("off", off)}).drop("margin")
+        fitted = stored(fitted)
+        before, gap = gap, fitted.agg(F.max("off")).first()[0]
+        if gap < tolerance or gap > before * SETTLED:
             break
+    if gap >= tolerance:
+        LOG.warning("after raking, a share is still %.2g away from its target", gap)
     return fitted.select(*cells.columns, "fitted")
 
 
@@ -107,9 +111,7 @@ def _category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def keep_probabilities(
-    docs: DataFrame, tokens: Column, dimensions: list[Dimension], share: float | None = None, few: int = FEW
-) -> DataFrame:
+def keep_probabilities(docs: DataFrame, tokens: Column, dimensions: list[Dimension], share: float | None = None) -> DataFrame:
     """``keep`` and ``weight`` per combination of categories ``c0``, ``c1`` ... that has tokens."""
     names = {f"c{i}": d for i, d in enumerate(dimensions)}
     keys = [_category(d.column).alias(n) for n, d in names.items()]
@@ -118,15 +120,14 @@ def keep_probabilities(
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     if not count:
         return cells.select(*names, F.lit(1.0).alias("keep"), F.lit(1.0).alias("weight"))
-    weighted = rake(cells, names, few=few).withColumn("weight", F.col("fitted") / F.col("tokens") * F.lit(total))
+    weighted = rake(cells, names).withColumn("weight", F.col("fitted") / F.col("tokens") * F.lit(total))
     scale = 1 / weighted.agg(F.max("weight")).first()[0] if share is None else keep_scale(weighted, share)
     kept = weighted.select(*names, F.least(F.lit(1.0), F.col("weight") * F.lit(scale)).alias("keep"), "weight")
-    return F.broadcast(kept) if count <= few else kept
+    # As files it has a known size, by which Spark chooses how to join it.
+    return written(kept)
 
 
-def mix(
-    docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11, share: float | None = None, few: int = FEW
-) -> DataFrame:
+def mix(docs: DataFrame, tokens: Column, dimensions: list[Dimension], seed: int = 11, share: float | None = None) -> DataFrame:
     """The documents kept, all columns, in a column ``row``, with ``keep`` and ``weight``.
 
     ``keep`` is the document's sampling probability, ``weight`` the ratio of target to
@@ -137,7 +138,7 @@ def mix(
     run or row draws alike.  Null categories form one of their own; documents of
     combinations without any tokens are kept.
     """
-    probabilities = keep_probabilities(docs, tokens, dimensions, share, few)
+    probabilities = keep_probabilities(docs, tokens, dimensions, share)
     names = [f"c{i}" for i in range(len(dimensions))]
     keys = [_category(d.column).alias(n) for d, n in zip(dimensions, names, strict=True)]
     rows = docs.select(F.struct(*docs.columns).alias("row"), *keys)

@@ -121,8 +121,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per rule and their places in the text."""
-    found, _ = find_secrets(read_table(spark, folder, "documents"))
+    """Secrets in every document: counts per rule and their places in the text.
+
+    The documents come as two deliveries, by id.  Texts that the first one had are not
+    scanned again for the second.
+    """
+    docs = read_table(spark, folder, "documents")
+    late = F.coalesce(F.col("doc_id") % 2 != 0, F.lit(False))
+    first, ledger = find_secrets(docs.where(~late))
+    second, _ = find_secrets(docs.where(late), ledger)
+    found = first.unionByName(second)
 
     def count(rule: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["rule"] == rule)).cast("long").alias(f"n_{rule}")

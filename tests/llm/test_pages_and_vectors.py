@@ -29,7 +29,7 @@ def test_marked_article_without_its_surroundings():
 def test_text_within_forms_and_unclosed_menus_stays():
     form = '<body><form id="aspnetForm"><input type="hidden">{}<p>Mail <input></p><label>Name</label><select><option>A</select></form>'
     assert page_blocks(form.format("<nav>Menu</nav><main><p>One</p></main>")) == (["One"], True)
-    assert page_blocks(form.format("<nav>Menu</nav><div>One</div>")) == (["One"], False)
+    assert page_blocks(form.format("<nav>Menu</nav><div>One</div>")) == (["One", "Mail"], False)
     assert page_blocks("<nav class='menu'><a>Menu</a><article>One<p>Two</article><footer>Us</footer>") == (["One", "Two"], True)
     assert page_blocks("<nav>Menu<div>One</div><footer>Us</footer>") == (["Menu", "One"], False)
     assert page_blocks("<nav>Menu<article>One</article></nav>") == (["One"], True)
@@ -37,6 +37,22 @@ def test_text_within_forms_and_unclosed_menus_stays():
     assert page_blocks("<head><title>T</title><body><article>One</article>") == (["One"], True)
 
 
+def test_forms_go_as_a_whole():
+    form = "<form><h3>Newsletter</h3><p>Subscribe today to our many letters about wine</p><input></form>"
+    assert page_blocks(f"<article><p>One</p>{form}</article>") == (["One"], True)
+    assert page_blocks(f"<p>{'One ' * 30}</p>{form}") == ([("One " * 30).strip()], False)
+    assert page_blocks(f"<main>{form}</main>") == (["Newsletter", "Subscribe today to our many letters about wine"], True)
+    assert page_blocks("<article>One<form>Two<p>Three</article>") == (["One", "Two", "Three"], True)
+
+
+def test_article_sections_stay_whatever_their_names():
+    for name in ("social-history", "search-engines", "discussion", "cookie-recipes", "menuOfTheDay"):
+        assert page_blocks(f'<main><p>One</p><section class="{name}">Two</section></main>') == (["One", "Two"], True)
+        assert page_blocks(f'<main><div id="{name}">Two</div></main>') == (["Two"], True)
+    for name in ("share-buttons", "newsletterSignup", "related-articles", "text comments", "ad"):
+        assert page_blocks(f'<main><p>One</p><section class="{name}">Two</section></main>') == (["One"], True)
+
+
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     menu = "home news wine cellar tasting notes contact imprint help terms privacy jobs press"
     texts = {i: " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)}
