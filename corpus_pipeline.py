@@ -2,7 +2,11 @@
 
 Every stage takes what the one before it kept.  ``run`` writes each stage's result
 as Parquet below the session's output folder and reads it back, so a lost executor
-repeats one stage at most.
+repeats one stage at most.  A stage's files go once the next stage is written.
+
+Every stage takes missing and repeated ids, null and empty texts, and a table without
+rows.  A null text counts as empty: it is not toxic, and all such texts are near-duplicates
+of each other, so one row of them stays.
 """
 
 from __future__ import annotations
@@ -50,8 +54,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     joined = docs.select(row).join(hits, blob_address(text_of("row.text")) == F.col("blob"), "left")
     text = F.when(F.col("hit_spans").isNull(), F.col("row.text")).otherwise(redacted(F.col("row.text"), F.col("hit_spans")))
     changed = joined.select("row", "hit_spans", text.alias("new_text"))
-    n_chars = F.when(F.col("hit_spans").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text"))
-    new = {"text": F.col("new_text"), "n_chars": n_chars.cast("long")}
+    new = {"text": F.col("new_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("hit_spans").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text")).cast("long")
     return changed.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
@@ -75,11 +80,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``; only the last stage's files are left."""
     docs = read_table(spark, sf_dir, "documents")
     root = output_path(spark, "corpus_pipeline", uuid.uuid4().hex)
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            # This run made the folder itself, under a name of its own.
+            made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{number - 1}")
+            made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
     return docs
