@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuvee.config import job_path
 from cuvee.functions.unicode import clean_label_text
-from cuvee.operators import ensemble, metrics, reports, runs
+from cuvee.operators import ensemble, intervals, metrics, reports, runs
 from cuvee.operators.reports import normalized_kind
 from cuvee.operators.scoring import misclassified_rows as misclassified
 from cuvee.sources.sinks import write_lines, write_table
@@ -498,3 +498,8 @@ def ensemble_vote(spark: SparkSession, folder: str) -> DataFrame:
     path = job_path(spark, "ensemble_vote", folder)
     write_table(ensemble.vote_results(scored), path)
     return ensemble.compare_with_vote(scored, spark.read.parquet(path))
+
+
+def weighted_f1_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's weighted F1 with a 95 % range, so that chance differences are not taken for progress."""
+    return intervals.weighted_f1_interval(_predictions(spark, folder))

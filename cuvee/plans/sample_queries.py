@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.config import job_path
-from cuvee.operators import distributions, metrics, models, overlap, profiling, runs, samples, tuning
+from cuvee.operators import distributions, importance, metrics, models, overlap, profiling, runs, samples, tuning
 from cuvee.operators.scoring import score, score_null_on_error as null_on_error
 from cuvee.schema import FEATURES, LABEL
 from cuvee.sources.delimited import read_labeled_delimited
@@ -398,3 +398,8 @@ def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
     test_f1 = metrics.headline_f1(score(best.model, _labeled(spark, folder, "test")))
     rows = [(c.num_trees, c.max_depth, c.validation_f1, c is best, test_f1 if c is best else None) for c in found]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, validation_f1 double, chosen boolean, test_f1 double")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the forest's validation F1 falls when one measurement is shuffled among the samples."""
+    return importance.feature_importance(_fit(spark, folder, models.FOREST), _labeled(spark, folder, "validation"))

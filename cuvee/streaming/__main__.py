@@ -3,6 +3,7 @@
     python -m cuvee.streaming ingest-lines  /landing/lines   --output /shared/cuvee
     python -m cuvee.streaming score-samples /landing/samples --model /shared/models/forest --output /shared/cuvee
     python -m cuvee.streaming daily-accuracy /landing/scored  --output /shared/cuvee
+    python -m cuvee.streaming unique-samples /landing/samples --output /shared/cuvee
 
 The source schema is read from the files already in the landing folder.
 Outputs and the checkpoint go below ``--output/<job>``; restarting with the
@@ -20,8 +21,9 @@ from cuvee.operators.models import load_model
 from cuvee.streaming.ingest import ingest_lines_stream
 from cuvee.streaming.metrics import daily_accuracy_stream
 from cuvee.streaming.scoring import score_samples_stream
+from cuvee.streaming.unique import unique_samples_stream
 
-JOBS = ("ingest-lines", "score-samples", "daily-accuracy")
+JOBS = ("ingest-lines", "score-samples", "daily-accuracy", "unique-samples")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -46,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.model:
             parser.error("score-samples needs --model")
         query = score_samples_stream(stream, load_model(args.model), f"{root}/scored", f"{root}/checkpoint", **timing)
+    elif args.job == "unique-samples":
+        query = unique_samples_stream(stream, f"{root}/samples", f"{root}/checkpoint", **timing)
     else:
         query = daily_accuracy_stream(stream, f"{root}/daily", f"{root}/checkpoint", **timing)
     query.awaitTermination()
