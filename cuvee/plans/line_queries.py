@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.config import job_path
-from cuvee.operators import lines_audit, models
+from cuvee.operators import lines_audit, merging, models
 from cuvee.operators.samples import features_from_array
 from cuvee.plans import jobs
 from cuvee.plans.jobs import JobPaths
-from cuvee.schema import NUM_CLASSES
+from cuvee.schema import FEATURES, LABEL, NUM_CLASSES
 from cuvee.sources import delimited
 from cuvee.sources.libsvm import ingest_libsvm
+from cuvee.sources.sinks import write_table
 from cuvee.sources.tables import read_table
 
 
@@ -252,3 +253,44 @@ def batch_score_linear(spark: SparkSession, folder: str) -> DataFrame:
     and write the prediction listing followed by the F1 report."""
     return _batch_score(spark, folder, models.LINEAR, "batch_score_linear")
 
+
+
+_SAMPLE = ", ".join((*FEATURES, "label"))
+
+# Distinct samples of all three sources; adding 0 makes -0 equal to 0.
+MERGE_TRAINING_SOURCES_SQL = (
+    "WITH l AS (" + READ_LABELED_DELIMITED_SQL + "),\n"
+    "v AS (" + READ_LIBSVM_SQL.replace("libsvm_lines", "libsvm_deliveries") + "),\n"
+    "a AS (SELECT 'lines' AS source, dataset, " + _SAMPLE + " FROM l\n"
+    "  UNION ALL SELECT 'sparse', dataset, " + ", ".join(f"features[{i}]" for i in range(1, 12)) + ", label\n"
+    "    FROM v JOIN libsvm_deliveries USING (line_id)\n"
+    "  UNION ALL SELECT 'samples', dataset, " + ", ".join(FEATURES) + ", CAST(quality AS DOUBLE) FROM wine_samples\n"
+    "    WHERE " + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES) + "),\n"
+    "n AS (SELECT source, dataset, " + ", ".join(f"{c} + 0.0 AS {c}" for c in (*FEATURES, "label")) + " FROM a\n"
+    "  WHERE label BETWEEN 0 AND 9 AND label = floor(label) AND dataset IN ('training', 'validation', 'test'))\n"
+    "SELECT " + _SAMPLE + ",\n"
+    "  CASE WHEN bool_or(dataset = 'test') THEN 'test' WHEN bool_or(dataset = 'validation') THEN 'validation' ELSE 'training' END AS dataset,\n"
+    "  " + ", ".join(f"count(*) FILTER (WHERE source = '{s}') AS from_{s}" for s in merging.SOURCES) + "\n"
+    "FROM n GROUP BY " + _SAMPLE
+)
+
+
+def merge_training_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge lab lines, sparse lines and typed samples into one table of distinct labeled samples,
+    none of them in two datasets.
+
+    The table has a folder per dataset.  Rows that cannot be used are set aside with their
+    source, id and reason.
+    """
+    judged = (
+        merging.judged_lines(_lines(spark, folder))
+        .unionByName(merging.judged_sparse_lines(read_table(spark, folder, "libsvm_deliveries")))
+        .unionByName(merging.judged_samples(read_table(spark, folder, "wine_samples")))
+        .withColumn("usable", F.col("reason").isNull())
+    )
+    # Text is parsed once: both outcomes are written together and read by folder.
+    parsed = write_table(judged, job_path(spark, "merge_training_sources", folder, "judged"), ["usable"])
+    merged = merging.merge_samples(spark.read.schema(judged.schema).parquet(parsed).where("usable"))
+    path = write_table(merged, job_path(spark, "merge_training_sources", folder, "merged"), ["dataset"])
+    counts = [f"from_{source}" for source in merging.SOURCES]
+    return spark.read.schema(merged.schema).parquet(path).select(*FEATURES, LABEL, "dataset", *counts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.config import job_path
-from cuvee.operators import distributions, importance, metrics, models, overlap, profiling, runs, samples, tuning
+from cuvee.operators import distributions, importance, metrics, models, overlap, profiling, runs, samples, tuning, validation
 from cuvee.operators.scoring import score, score_null_on_error as null_on_error
 from cuvee.schema import FEATURES, LABEL
 from cuvee.sources.delimited import read_labeled_delimited
@@ -403,3 +403,17 @@ def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How far the forest's validation F1 falls when one measurement is shuffled among the samples."""
     return importance.feature_importance(_fit(spark, folder, models.FOREST), _labeled(spark, folder, "validation"))
+
+
+def cross_validate_wineries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per winery, how many of its samples are graded right by a forest that has seen only other
+    producers' wines; the folds are written as a table."""
+    rows = samples.labeled_samples(_samples(spark, folder).where(F.col("winery_id").isNotNull()), keep=("winery_id",))
+    path = write_table(validation.assign_folds(rows, "winery_id"), job_path(spark, "cross_validate_wineries", folder, "folds"))
+    return validation.cross_validate(rows, spark.read.parquet(path), "winery_id")
+
+
+def retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the past quarter by quarter: does a forest retrained on everything known by then grade
+    new wines better than one never retrained?"""
+    return validation.backtest_retraining(samples.labeled_samples(_samples(spark, folder), keep=("measured_at", "ingested_at")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("wineries", "model_runs", "wine_samples", "wine_lines", "libsvm_lines", "predictions")
+TABLES = ("wineries", "model_runs", "wine_samples", "wine_lines", "libsvm_lines", "libsvm_deliveries", "predictions")
 
 
 def table_path(folder: str, name: str) -> str:

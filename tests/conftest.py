@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("wineries", "model_runs", "wine_samples", "wine_lines", "libsvm_lines", "predictions")
+TABLES = ("wineries", "model_runs", "wine_samples", "wine_lines", "libsvm_lines", "libsvm_deliveries", "predictions")
 
 
 def data_dir() -> str:
