@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,27 +65,29 @@ def run_agreement(predictions: DataFrame) -> DataFrame:
 def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str) -> DataFrame:
     """Merge ``updates`` into the versioned table at ``path``, one row per ``key``.
 
-    Each merge writes a new version folder ``v=<n>`` holding the old rows whose
-    key is not updated plus all updated rows, and marks it committed only after
-    the write succeeds; readers take the newest committed version.  A merge
-    that stops midway leaves the previous version in force, and merging the
-    same rows again gives the same table.
+    Each merge makes a new version ``v=<n>`` holding the old rows whose key is not
+    updated plus all updated rows; readers take the newest version.  The version is
+    written aside and renamed when complete, so a merge that stops midway leaves the
+    previous one in force, and merging the same rows again gives the same table.  If
+    another merge took the number meanwhile, this one starts again from its result: no
+    merge is lost where the file system renames folders in one step.
     """
-    current = latest_version(spark, path)
-    if current is None:
-        merged = updates
-        nxt = 1
-    else:
-        old = spark.read.parquet(f"{path}/v={current:08d}").select(*updates.columns)
-        # One aggregation instead of an anti-join, so the updates are computed once.
-        ranked = [d.select(F.col(key).alias("key"), F.lit(r).alias("rank"), F.struct(*updates.columns).alias("row")) for r, d in enumerate((old, updates))]
-        newest = ranked[0].unionByName(ranked[1]).groupBy("key").agg(F.max_by("row", "rank").alias("row"))
-        merged = newest.select("row.*")
-        nxt = current + 1
-    target = f"{path}/v={nxt:08d}"
-    merged.write.mode("overwrite").parquet(target)
-    _mark_committed(spark, target)
-    return spark.read.parquet(target)
+    while True:
+        current = latest_version(spark, path)
+        if current is None:
+            merged = updates
+        else:
+            old = spark.read.parquet(_version(path, current)).select(*updates.columns)
+            # One aggregation instead of an anti-join, so the updates are computed once.
+            ranked = [d.select(F.col(key).alias("key"), F.lit(r).alias("rank"), F.struct(*updates.columns).alias("row")) for r, d in enumerate((old, updates))]
+            newest = ranked[0].unionByName(ranked[1]).groupBy("key").agg(F.max_by("row", "rank").alias("row"))
+            merged = newest.select("row.*")
+        aside = f"{path}/_merge-{uuid4().hex}"
+        merged.write.parquet(aside)
+        _mark_committed(spark, aside)
+        version = _publish(spark, aside, path, (current or 0) + 1)
+        if version is not None:
+            return spark.read.parquet(_version(path, version))
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
@@ -107,7 +112,7 @@ def unscored_samples(samples: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     current = latest_version(spark, path)
-    return None if current is None else spark.read.parquet(f"{path}/v={current:08d}")
+    return None if current is None else spark.read.parquet(_version(path, current))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -121,6 +126,32 @@ def _mark_committed(spark: SparkSession, target: str) -> None:
     fs.create(hpath, True).close()
 
 
+def _version(path: str, number: int) -> str:
+    return f"{path}/v={number:08d}"
+
+
+def _publish(spark: SparkSession, aside: str, path: str, number: int) -> int | None:
+    """Rename the complete folder ``aside`` to version ``number`` or, past folders that were never
+    committed, the next free one.  None, with ``aside`` removed, if another merge was first."""
+    fs, source, jvm = _fs(spark, aside)
+    source = fs.makeQualified(source)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # Without options, renaming fails if the target exists.
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    while True:
+        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(_version(path, number)))
+        try:
+            files.rename(source, target, options)
+            return number
+        except Py4JJavaError:
+            if not fs.exists(target):
+                raise
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_COMMITTED")):
+            fs.delete(source, True)
+            return None
+        number += 1
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Newest committed version number under ``path``, or None."""
     fs, root, jvm = _fs(spark, path)

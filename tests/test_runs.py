@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -69,6 +70,17 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     assert [tuple(r) for r in runs.read_versioned(spark, path).collect()] == [(1, 1)]
 
 
+def test_merges_at_the_same_time_are_all_kept(spark, tmp_path):
+    path = str(tmp_path / "reg")
+    merge = [spark.createDataFrame([(i, i), (9, 9)], "run_id long, n long") for i in range(4)]
+    # A folder that a stopped job left behind takes no part and blocks nothing.
+    merge[3].write.parquet(path + "/v=00000002")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda rows: runs.upsert(spark, rows, path, "run_id"), merge))
+    assert sorted(tuple(r) for r in runs.read_versioned(spark, path).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 9)]
+    assert runs.latest_version(spark, path) == 5 and not list((tmp_path / "reg").glob("_merge-*"))
+
+
 def test_current_model_per_path_ties(spark):
     import datetime as dt
 
