@@ -32,7 +32,7 @@ def url_keys(url: Column, labels: int, parts: int) -> Column:
     port, query and fragment do not count, nor do letter case in the host and
     empty path parts.  Without a host: null.
     """
-    name = _labels(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    name = _labels(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1))
     path = _path_parts(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1))
     host, count = F.array_join(name, "."), F.size(name)
     hosts = F.transform(

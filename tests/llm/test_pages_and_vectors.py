@@ -128,6 +128,7 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
         ("bad", "other.org", day(4), False),
         (None, "example.org", day(1), True),
         ("bad", "deep.org/1/2/3/4/5/6/7/8//9/10", day(1), True),
+        ("bad", "[2001:DB8::1]", day(1), True),
     ]
     captures = [
         (1, "https://example.org/", day(2, 5)),
@@ -142,6 +143,8 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
         (None, "https://other.org/", day(5)),
         (9, "https://deep.org/1/2/3/4/5/6/7/8/9/10/11", day(5)),
         (10, "https://deep.org/1/2/3/4/5/6/7/8/9", day(5)),
+        (11, "http://[2001:db8::1]:8080/x", day(5)),
+        (12, "http://[2001:db8::2]/", day(5)),
     ]
     frame = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp").withColumn("entry", F.lit(1))
     lists = spark.createDataFrame(changes, "list string, entry string, changed_at timestamp, listed boolean")
@@ -153,6 +156,7 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
         3: ("bad", "a.example.org/x"),
         5: ("bad", "a.example.org/x"),
         9: ("bad", "deep.org/1/2/3/4/5/6/7/8/9/10"),
+        11: ("bad", "[2001:db8::1]"),
     }
     assert filter_captures(frame.limit(0), lists).count() == 0
     assert filter_captures(frame, lists.limit(0)).where("allowed").count() == len(captures)
