@@ -108,4 +108,6 @@ def backtest_retraining(rows: DataFrame) -> DataFrame:
     f1 = metrics.weighted_metrics(stats, ["quarter", "kind"]).groupBy("quarter").agg(
         *[F.max(F.when(F.col("kind") == k, F.col("weighted_f1"))).alias(f"{k}_f1") for k in ("retrained", "frozen")]
     )
-    return sizes.join(f1, "quarter").select(*sizes.columns, "retrained_f1", "frozen_f1")
+    # The first quarter has one forest; sums taken in another order could differ in the last digit.
+    frozen = F.when(F.col("quarter") == F.lit(quarters[0]), F.col("retrained_f1")).otherwise(F.col("frozen_f1"))
+    return sizes.join(f1, "quarter").select(*sizes.columns, "retrained_f1", frozen.alias("frozen_f1"))
