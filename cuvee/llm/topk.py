@@ -7,7 +7,8 @@ more than the query's components times the values at that depth; once this bound
 cannot beat the kth best score, the block is done.
 
 Queries and vectors meet block by block: every block of queries with every block
-of vectors.  Each task returns at most k rows per query.
+of vectors, so vectors are copied once per block of queries.  Each task returns at
+most k rows per query.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def scaled(vector: Column, factor: int) -> Column:
 
 
 def top_inner_products(
-    vectors: DataFrame, is_query: Column, k: int = 10, block_rows: int = 8192, query_rows: int = 1024
+    vectors: DataFrame, is_query: Column, k: int = 10, block_rows: int = 8192, query_rows: int = 4096
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` for every query row.
 

@@ -5,13 +5,15 @@ entry become validity intervals, and every capture is joined with the entries
 that were active when it was fetched.  Only built-in functions are used.
 
 Entries name a host (which covers its subdomains) or a host with the beginning of
-a path.  A capture is looked up under each of these that it could match, no
-deeper than the deepest entry.  The join is on entry and month, so the captures of a host with a
+a path.  A capture is looked up under each of these that it could match, at the
+depths that the lists have.  The join is on entry and month, so the captures of a host with a
 third of all pages spread over the months, and Spark splits what is still large.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,25 +26,24 @@ def _path_parts(path: Column) -> Column:
     return F.filter(F.split(path, "/"), lambda p: p != "")
 
 
-def url_keys(url: Column, labels: int, parts: int) -> Column:
-    """Every entry of up to ``labels`` host labels and ``parts`` path parts that matches the URL.
+def url_keys(url: Column, labels: Sequence[int], parts: Sequence[int]) -> Column:
+    """Every entry that matches the URL: hosts of so many ``labels``, and paths of so many ``parts``.
 
-    For ``https://a.example.org/x/y`` these are ``org``, ``example.org``,
-    ``a.example.org``, ``a.example.org/x`` and ``a.example.org/x/y``.  Scheme, user,
-    port, query and fragment do not count, nor do letter case in the host and
-    empty path parts.  Without a host: null.
+    For ``https://a.example.org/x/y``, labels 2 and 3 and part 1 these are ``example.org``,
+    ``a.example.org`` and ``a.example.org/x``.  Scheme, user, port, query and fragment
+    do not count, nor do letter case in the host and empty path parts.  Without a
+    host: null.
     """
     name = _labels(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1))
     path = _path_parts(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1))
-    host, count = F.array_join(name, "."), F.size(name)
-    hosts = F.transform(
-        F.sequence(F.lit(1), F.least(count, F.lit(max(labels, 1)))), lambda n: F.array_join(F.slice(name, count - n + 1, n), ".")
-    )
-    paths = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(path), F.lit(parts))),
-        lambda n: F.concat_ws("/", host, F.slice(path, F.lit(1), n)),
-    )
-    return F.when(host != "", F.array_distinct(F.concat(hosts, paths)))
+    host = F.array_join(name, ".")
+
+    def up_to(depths: Sequence[int], most: Column) -> Column:
+        return F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda n: n <= most)
+
+    hosts = F.transform(up_to(labels, F.size(name)), lambda n: F.array_join(F.slice(name, F.size(name) - n + 1, n), "."))
+    paths = F.transform(up_to(parts, F.size(path)), lambda n: F.concat_ws("/", host, F.slice(path, F.lit(1), n)))
+    return F.when(host != "", F.concat(hosts, paths))
 
 
 def _entry_parts(entry: Column) -> tuple[Column, Column]:
@@ -89,13 +90,15 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         "list", "entry", "since", "until", F.explode(F.sequence(_month(F.col("since")), _month(until))).alias("month")
     )
     labels, parts = _entry_parts(F.col("entry"))
-    deepest = changes.agg(F.max(F.size(labels)), F.max(F.size(parts))).first()
+    of_path = F.size(parts) > 0
+    listed = changes.where(F.col("entry").isNotNull())
+    depths = listed.agg(F.collect_set(F.when(~of_path, F.size(labels))), F.collect_set(F.when(of_path, F.size(parts)))).first()
     address = F.xxhash64("url", "fetched_at")
     looked_up = rows.select(
         F.col("page_id").alias("page"),
         address.alias("address"),
         "fetched_at",
-        F.explode(url_keys(F.col("url"), deepest[0] or 0, deepest[1] or 0)).alias("key"),
+        F.explode(url_keys(F.col("url"), *depths)).alias("key"),
         _month(F.col("fetched_at")).alias("month"),
     )
     active = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))

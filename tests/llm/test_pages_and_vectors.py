@@ -127,6 +127,7 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
         ("bad", "a.example.org/x/", day(1), True),
         ("bad", "other.org", day(4), False),
         (None, "example.org", day(1), True),
+        ("bad", None, day(1), True),
         ("bad", "deep.org/1/2/3/4/5/6/7/8//9/10", day(1), True),
         ("bad", "[2001:DB8::1]", day(1), True),
     ]
