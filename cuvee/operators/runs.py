@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -77,17 +78,22 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str) -> Data
         if current is None:
             merged = updates
         else:
-            old = spark.read.parquet(_version(path, current)).select(*updates.columns)
+            old = spark.read.parquet(version_folder(path, current)).select(*updates.columns)
             # One aggregation instead of an anti-join, so the updates are computed once.
             ranked = [d.select(F.col(key).alias("key"), F.lit(r).alias("rank"), F.struct(*updates.columns).alias("row")) for r, d in enumerate((old, updates))]
             newest = ranked[0].unionByName(ranked[1]).groupBy("key").agg(F.max_by("row", "rank").alias("row"))
             merged = newest.select("row.*")
-        aside = f"{path}/_merge-{uuid4().hex}"
-        merged.write.parquet(aside)
-        _mark_committed(spark, aside)
-        version = _publish(spark, aside, path, (current or 0) + 1)
+        version = write_version(merged, path, (current or 0) + 1)
         if version is not None:
-            return spark.read.parquet(_version(path, version))
+            return spark.read.parquet(version_folder(path, version))
+
+
+def write_version(rows: DataFrame, path: str, number: int, partition_by: Sequence[str] = ()) -> int | None:
+    """Write ``rows`` aside, then make them version ``number`` in one step; None if another run was first."""
+    aside = f"{path}/_merge-{uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(aside)
+    _mark_committed(rows.sparkSession, aside)
+    return _publish(rows.sparkSession, aside, path, number)
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
@@ -112,7 +118,7 @@ def unscored_samples(samples: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     current = latest_version(spark, path)
-    return None if current is None else spark.read.parquet(_version(path, current))
+    return None if current is None else spark.read.parquet(version_folder(path, current))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -126,7 +132,7 @@ def _mark_committed(spark: SparkSession, target: str) -> None:
     fs.create(hpath, True).close()
 
 
-def _version(path: str, number: int) -> str:
+def version_folder(path: str, number: int) -> str:
     return f"{path}/v={number:08d}"
 
 
@@ -139,7 +145,7 @@ def _publish(spark: SparkSession, aside: str, path: str, number: int) -> int | N
     # Without options, renaming fails if the target exists.
     options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     while True:
-        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(_version(path, number)))
+        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(version_folder(path, number)))
         try:
             files.rename(source, target, options)
             return number
@@ -152,18 +158,15 @@ def _publish(spark: SparkSession, aside: str, path: str, number: int) -> int | N
         number += 1
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Newest committed version number under ``path``, or None."""
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions under ``path``, in order."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-            continue
-        n = int(name[2:])
-        best = n if best is None or n > best else best
-    return best
+        return []
+    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
+    return sorted(int(f.getName()[2:]) for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_COMMITTED")))
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Newest committed version number under ``path``, or None."""
+    return max(committed_versions(spark, path), default=None)

@@ -208,6 +208,27 @@ def read_labeled_delimited(
 OUTCOME = "outcome"
 
 
+def outcome_table(lines: DataFrame, keep: tuple[str, ...], classes: int | None = None) -> DataFrame:
+    """Accepted and rejected lines in one table, told apart by ``outcome``, so that one write takes both."""
+    v = F.col("value")
+    classified = classify_lines(lines.select(*keep, "value").where(~has_ascii_letter(v)), "value", classes)
+    return classified.select(
+        *keep,
+        F.col("status").alias(OUTCOME),
+        F.when(F.col("status") != ACCEPTED, v).alias("value"),
+        "reason",
+        *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, (*FEATURES, LABEL))],
+    )
+
+
+def split_outcomes(table: DataFrame, keep: tuple[str, ...]) -> LoadResult:
+    """The accepted samples and rejected lines of an :func:`outcome_table`."""
+    return LoadResult(
+        table.where(F.col(OUTCOME) == ACCEPTED).select(*keep, *FEATURES, LABEL),
+        table.where(F.col(OUTCOME) == REJECTED).select(*keep, "value", "reason"),
+    )
+
+
 def ingest_lines(
     lines: DataFrame,
     path: str,
@@ -228,20 +249,8 @@ def ingest_lines(
     recomputes from the written table rather than from the raw lines.
     """
     spark = lines.sparkSession
-    v = F.col("value")
-    classified = classify_lines(lines.select(*keep, "value").where(~has_ascii_letter(v)), "value", classes)
-    accepted = F.col("status") == ACCEPTED
-    table = classified.select(
-        *keep,
-        F.col("status").alias(OUTCOME),
-        F.when(~accepted, v).alias("value"),
-        "reason",
-        *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, (*FEATURES, LABEL))],
-    )
+    table = outcome_table(lines, keep, classes)
     parts = [OUTCOME, *[c for c in partition_by if c in keep]]
     table.write.mode("overwrite").partitionBy(*parts).parquet(path)
     written = spark.read.schema(table.schema).parquet(path)
-    return LoadResult(
-        written.where(F.col(OUTCOME) == ACCEPTED).select(*keep, *FEATURES, LABEL),
-        written.where(F.col(OUTCOME) == REJECTED).select(*keep, "value", "reason"),
-    )
+    return split_outcomes(written, keep)

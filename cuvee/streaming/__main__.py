@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     root = f"{args.output.rstrip('/')}/{args.job}"
     timing = {"available_now": True} if args.once else {"processing_time": args.every}
     if args.job == "ingest-lines":
-        query = ingest_lines_stream(stream, f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint", **timing)
+        query = ingest_lines_stream(stream, f"{root}/lines", f"{root}/checkpoint", **timing)
     elif args.job == "score-samples":
         if not args.model:
             parser.error("score-samples needs --model")

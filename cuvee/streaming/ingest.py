@@ -8,47 +8,32 @@ Parsing is stateless, so late lines need no special handling.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cuvee.functions.text import has_ascii_letter
-from cuvee.schema import FEATURES, LABEL
-from cuvee.sources.delimited import ACCEPTED, FIELD_COLUMNS, REJECTED, classify_lines
-from cuvee.streaming.batches import BATCH_COLUMN, read_batches, write_batch
+from cuvee.sources.delimited import OUTCOME, LoadResult, outcome_table, split_outcomes
+from cuvee.streaming.batches import read_batches, with_batch, write_batch
+
+KEEP = ("line_id", "dataset")
 
 
 def ingest_lines_stream(
     lines: DataFrame,
-    accepted_path: str,
-    rejected_path: str,
+    path: str,
     checkpoint: str,
-    keep: tuple[str, ...] = ("line_id", "dataset"),
+    keep: tuple[str, ...] = KEEP,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start parsing a stream of lab lines, appending accepted rows and rejected lines (with a
-    reason) to two Parquet tables.
+    reason) to one Parquet table, which :func:`read_ingested` reads.
 
-    Each micro-batch is classified once; the classified batch is persisted
-    for the two writes and released afterwards.
+    Each micro-batch is scanned once and written once, partitioned by outcome.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = F.col("value")
-        classified = classify_lines(batch.select(*keep, "value").where(~has_ascii_letter(v)))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted = classified.where(F.col("status") == ACCEPTED).select(
-                *keep, *[F.col(f).alias(name) for f, name in zip(FIELD_COLUMNS, (*FEATURES, LABEL))]
-            )
-            rejected = classified.where(F.col("status") == REJECTED).select(*keep, "value", "reason")
-            write_batch(accepted, accepted_path, batch_id)
-            write_batch(rejected, rejected_path, batch_id)
-        finally:
-            classified.unpersist()
+        write_batch(outcome_table(batch, keep), path, batch_id, (OUTCOME,))
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if processing_time is not None:
@@ -58,15 +43,7 @@ def ingest_lines_stream(
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, accepted_path: str, schema: StructType) -> DataFrame:
-    """The accepted table written so far, without the batch column."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
-    return read_batches(spark, accepted_path, full).drop(BATCH_COLUMN)
-
-
-def accepted_schema(lines_schema: StructType, keep=("line_id", "dataset")) -> StructType:
-    """Schema of the accepted table for a stream of lines with ``lines_schema``."""
-    fields = [lines_schema[k] for k in keep]
-    fields += [StructField(c, DoubleType()) for c in (*FEATURES, LABEL)]
-    return StructType(fields)
-
+def read_ingested(spark: SparkSession, path: str, lines: StructType, keep: tuple[str, ...] = KEEP) -> LoadResult:
+    """Accepted samples and rejected lines written so far, from a stream of lines with the schema ``lines``."""
+    written = outcome_table(spark.createDataFrame([], lines), keep).schema
+    return split_outcomes(read_batches(spark, path, with_batch(written)), keep)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cuvee.operators.profiling import utc_day
-from cuvee.streaming.batches import BATCH_COLUMN, read_batches, write_batch
+from cuvee.streaming.batches import BATCH_COLUMN, read_batches, with_batch, write_batch
 
-DAILY_SCHEMA = "run_id long, day date, rows long, correct long, batch_id long"
+DAILY_SCHEMA = StructType().add("run_id", "long").add("day", "date").add("rows", "long").add("correct", "long")
 
 
 def daily_accuracy_stream(
@@ -50,7 +51,7 @@ def daily_accuracy_stream(
 
 def read_daily_accuracy(spark: SparkSession, out_path: str) -> DataFrame:
     """Current running counts: for each run and day the row of the newest batch, with accuracy."""
-    changes = read_batches(spark, out_path, DAILY_SCHEMA)
+    changes = read_batches(spark, out_path, with_batch(DAILY_SCHEMA))
     newest = changes.groupBy("run_id", "day").agg(F.max(F.struct(BATCH_COLUMN, "rows", "correct")).alias("top"))
     return newest.select(
         "run_id",

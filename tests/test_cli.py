@@ -21,13 +21,13 @@ def test_cli_writes_result(spark, small, tmp_path):
 def test_streaming_cli_ingests_once(spark, small, tmp_path):
     from cuvee.sources.tables import read_table
     from cuvee.streaming.__main__ import main as stream_main
-    from cuvee.streaming.ingest import accepted_schema, read_ingested
+    from cuvee.streaming.ingest import read_ingested
 
     lines = read_table(spark, small, "wine_lines")
     landing = str(tmp_path / "landing")
     lines.write.parquet(landing)
     stream_main(["ingest-lines", landing, "--output", str(tmp_path / "out"), "--once"])
-    got = read_ingested(spark, str(tmp_path / "out/ingest-lines/accepted"), accepted_schema(lines.schema))
+    got = read_ingested(spark, str(tmp_path / "out/ingest-lines/lines"), lines.schema).accepted
     from cuvee.sources.delimited import read_labeled_delimited
 
     assert got.count() == read_labeled_delimited(lines).accepted.count()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuvee.operators import models, samples
 from cuvee.operators.scoring import score
 from cuvee.sources.delimited import read_labeled_delimited
 from cuvee.sources.tables import read_table
-from cuvee.streaming.ingest import accepted_schema, ingest_lines_stream, read_ingested
+from cuvee.streaming import batches
+from cuvee.streaming.ingest import ingest_lines_stream, read_ingested
 from cuvee.streaming.metrics import daily_accuracy_stream, read_daily_accuracy
 from cuvee.streaming.scoring import score_samples_stream
 
@@ -36,13 +38,36 @@ def test_ingest_equals_batch_load(spark, small, tmp_path):
     root = str(tmp_path)
 
     def start(stream):
-        return ingest_lines_stream(stream, root + "/acc", root + "/rej", root + "/cp")
+        return ingest_lines_stream(stream, root + "/lines", root + "/cp")
 
     run_twice(spark, lines, F.col("arrived_at"), root + "/landing", start)
-    got = read_ingested(spark, root + "/acc", accepted_schema(lines.schema))
-    expected = read_labeled_delimited(lines).accepted
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    got, expected = read_ingested(spark, root + "/lines", lines.schema), read_labeled_delimited(lines)
+    for found, wanted in ((got.accepted, expected.accepted), (got.rejected, expected.rejected)):
+        assert found.count() == wanted.count() > 0
+        assert found.exceptAll(wanted).count() == 0 and wanted.exceptAll(found).count() == 0
+
+
+def test_full_blocks_of_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BLOCK", 3)
+    path = str(tmp_path)
+    schema = batches.with_batch(StructType.fromDDL("n long, kind string"))
+
+    def write(batch_id, rows):
+        frame = spark.createDataFrame(rows, "n long, kind string").repartition(2)
+        batches.write_batch(frame, path, batch_id, ("kind",))
+
+    wanted = []
+    for batch_id in range(8):
+        rows = [] if batch_id == 1 else [(batch_id, "a"), (batch_id * 10, "b")]
+        write(batch_id, rows)
+        wanted += [(*r, batch_id) for r in rows]
+    write(7, [(7, "a"), (70, "b")])  # the last batch again, as after a stop
+    write(6, [(6, "a"), (60, "b")])
+    assert sorted(map(tuple, batches.read_batches(spark, path, schema).collect())) == sorted(wanted)
+    assert [p.name for p in sorted((tmp_path / "_blocks").iterdir())] == ["v=00000001", "v=00000002"]
+    # What readers open: two merged blocks and the two batches after them.
+    used = {f.rsplit("/", 3)[-3] for f in batches.read_batches(spark, path, schema).inputFiles()}
+    assert used == {"v=00000001", "v=00000002", "batch_id=000000000006", "batch_id=000000000007"}
 
 
 def test_score_stream_equals_batch(spark, small, tmp_path):
