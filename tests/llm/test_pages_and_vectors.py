@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import numpy as np
@@ -161,3 +162,44 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
     }
     assert filter_captures(frame.limit(0), lists).count() == 0
     assert filter_captures(frame, lists.limit(0)).where("allowed").count() == len(captures)
+
+
+def plain_verdict(url: str, moment: datetime, changes: list[tuple]) -> tuple | None:
+    """The entry that blocks a capture, found by replaying all changes up to its time."""
+    host, *path = [p for p in url.removeprefix("https://").split("/") if p]
+    since = {}
+    for name, entry, changed_at, listed in sorted(changes, key=lambda c: (c[2], not c[3])):
+        if changed_at <= moment:
+            if listed:
+                since.setdefault((name, entry), changed_at)
+            else:
+                since.pop((name, entry), None)
+    hits = []
+    for (name, entry), begin in since.items():
+        top, *parts = entry.split("/")
+        if (host == top and path[: len(parts)] == parts) or (not parts and host.endswith("." + top)):
+            hits.append((-len(entry), name, entry, begin))
+    return min(hits)[1:] if hits else None
+
+
+def test_captures_equal_replayed_lists(spark):
+    pick = random.Random(8)
+
+    def address(labels: int, parts: int) -> str:
+        return "/".join([".".join(pick.choices("ab", k=labels)), *pick.choices("xy", k=parts)])
+
+    def moment() -> datetime:
+        return datetime(2025, pick.randint(1, 12), pick.choice([1, 15]))
+
+    # Some depths are left out of the lists, hosts of three labels for one.
+    entries = [address(n, 0) for n in (1, 2, 2, 4, 4)] + [address(n, p) for n in (2, 3, 3) for p in (1, 3)]
+    changes = [(pick.choice(["ads", "bad"]), pick.choice(entries), moment(), pick.random() < 0.6) for _ in range(60)]
+    captures = [(i, "https://" + address(pick.randint(1, 5), pick.randint(0, 4)), moment()) for i in range(400)]
+    rows = filter_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "list string, entry string, changed_at timestamp, listed boolean"),
+    ).collect()
+    found = {r["page_id"]: None if r["allowed"] else (r["list"], r["entry"], r["since"]) for r in rows}
+    wanted = {i: plain_verdict(url, at, changes) for i, url, at in captures}
+    assert found == wanted
+    assert 50 < sum(w is not None for w in wanted.values()) < 350
