@@ -1,17 +1,16 @@
-"""Main text of web pages, with repeated boilerplate found by a suffix array per host.
-
-Where markup says what a part of a page is (``article``, ``nav``, ``footer``,
-``class="cookie-notice"`` ...), it decides.  Pages that do not mark their article
-leave blocks undecided.  The token streams of these blocks form one suffix array
-per host: suffixes that agree in their first tokens are neighbours there, so a run
-that occurs on several distinct pages shows as a neighbourhood with several
-pages.  Such a run is boilerplate if half of the host's pages have it between
-text of their own.  Copies of an article with another advert or date, and passages
-that a few pages quote, are no boilerplate and stay.
-
-The array is never held in one place.  Spark groups suffixes by host and the hash
-of their first tokens, which are the neighbourhoods that matter, and counts them
-before the shuffle, so a host with a third of all pages is not a hot spot.
+"""Main text of web pages, with repeated boilerplate found by suffix arrays.
+
+Markup (``article``, ``nav``, ``footer``, ``class="cookie-notice"`` ...) says which
+blocks of a page may be its main text.  The token streams of these blocks, of every
+page, go into suffix arrays per host: suffixes that begin alike are neighbours there,
+so a run that occurs on several distinct pages shows as a neighbourhood with several
+pages.  Such a run is boilerplate if half of the host's pages have it between text of
+their own.  Copies of an article with another advert or date, and passages that a few
+pages quote, are no boilerplate and stay.
+
+A large host has several arrays, each over a part of its pages.  A run that half of all
+pages have is on half of the pages of at least one part, so the arrays name every run
+that can be boilerplate.  These few are then counted over the whole host.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.llm.common import stored
+from cuvee.llm.common import stored, written
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -204,101 +203,201 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     return [text for part, _, text, _ in blocks if part == OPEN], False
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _begins(tokens: list[str], run: int) -> list[int]:
+    """A hash for every ``run`` tokens in a row."""
+    encoded = [t.encode("utf-8", "replace") for t in tokens]
+    return [xxhash.xxh64_intdigest(b" ".join(encoded[i : i + run])) >> 1 for i in range(len(encoded) - run + 1)]
+
+
+def _page_key(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
+def suffix_array(codes: np.ndarray) -> np.ndarray:
+    """Where the suffixes of ``codes`` begin, in sorted order.
+
+    Prefix doubling: each pass sorts the suffixes that are still tied by twice as many codes.
+    """
+    size = len(codes)
+    order = np.argsort(codes, kind="stable")
+    places = np.arange(size)
+    first = np.ones(size, dtype=bool)
+    first[1:] = codes[order[1:]] != codes[order[:-1]]
+    # The rank of a suffix is the place of the first one that begins alike.
+    rank = np.empty(size, dtype=np.int64)
+    rank[order] = np.maximum.accumulate(np.where(first, places, 0))
+    tied, depth = places[~(first & np.append(first[1:], True))], 1
+    while len(tied):
+        starts = order[tied]
+        after = starts + depth
+        key = rank[starts] * (size + 1) + np.where(after < size, rank[np.minimum(after, size - 1)] + 1, 0)
+        by = np.argsort(key)
+        starts, key = starts[by], key[by]
+        order[tied] = starts
+        first = np.append(True, key[1:] != key[:-1])
+        rank[starts] = np.maximum.accumulate(np.where(first, tied, 0))
+        tied, depth = tied[~(first & np.append(first[1:], True))], 2 * depth
+    return order
+
+
+def frequent_runs(texts: list[str], run: int, least: float) -> list[int]:
+    """Hashes of the runs of ``run`` tokens that at least ``least`` of the distinct ``texts`` have."""
+    pages = [t.split() for t in texts]
+    sizes = np.array([len(p) + 1 for p in pages])
+    ends = np.cumsum(sizes)
+    codes = np.empty(ends[-1], dtype=np.int64)
+    inside = np.ones(len(codes), dtype=bool)
+    inside[ends - 1] = False
+    # Every page ends with a code of its own, so no run goes on into the next page.
+    codes[inside] = pd.factorize(np.array([t for p in pages for t in p], dtype=object))[0]
+    codes[~inside] = len(codes) + np.arange(len(pages))
+    order = suffix_array(codes)
+    alike = np.arange(len(order) - 1)
+    for depth in range(run):
+        alike = alike[codes[order[alike] + depth] == codes[order[alike + 1] + depth]]
+    new = np.ones(len(order), dtype=bool)
+    new[alike + 1] = False
+    neighbourhood = np.cumsum(new) - 1
+    large = np.flatnonzero(np.bincount(neighbourhood)[neighbourhood] >= least)
+    page = np.searchsorted(ends, order[large], side="right")
+    held = pd.DataFrame({"at": neighbourhood[large], "page": page, "start": order[large]})
+    held = held[ends[page] - 1 - held["start"] >= run].groupby("at").agg({"page": "nunique", "start": "first"})
+    begins = held.loc[held["page"] >= least, "start"]
+    found = np.searchsorted(ends, begins, side="right")
+    offsets = begins - (ends - sizes)[found]
+    return [_begins(pages[p][i : i + run], run)[0] for p, i in zip(found, offsets, strict=True)]
+
+
+def _distinct_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Main text by markup, each text of a host once a task, so that many copies are not all sent on."""
+    seen = set()
     for rows in batches:
-        parsed = [page_blocks(h or "") for h in rows["html"]]
-        yield pd.DataFrame(
-            {
-                "page_id": rows["page_id"].astype("Int64"),
-                "url": rows["url"],
-                "blocks": [b for b, _ in parsed],
-                "marked": [m for _, m in parsed],
-            }
-        )
-
-
-def _suffixes(run: int):
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        for html, host, parts in zip(rows["html"], rows["host"], rows["parts"], strict=True):
+            text = " ".join(page_blocks(html or "")[0])
+            page = _page_key(text)
+            if text and (host, page) not in seen:
+                seen.add((host, page))
+                out.append((host, parts, page % parts, page, text))
+        yield pd.DataFrame(out, columns=["host", "parts", "part", "page", "text"])
+
+
+def _part_runs(run: int, least_pages: int, least_share: float):
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows.drop_duplicates("page")["text"].tolist()
+        least = max(least_share * len(texts), least_pages if rows["parts"].iloc[0] == 1 else 1)
+        return pd.DataFrame({"host": rows["host"].iloc[0], "start": frequent_runs(texts, run, least)})
+
+    return find
+
+
+def _places(run: int):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for row, host, blocks in zip(rows["row"], rows["host"], rows["blocks"], strict=True):
-                tokens = [t.encode("utf-8", "replace") for b in blocks for t in b.split()]
-                if len(tokens) >= run:
-                    page = xxhash.xxh64_intdigest(b" ".join(tokens)) >> 1
-                    starts = [xxhash.xxh64_intdigest(b" ".join(tokens[i : i + run])) >> 1 for i in range(len(tokens) - run + 1)]
-                    yield pd.DataFrame({"host": host, "start": starts, "page": page, "row": row, "position": range(len(starts))})
+            out = []
+            for html, host, starts in zip(rows["html"], rows["host"], rows["starts"], strict=True):
+                text, wanted = " ".join(page_blocks(html or "")[0]), set(starts)
+                if text:
+                    tokens = text.split()
+                    found = [(i, s) for i, s in enumerate(_begins(tokens, run)) if s in wanted]
+                    out.append((host, _page_key(text), len(tokens), [i for i, _ in found], [s for _, s in found]))
+            yield pd.DataFrame(out, columns=["host", "page", "size", "positions", "starts"])
 
-    return emit
+    return find
 
 
 def _free(size: int, positions: Iterable[int], run: int) -> np.ndarray:
     """Which of ``size`` tokens no run that begins at ``positions`` covers."""
     change = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(change, np.asarray(positions), 1)
-    np.add.at(change, np.asarray(positions) + run, -1)
+    np.add.at(change, np.asarray(positions, dtype=np.int64), 1)
+    np.add.at(change, np.asarray(positions, dtype=np.int64) + run, -1)
     return np.cumsum(change)[:-1] == 0
 
 
 def _mostly_own(run: int):
     @F.pandas_udf("boolean")
-    def own(blocks: pd.Series, positions: pd.Series) -> pd.Series:
-        sizes = [sum(len(t.split()) for t in texts) for texts in blocks]
-        pairs = zip(sizes, positions, strict=True)
-        return pd.Series([p is None or not len(p) or 2 * int(_free(n, p, run).sum()) >= n for n, p in pairs], dtype=bool)
+    def own(sizes: pd.Series, positions: pd.Series) -> pd.Series:
+        return pd.Series([2 * int(_free(n, p, run).sum()) >= n for n, p in zip(sizes, positions, strict=True)], dtype=bool)
 
     return own
 
 
-def _without_runs(run: int):
-    @F.pandas_udf("array<string>")
-    def unique(blocks: pd.Series, positions: pd.Series) -> pd.Series:
-        kept = []
-        for texts, found in zip(blocks, positions, strict=True):
-            if found is None or not len(found):
-                kept.append(list(texts))
-                continue
-            tokens = [t.split() for t in texts]
-            free, at, out = _free(sum(map(len, tokens)), found, run), 0, []
-            for words in tokens:
-                left = [w for w, f in zip(words, free[at : at + len(words)], strict=True) if f]
-                at += len(words)
-                if left:
-                    out.append(" ".join(left))
-            kept.append(out)
-        return pd.Series(kept, dtype="object")
-
-    return unique
-
-
-def main_text(pages: DataFrame, run: int = 12, least_pages: int = 3, least_share: float = 0.5) -> DataFrame:
+def _without_runs(blocks: list[str], starts: set[int], run: int) -> list[str]:
+    tokens = [b.split() for b in blocks]
+    begins = _begins([t for words in tokens for t in words], run)
+    free, at, kept = _free(sum(map(len, tokens)), [i for i, s in enumerate(begins) if s in starts], run), 0, []
+    for words in tokens:
+        left = [w for w, f in zip(words, free[at : at + len(words)], strict=True) if f]
+        at += len(words)
+        if left:
+            kept.append(" ".join(left))
+    return kept
+
+
+def _texts(run: int):
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            texts = []
+            for html, starts in zip(rows["html"], rows["starts"], strict=True):
+                blocks = page_blocks(html or "")[0]
+                texts.append("\n".join(blocks if starts is None else _without_runs(blocks, set(starts), run)))
+            yield pd.DataFrame({"page_id": rows["page_id"].astype("Int64"), "url": rows["url"], "text": texts})
+
+    return extract
+
+
+def _by_host(runs: DataFrame) -> DataFrame:
+    """Each host's runs in one row; as a table of known size, so that a small one is not joined by a shuffle of the pages."""
+    return written(runs.groupBy("host").agg(F.collect_set("start").alias("starts")))
+
+
+def boilerplate_runs(pages: DataFrame, run: int, least_pages: int, least_share: float, part_chars: int) -> DataFrame:
+    """``host`` and ``starts``, the hashes of its boilerplate runs, for hosts that have any; ``pages`` has ``host`` and ``html``."""
+    sizes = pages.select("host", F.xxhash64("html").alias("page"), F.length("html").alias("chars")).distinct()
+    sizes = sizes.groupBy("host").agg(F.count("page").alias("pages"), F.sum("chars").alias("chars"))
+    # Parts of few pages would name most of their text.
+    parts = F.greatest(F.lit(1), F.least(F.ceil(F.col("chars") / part_chars), F.floor(F.col("pages") / 64))).cast("long")
+    sizes = written(sizes.where(F.col("pages") >= least_pages).select("host", parts.alias("parts")))
+    texts = pages.join(sizes, "host").select("host", "html", "parts").mapInPandas(
+        _distinct_texts, "host string, parts long, part long, page long, text string"
+    )
+    named = texts.groupBy("host", "part").applyInPandas(_part_runs(run, least_pages, least_share), "host string, start long")
+
+    held = pages.join(_by_host(named), "host").select("host", "html", "starts").mapInPandas(
+        _places(run), "host string, page long, size int, positions array<int>, starts array<long>"
+    )
+    held = stored(held.dropDuplicates(["host", "page"]))
+    places = held.select("host", "page", "size", F.explode(F.arrays_zip("positions", "starts")).alias("at"))
+    places = places.select("host", "page", "size", F.col("at.positions").alias("position"), F.col("at.starts").alias("start"))
+
+    def common(places: DataFrame, hosts: DataFrame) -> DataFrame:
+        holders = places.groupBy("host", "start").agg(F.countDistinct("page").alias("holders")).join(hosts, "host")
+        enough = (F.col("holders") >= least_pages) & (F.col("holders") >= F.col("pages") * least_share)
+        return holders.where(enough).select("host", "start")
+
+    hosts = held.groupBy("host").agg(F.count("page").alias("pages"))
+    shared = stored(places.join(common(places, hosts), ["host", "start"]))
+    covered = shared.groupBy("host", "page", "size").agg(F.collect_list("position").alias("positions"))
+    copies = stored(covered.where(~_mostly_own(run)("size", "positions")).select("host", "page"))
+    own = held.join(copies, ["host", "page"], "left_anti").groupBy("host").agg(F.count("page").alias("pages"))
+    return _by_host(common(shared.join(copies, ["host", "page"], "left_anti"), own))
+
+
+def main_text(
+    pages: DataFrame, run: int = 12, least_pages: int = 3, least_share: float = 0.5, part_chars: int = 2_000_000
+) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page; null html counts as empty.
 
-    On pages without a marked article, runs of ``run`` or more tokens are removed that
-    at least ``least_pages`` pages of the host have, and ``least_share`` of them.  Only
-    distinct pages count, and only those that are mostly text no other page has, so
-    copies and near-copies do not make each other boilerplate.
+    Of the text that markup leaves, runs of ``run`` or more tokens are removed that at least
+    ``least_pages`` pages of the host have, and ``least_share`` of them.  Only distinct
+    pages count.  The same must hold among the pages that are mostly other text, so copies
+    and near-copies do not make each other boilerplate.  One suffix array covers about
+    ``part_chars`` characters of html.
     """
-    parsed = pages.select("page_id", "url", "html").mapInPandas(
-        _parse, "page_id long, url string, blocks array<string>, marked boolean"
-    )
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    undecided = stored(parsed.where("not marked").withColumns({"row": F.monotonically_increasing_id(), "host": host}))
-    suffixes = undecided.select("row", "host", "blocks").mapInPandas(
-        _suffixes(run), "host string, start long, page long, row long, position int"
-    )
-    repeated = suffixes.groupBy("host", "start").agg(F.min("page").alias("low"), F.max("page").alias("high"))
-    repeated = repeated.where("low <> high").select("host", "start")
-    shared = stored(suffixes.join(repeated, ["host", "start"]).select("host", "start", "row", "position"))
-    places = shared.groupBy("row").agg(F.collect_list("position").alias("places"))
-    page = F.xxhash64(F.array_join("blocks", " ")).alias("page")
-    own = undecided.join(places, "row", "left").where(F.size("blocks") > 0).where(_mostly_own(run)("blocks", "places"))
-    own = stored(own.select("host", "row", page))
-    hosts = own.groupBy("host").agg(F.countDistinct("page").alias("pages"))
-    held = shared.join(own.select("row", "page"), "row").groupBy("host", "start").agg(F.countDistinct("page").alias("holders"))
-    common = held.where(F.col("holders") >= least_pages).join(hosts, "host").where(F.col("holders") >= F.col("pages") * least_share)
-    covered = shared.join(common.select("host", "start"), ["host", "start"]).groupBy("row").agg(F.collect_list("position").alias("found"))
-    unique = undecided.join(covered, "row", "left").select(
-        "page_id", "url", _without_runs(run)("blocks", "found").alias("blocks")
+    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    found = boilerplate_runs(pages, run, least_pages, least_share, part_chars)
+    texts = pages.join(found, "host", "left").select("page_id", "url", "html", "starts").mapInPandas(
+        _texts(run), "page_id long, url string, text string"
     )
-    kept = parsed.where("marked").select("page_id", "url", "blocks").unionByName(unique)
-    text = F.array_join("blocks", "\n")
-    return kept.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cuvee.llm.pages import main_text, page_blocks
+from cuvee.llm.pages import frequent_runs, main_text, page_blocks, suffix_array
 from cuvee.llm.topk import SortedLists, scaled, top_inner_products
 from cuvee.llm.url_lists import filter_captures
 
@@ -86,6 +86,34 @@ def test_near_copies_and_quotes_are_no_boilerplate(spark):
     assert rows == texts | {20 + i: f"{article} advert {i}" for i in range(4)}
 
 
+def test_suffix_array_equals_sorted_suffixes():
+    pick = random.Random(3)
+    for size, letters in ((1, 1), (40, 1), (300, 2), (300, 50)):
+        codes = [pick.randrange(letters) for _ in range(size)] * 2
+        assert suffix_array(np.array(codes)).tolist() == sorted(range(len(codes)), key=lambda i: codes[i:])
+
+
+def test_frequent_runs_equal_counted_runs():
+    pick = random.Random(4)
+    texts = list({" ".join(pick.choices("abc", k=pick.randint(0, 30))) for _ in range(12)})
+    for least in (1, 2, 6):
+        held = {}
+        for text in texts:
+            words = text.split()
+            for i in range(len(words) - 2):
+                held.setdefault(tuple(words[i : i + 3]), set()).add(text)
+        assert len(set(frequent_runs(texts, 3, least))) == sum(len(h) >= least for h in held.values())
+
+
+@pytest.mark.parametrize("part_chars", [2_000_000, 9_000])
+def test_repeated_notices_go_from_marked_articles_too(spark, part_chars):
+    notice = "this text is free for members of our wine club only please join today"
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(200)]
+    pages = [(i, f"https://a.example/{i}", f"<article><p>{t}</p><p>{notice}</p></article>") for i, t in enumerate(texts)]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), part_chars=part_chars).collect()
+    assert {r["page_id"]: r["text"] for r in rows} == dict(enumerate(texts))
+
+
 def test_sorted_lists_stop_early_and_find_the_best():
     rng = np.random.default_rng(1)
     vectors = rng.integers(-4, 5, (700, 5))
