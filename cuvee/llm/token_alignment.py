@@ -32,7 +32,7 @@ from cuvee.llm.packing import ByteLevelEncoder
 FREQUENT = 1 << 17
 # How sentencepiece writes a space.
 SPACE = "\u2581"
-WORD = re.compile(" +[^ ]*")
+CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,12 @@ class Rows:
         rows, columns = np.divmod(place[first], shape[1]) if len(first) else (place, place)
         return Rows(np.searchsorted(rows, np.arange(shape[0] + 1)), columns, added, shape[1])
 
+    def followed_by(self, other: Rows) -> Rows:
+        """The rows of both, one below the other."""
+        starts = np.concatenate([self.starts, other.starts[1:] + self.starts[-1]])
+        columns, values = np.concatenate([self.columns, other.columns]), np.concatenate([self.values, other.values])
+        return Rows(starts, columns, values, self.width)
+
     def transposed(self) -> Rows:
         return Rows.from_entries(self.columns, self.row_of, self.values, (self.width, len(self.starts) - 1))
 
@@ -115,6 +121,16 @@ def align(left: np.ndarray, right: np.ndarray) -> Alignment:
     return Alignment(links, token_groups(left, cuts), token_groups(right, cuts))
 
 
+def parts_of(text: str) -> list[str]:
+    """Cut ``text`` at the spaces that both sides start a token with, whatever comes before.
+
+    A byte-level BPE starts a token at a space that a visible character follows; a
+    ``sentencepiece`` model, whose pieces do not go on over a space, at the first of
+    several spaces.  Parts come without the space in front of them.
+    """
+    return CUT.split(text) if text else []
+
+
 class ByteLevelTokens(ByteLevelEncoder):
     """Ids of a byte-level BPE file; strings of special tokens are ordinary text."""
 
@@ -128,47 +144,49 @@ class ByteLevelTokens(ByteLevelEncoder):
             except KeyError:
                 continue
 
-    def __call__(self, text: str) -> np.ndarray:
+    def __call__(self, text: str) -> list[int]:
         try:
-            return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+            return self._fast.encode_ordinary(text)
         except ValueError:
-            return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype=np.int64)
+            return self._exact.encode(text, add_special_tokens=False).ids
+
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each part with a space in front."""
+        return [self(" " + p) for p in parts]
 
 
 class SentencePieces:
-    """Ids of a ``sentencepiece`` model.
+    """Ids of a ``sentencepiece`` model, which itself puts a space in front.
 
-    If no piece goes on over a space, the words of a text are encoded independently,
-    so a word that came before is not encoded again.
+    ``by_part`` says that no piece goes on over a space, so the parts of a text are encoded independently.
     """
 
-    KNOWN = 1 << 17
-
     def __init__(self, path: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         names = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.pieces = [
             bytes([int(n[1:-1], 16)]) if self._model.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)
         ]
-        self._by_word = not any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names)
-        self._known: dict[str, list[int]] = {}
+        self.by_part = not any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names)
 
     def __call__(self, text: str) -> np.ndarray:
-        if not self._by_word:
-            return np.array(self._model.encode(text), dtype=np.int64)
-        words = WORD.findall(" " + text)
-        new = list(set(words).difference(self._known))
-        if len(self._known) + len(new) > self.KNOWN:
-            self._known, new = {}, list(set(words))
-        # The model itself puts one space in front.
-        self._known.update(zip(new, self._model.encode([w[1:] for w in new], num_threads=1), strict=True))
-        # A space that ends the text; alone, the model would see nothing.
-        self._known[" "] = [self._model.piece_to_id(SPACE)]
-        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), dtype=np.int64)
+        parts = parts_of(text) if self.by_part else [text]
+        return np.fromiter(chain.from_iterable(self.encode(parts)), dtype=np.int64)
+
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        return self._model.encode(parts, num_threads=1)
 
 
 class AlignedTexts:
-    """Aligns the tokens of many texts at once."""
+    """Aligns the tokens of many texts at once.
+
+    Links and groups lie within the parts of a text.  A part that came before, most often a
+    frequent word, is not aligned again: the matrix of texts and their parts times that of
+    parts and their linked pairs gives the pairs of the texts.
+    """
+
+    # Known parts hold about so many characters; beyond that, the rare ones are dropped.
+    KNOWN = 1 << 19
 
     def __init__(self, byte_level: str, sentence_pieces: str):
         self.left, self.right = ByteLevelTokens(byte_level), SentencePieces(sentence_pieces)
@@ -179,20 +197,35 @@ class AlignedTexts:
             {mark: np.array([f"{i}{mark}" for i in range(len(side.pieces))], dtype=object) for mark in ("," + last)}
             for side, last in ((self.left, "|"), (self.right, ";"))
         ]
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids on both sides, none if the text is empty or either side's bytes differ from it."""
+        # The known parts' places in the lists and matrices below, and their characters.
+        self._places: dict[str, int] = {}
+        self._characters = 0
+        self._groups: list[str] = []
+        # Tokens of both sides, groups and links.
+        self._sizes = np.zeros((0, 4), dtype=np.int64)
         none = np.zeros(0, dtype=np.int64)
-        if not text:
-            return none, none
-        whole = b" " + text.encode()
-        left, right = self.left(" " + text), self.right(text)
-        for ids, side in ((left, self.left), (right, self.right)):
-            if b"".join(map(side.pieces.__getitem__, ids.tolist())) != whole:
-                return none, none
-        return left, right
-
-    def _groups_text(self, ids: tuple[np.ndarray, np.ndarray], made: Alignment) -> np.ndarray:
+        self._uses = none
+        self._pairs = Rows(np.zeros(1, dtype=np.int64), none, none, len(self.left.pieces) * self.codes)
+
+    def _forget(self) -> None:
+        """Keep only parts that were used more than most, at most half of them."""
+        kept, parts = np.flatnonzero(self._uses > np.median(self._uses)), list(self._places)
+        self._places = {parts[i]: at for at, i in enumerate(kept.tolist())}
+        self._characters = sum(map(len, self._places))
+        self._groups = [self._groups[i] for i in kept.tolist()]
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept]
+        self._pairs = Rows(np.arange(len(kept) + 1), kept, np.ones(len(kept), dtype=np.int64), len(parts)).times(self._pairs)
+
+    def tokens(self, parts: list[str]) -> list[list[list[int]]]:
+        """Ids of each part on both sides, none if either side's bytes differ from it."""
+        both, whole = [side.encode(parts) for side in (self.left, self.right)], [b" " + p.encode() for p in parts]
+        for side, found in zip((self.left, self.right), both, strict=True):
+            given = [b"".join(map(side.pieces.__getitem__, ids)) for ids in found]
+            for at in [] if given == whole else [i for i, w in enumerate(whole) if given[i] != w]:
+                both[0][at] = both[1][at] = []
+        return both
+
+    def _groups_text(self, ids: list[np.ndarray], made: Alignment) -> np.ndarray:
         """Ids and marks in the order of the groups' text."""
         groups = made.left.columns, made.right.columns
         sizes = [np.bincount(g, minlength=made.left.width) for g in groups]
@@ -204,33 +237,49 @@ class AlignedTexts:
             out[place] = np.where(ends, self._written[side][last][ids[side]], self._written[side][","][ids[side]])
         return out
 
-    def batch(self, texts: list[str]) -> list[pa.Array]:
-        """The columns of :data:`ALIGNED` after the first, for ``texts``."""
-        both = [self.tokens(t) for t in texts]
-        left, right = (np.concatenate([np.zeros(0, dtype=np.int64), *side]) for side in zip(*both, strict=True))
-        counts = np.array([[len(a), len(b)] for a, b in both])
+    def _learn(self, parts: list[str]) -> None:
+        """Align ``parts``, none of which is known."""
+        both, size = self.tokens(parts), len(parts)
+        counts = np.array([np.fromiter(map(len, ids), dtype=np.int64, count=size) for ids in both])
+        left, right = ids = [np.fromiter(chain.from_iterable(found), dtype=np.int64) for found in both]
         made = align(self._lengths[0][left], self._lengths[1][right])
-        size, ends = len(texts), np.cumsum(counts, axis=0)
-
-        def text_of_token(side: int) -> np.ndarray:
-            return np.repeat(np.arange(size), counts[:, side])
-
-        n_groups = np.bincount(text_of_token(0)[np.unique(made.left.columns, return_index=True)[1]], minlength=size)
+        part = np.repeat(np.arange(size), counts[0])
+        n_groups = np.bincount(part[np.unique(made.left.columns, return_index=True)[1]], minlength=size)
         linked = made.links.row_of
-        text = text_of_token(0)[linked]
-        pairs = left[linked] * self.codes + right[made.links.columns]
-        space = len(self.left.pieces) * self.codes
-        distinct, times = np.unique(text * space + pairs, return_counts=True)
-        owner, codes = np.divmod(distinct, space)
-        offsets = np.searchsorted(owner, np.arange(size + 1)).astype(np.int32)
-        words = self._groups_text((left, right), made)
-        begins = [0, *ends.sum(axis=1).tolist()]
-        groups = ["".join(words[a:b])[:-1] for a, b in zip(begins, begins[1:], strict=False)]
+        codes = left[linked] * self.codes + right[made.links.columns]
+        pairs = Rows.from_entries(part[linked], codes, np.ones(len(codes), dtype=np.int64), (size, self._pairs.width))
+        words, ends = self._groups_text(ids, made).tolist(), [0, *np.cumsum(counts.sum(axis=0)).tolist()]
+        self._groups += ["".join(words[a:b])[:-1] for a, b in zip(ends, ends[1:], strict=False)]
+        self._sizes = np.concatenate([self._sizes, np.stack([*counts, n_groups, np.bincount(part[linked], minlength=size)], axis=1)])
+        self._uses = np.concatenate([self._uses, np.zeros(size, dtype=np.int64)])
+        self._pairs = self._pairs.followed_by(pairs)
+        self._places.update(zip(parts, range(len(self._places), len(self._places) + size), strict=True))
+        self._characters += sum(map(len, parts))
+
+    def batch(self, texts: list[str]) -> list[pa.Array]:
+        """The columns of :data:`ALIGNED` after the first, for ``texts``."""
+        parts = [parts_of(t) if self.right.by_part else [t] * bool(t) for t in texts]
+        while self._characters > self.KNOWN:
+            self._forget()
+        self._learn(list(set().union(*parts).difference(self._places)))
+        places = [list(map(self._places.__getitem__, p)) for p in parts]
+        text = np.repeat(np.arange(len(texts)), [len(p) for p in places])
+        part = np.fromiter(chain.from_iterable(places), dtype=np.int64, count=len(text))
+        self._uses += np.bincount(part, minlength=len(self._uses))
+        # A text with a part that is not given back has no tokens.
+        whole = np.bincount(text[self._sizes[part, 0] == 0], minlength=len(texts)) == 0
+        text, part = text[whole[text]], part[whole[text]]
+        held = Rows.from_entries(text, part, np.ones(len(part), dtype=np.int64), (len(texts), len(self._sizes)))
+        pairs = held.times(self._pairs)
+        sizes = np.zeros((len(texts), 4), dtype=np.int64)
+        np.add.at(sizes, held.row_of, self._sizes[held.columns] * held.values[:, None])
+        groups = [";".join(map(self._groups.__getitem__, p)) if w else "" for p, w in zip(places, whole.tolist(), strict=True)]
+        offsets = pa.array(pairs.starts, pa.int32())
         return [
-            *(pa.array(c, pa.int64()) for c in (counts[:, 0], counts[:, 1], n_groups, np.bincount(text, minlength=size))),
+            *(pa.array(c, pa.int64()) for c in sizes.T),
             pa.array(groups, pa.string()),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes, pa.int64())),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(times, pa.int32())),
+            pa.ListArray.from_arrays(offsets, pa.array(pairs.columns, pa.int64())),
+            pa.ListArray.from_arrays(offsets, pa.array(pairs.values, pa.int32())),
         ]
 
 
@@ -241,7 +290,7 @@ def aligner(byte_level: str, sentence_pieces: str) -> AlignedTexts:
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 # Texts are aligned together up to so many characters, which bounds the matrices; the result does not depend on it.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 
 
 def align_documents(docs: DataFrame, byte_level: str, sentence_pieces: str) -> DataFrame:

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cuvee.llm import queries
+from cuvee.llm import queries, token_alignment
 from cuvee.llm.periodic_runs import find_runs, periodic_runs
 from cuvee.llm.reply_trees import (
     best_paths,
@@ -22,7 +22,7 @@ from cuvee.llm.reply_trees import (
     read_turns,
     trained_texts,
 )
-from cuvee.llm.token_alignment import Rows, SentencePieces, align, align_documents, with_corpus_counts
+from cuvee.llm.token_alignment import AlignedTexts, Rows, SentencePieces, align, align_documents, parts_of, with_corpus_counts
 
 TEXTS = [
     None, "", " ", "one", "one", "One  two\n\nthree ", "Zürich \U0001f377 \u7d05\u8461", "<|endoftext|> </s>", "a\u2581b", "x" * 5000, "\0 tab\t" * 40,
@@ -102,6 +102,28 @@ def test_words_encode_like_whole_texts():
         assert ours(text).tolist() == model.encode(text)
 
 
+def test_byte_level_parts_encode_like_whole_texts():
+    pick = random.Random(4)
+    blanks = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\u3000", "a", "B", "'s", "12", ".", "\u7d05", "\u0301"]
+    side = token_alignment.ByteLevelTokens(queries.tokenizer_file())
+    for text in [*filter(None, TEXTS), *("x" + "".join(pick.choices(blanks, k=12)) for _ in range(500))]:
+        assert [i for ids in side.encode(parts_of(text)) for i in ids] == side(" " + text)
+
+
+def test_frequent_words_are_aligned_once(monkeypatch):
+    tokens = []
+    monkeypatch.setattr(token_alignment, "align", lambda left, right: tokens.append(len(left)) or align(left, right))
+    files = queries.tokenizer_file(), queries.tokenizer_file("piece_bpe_32k.model")
+    made = AlignedTexts(*files)
+    n_a = made.batch(["wine and wine"] * 100)[0].to_pylist() + made.batch(["and wine"])[0].to_pylist()
+    assert n_a == [3] * 100 + [2] and sum(tokens) == 2
+    # Forgetting words changes nothing but the time.
+    texts, short = [t or "" for t in TEXTS] * 2, AlignedTexts(*files)
+    short.KNOWN = 5
+    for text in texts:
+        assert [c.to_pylist() for c in short.batch([text])] == [c.to_pylist() for c in made.batch([text])]
+
+
 # --- periodic runs ---
 
 
