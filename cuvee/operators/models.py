@@ -83,7 +83,11 @@ def random_forest(
     subset: str = "auto",
     seed: int = 12345,
     label: str = LABEL,
+    keep_places: bool = False,
 ) -> RandomForestClassifier:
+    """A Gini forest.  With ``keep_places`` the fit stores which node of every tree a row has reached,
+    instead of walking down from the root again for each level: the same forest, sooner if the trees
+    are deep, for four more bytes per row and tree."""
     return RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=label,
@@ -93,6 +97,8 @@ def random_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
         seed=seed,
+        cacheNodeIds=keep_places,
+        checkpointInterval=-1 if keep_places else 10,
     )
 
 

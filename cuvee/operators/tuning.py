@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
+from math import prod
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from cuvee.operators.scoring import score
 TREES = (3, 10, 30)
 DEPTHS = (5, 10)
 
+# Trees deeper than this are fitted sooner if each row's place in them is kept.
+SHALLOW = 5
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -35,15 +39,20 @@ def fit_candidates(train: DataFrame, validation: DataFrame, trees=TREES, depths=
     """Fit and measure a forest for every size and depth, ``at_once`` of them side by side.
 
     Every fit keeps its own compact copy of the training rows while it runs, which is
-    why they do not all run together.
+    why they do not all run together.  The largest forest starts first: the smaller ones
+    then use the cores it leaves idle, and it does not run alone at the end.
     """
 
     def candidate(size: tuple[int, int]) -> Candidate:
-        model = models.fit(models.random_forest(num_trees=size[0], max_depth=size[1]), train)
+        forest = models.random_forest(num_trees=size[0], max_depth=size[1], keep_places=size[1] > SHALLOW)
+        model = models.fit(forest, train)
         return Candidate(*size, model, metrics.headline_f1(score(model, validation)))
 
+    sizes = list(product(trees, depths))
+    largest_first = sorted(sizes, key=prod, reverse=True)
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        return list(pool.map(candidate, product(trees, depths)))
+        found = dict(zip(largest_first, pool.map(candidate, largest_first)))
+    return [found[size] for size in sizes]
 
 
 def best_candidate(candidates: list[Candidate]) -> Candidate:

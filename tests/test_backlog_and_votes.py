@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cuvee.config import job_path, output_path
 from cuvee.functions.vote import majority_vote
-from cuvee.operators import ensemble, runs
+from cuvee.operators import ensemble, models, runs, samples
 from cuvee.operators.models import load_model
-from cuvee.operators.tuning import Candidate, best_candidate
+from cuvee.operators.tuning import Candidate, best_candidate, fit_candidates
 from cuvee.plans import run_queries, sample_queries
+from cuvee.schema import FEATURES
 from cuvee.sources.tables import read_table
 from tests.conftest import as_bag, data_dir, duck
 
@@ -76,6 +77,28 @@ def test_smaller_forest_wins_a_tie():
     assert best_candidate(found) is found[2]
 
 
+def test_largest_forest_starts_first_and_deep_ones_keep_places(spark, monkeypatch):
+    rows = spark.createDataFrame([(*[float(i % 7 + f) for f in range(11)], float(i % 3)) for i in range(60)], [*FEATURES, "label"])
+    started, fit = [], models.fit
+
+    def noted(forest, train):
+        started.append((forest.getNumTrees(), forest.getMaxDepth(), forest.getCacheNodeIds()))
+        return fit(forest, train)
+
+    monkeypatch.setattr(models, "fit", noted)
+    found = fit_candidates(rows, rows, trees=(1, 2), depths=(5, 6), at_once=1)
+    assert started == [(2, 6, True), (2, 5, False), (1, 6, True), (1, 5, False)]
+    assert [(c.num_trees, c.max_depth) for c in found] == [(1, 5), (1, 6), (2, 5), (2, 6)]
+    assert [(len(c.model.stages[-1].trees), c.model.stages[-1].getMaxDepth()) for c in found] == [(1, 5), (1, 6), (2, 5), (2, 6)]
+
+
+def test_keeping_places_gives_the_same_forest(spark, small):
+    train = samples.labeled_samples(spark.read.parquet(f"{small}/wine_samples.parquet").where("dataset = 'training'"))
+    forests = [models.fit(models.random_forest(5, 10, keep_places=k), train).stages[-1] for k in (False, True)]
+    plain, kept = ([t.toDebugString.split("\n", 1)[1] for t in f.trees] for f in forests)
+    assert plain == kept
+
+
 def test_tuned_forest_is_saved(spark, small):
     rows = sample_queries.tune_forest(spark, small).collect()
     assert sorted((r["num_trees"], r["max_depth"]) for r in rows) == [(t, d) for t in (3, 10, 30) for d in (5, 10)]
