export_samples_delimited: write plain numbers without regular expressions

Symptom: Exporting a million samples kept the executors busy for 97 s, 84 s of it in the stage that turns numbers into text.
Evidence: Each number went through two regular expressions, written out several times in the generated code; its method had 45,080 bytes, and Java only interprets methods of over 8,000.
Fix: Only numbers with an exponent still use the regular expressions, the others just lose end zeros and the dot; the method now has 6,822 bytes, and a test keeps it below the limit.
Effect: at 1 GB of input CPU 1071 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 77 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6664 -> 1237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 207 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1086 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 84 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,10 +62,11 @@ def plain_number(col: Column) -> Column:
     """
     text = col.cast("string")
     small = F.abs(col) < 1
-    expanded = F.when(small, col.try_cast("decimal(38,37)")).otherwise(col.try_cast("decimal(38,10)"))
-    plain = F.when(text.contains("E"), expanded.cast("string")).otherwise(text)
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+    expanded = F.when(small, col.try_cast("decimal(38,37)")).otherwise(col.try_cast("decimal(38,10)")).cast("string")
+    from_exponent = F.regexp_replace(F.regexp_replace(expanded, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    # Few numbers have an exponent, so the others are trimmed without regular expressions.
+    trimmed = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    return F.when(text.contains("E"), from_exponent).when(text == "-0.0", F.lit("0")).otherwise(trimmed)
 
 
 def fixed6(col: Column) -> Column:

@@ -59,6 +59,22 @@ def write_lines(
     return path
 
 
+def delimited_fields(samples: DataFrame, grade: str, features: Sequence[str], folder_by: str) -> DataFrame:
+    """``folder_by`` and the fields of a lab file as text, named by their column titles.
+
+    A value without an exact plain form fails the job.
+    """
+    texts = []
+    for name, title in zip([*features, grade], HEADER_TITLES):
+        text = plain_number(F.col(name).cast("double"))
+        checked = F.when(
+            text.isNull() | (text.try_cast("double") != F.col(name).cast("double")),
+            F.raise_error(F.concat(F.lit(f"cannot write {name} exactly: "), F.col(name).cast("string"))),
+        ).otherwise(text)
+        texts.append(checked.alias(f'"{title}"'))
+    return samples.select(folder_by, *texts)
+
+
 def export_delimited(
     samples: DataFrame,
     path: str,
@@ -75,17 +91,8 @@ def export_delimited(
     value that cannot be written that way fails the job instead of being
     written wrongly.
     """
-    cols = [*features, grade]
-    texts = []
-    for name, title in zip(cols, HEADER_TITLES):
-        text = plain_number(F.col(name).cast("double"))
-        checked = F.when(
-            text.isNull() | (text.try_cast("double") != F.col(name).cast("double")),
-            F.raise_error(F.concat(F.lit(f"cannot write {name} exactly: "), F.col(name).cast("string"))),
-        ).otherwise(text)
-        texts.append(checked.alias(f'"{title}"'))
     (
-        samples.select(folder_by, *texts)
+        delimited_fields(samples, grade, features, folder_by)
         .write.mode("overwrite")
         .partitionBy(folder_by)
         .option("sep", DELIMITER)

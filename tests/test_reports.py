@@ -42,6 +42,31 @@ def test_plain_number(spark):
     assert got == ["11", "0", "0.9978", "-1", "0.0001", "12345678.9", "0.0005", "0"]
 
 
+def test_plain_number_of_unusual_values(spark):
+    values = [None, float("nan"), float("inf"), -0.001, 100.0, 1200.5, 10.010, 2e7, -3.25e8, 1.5e-7, 1e300]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r.t for r in df.orderBy("i").select(plain_number(F.col("x")).alias("t")).collect()]
+    assert got == [None, "NaN", "Infinity", "-0.001", "100", "1200.5", "10.01", "20000000", "-325000000", "0.00000015", None]
+
+
+def test_exported_fields_stay_compiled(spark):
+    """Java only interprets methods of over 8000 bytes, which makes the export many times slower."""
+    import contextlib
+    import io
+    import re
+
+    from cuvee.schema import FEATURES
+    from cuvee.sources.sinks import delimited_fields
+
+    columns = ", ".join(f"{c} double" for c in FEATURES)
+    rows = spark.createDataFrame([("test", *[1.5] * len(FEATURES), 5)], f"dataset string, {columns}, quality int")
+    code = io.StringIO()
+    with contextlib.redirect_stdout(code):
+        delimited_fields(rows, "quality", FEATURES, "dataset").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_write_lines_in_order(spark, tmp_path):
     from cuvee.sources.sinks import write_lines
 
