op4_exact_topk: read a block's sorted lists once for all queries

Symptom: Searching 51,282 vectors for 513 queries took 643 Python CPU seconds a GB, three quarters of all CPU time.
Evidence: A profile of one block shows that each query read the 64 sorted lists again, went on after every vector had been met, and copied the vectors it scored.
Fix: The lists are read from both ends once per block, and the vectors are laid out in the order in which they are met; a query scores them slice by slice until the bound ends its search.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 161 -> 125 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 3219 -> 457 s, shuffle 0.81 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 262 -> 28 s, peak JVM execution memory of a task 191 -> 193 MB; with hot keys, at 0.6 GB of input CPU 134 -> 154 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -1,10 +1,13 @@
 """Exact top-k inner products by the threshold algorithm.
 
-Vectors are kept in blocks, each with one sorted list per dimension.  For a query
-the lists are read from the end that its component favours, all to the same
-depth, and every vector met is scored in full.  No vector further down can score
-more than the query's components times the values at that depth; once this bound
-cannot beat the kth best score, the block is done.
+Vectors are kept in blocks, each with one sorted list per dimension.  The lists are
+read from both ends, all to the same depth, and every vector met is scored in full.
+No vector further in can score more than the query's components times the values at
+that depth; once this bound cannot beat the kth best score, the block is done.
+
+All queries read the lists in the same way and meet the vectors in the same order.  So a
+block is read once and its vectors are laid out in that order: a search scores one slice
+after the other.
 
 Queries and vectors meet block by block: every block of queries with every block
 of vectors, so vectors are copied once per block of queries.  Each task returns at
@@ -21,55 +24,57 @@ from pyspark.sql import functions as F
 STEP = 16  # how much deeper the lists are read before the bound is checked
 
 
+def _highest(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores and their ids, ties to the smaller id."""
+    if len(ids) > k:
+        near = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[near], scores[near]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
 class SortedLists:
-    """A block of vectors with a list per dimension, in ascending order of the component."""
+    """A block of vectors, in the order in which reading a sorted list per dimension meets them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        by_id = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.order, axis=0)
+        n = len(ids)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, order, axis=0)
+        from_end = np.minimum(np.arange(n), np.arange(n)[::-1])
+        depths = np.full(n, n)
+        for listed in order.T:
+            depths[listed] = np.minimum(depths[listed], from_end)
+        met = np.argsort(depths, kind="stable")
+        self.ids, self.vectors, self.depths = ids[met], vectors[met], depths[met]
 
     def best(self, query: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors, ties to the smaller id."""
         n = len(self.ids)
-        used = np.flatnonzero(query)
-        rising = query[used] > 0
-        seen = np.zeros(n, dtype=bool)
+        rising, falling = np.maximum(query, 0), np.minimum(query, 0)
         top, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        depth, step = 0, STEP
-        while depth < n:
-            until = min(depth + step, n) if len(used) else n
-            if len(used):
-                high = self.order[n - until : n - depth, used[rising]]
-                low = self.order[depth:until, used[~rising]]
-                met = np.zeros(n, dtype=bool)
-                met[high.ravel()] = True
-                met[low.ravel()] = True
-                new = np.flatnonzero(met & ~seen)
-            else:  # a zero query scores every vector zero
-                new = np.arange(n)
-            seen[new] = True
+        start, depth, step = 0, 0, STEP
+        while start < n:
+            depth, step = depth + step, step * 2
+            end = np.searchsorted(self.depths, depth)
+            new, found = self.ids[start:end], self.vectors[start:end] @ query
             if without is not None:
-                new = new[self.ids[new] != without]
-            top = np.r_[top, new]
-            scores = np.r_[scores, self.vectors[new] @ query]
-            best = np.lexsort((top, -scores))[:k]
-            top, scores = top[best], scores[best]
-            depth, step = until, step * 2
-            if depth < n and len(top) == k:
-                frontier = np.where(rising, self.values[n - 1 - depth, used], self.values[depth, used])
+                others = new != without
+                new, found = new[others], found[others]
+            top, scores = _highest(np.r_[top, new], np.r_[scores, found], k)
+            start = end
+            if start < n and len(top) == k:
+                bound = self.values[n - 1 - depth] @ rising + self.values[depth] @ falling
                 # A vector at the bound could still win a tie, so only a lower bound ends the search.
-                if frontier @ query[used] < scores[-1]:
+                if bound < scores[-1]:
                     break
-        return self.ids[top], scores
+        return top, scores
 
 
 def _search(k: int):
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        out = []
+        out = [(np.zeros(0, dtype=np.int64),) * 3]
         for size, block in vectors.groupby(vectors["vector"].map(len)):
             same = queries[queries["vector"].map(len) == size]
             if same.empty:
@@ -77,8 +82,8 @@ def _search(k: int):
             lists = SortedLists(block["id"].to_numpy(), np.stack(block["vector"].to_numpy()).astype(np.int64))
             for query_id, vector in zip(same["id"], same["vector"], strict=True):
                 ids, scores = lists.best(np.asarray(vector, dtype=np.int64), k, without=query_id)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                out.append((np.full(len(ids), query_id), ids, scores))
+        return pd.DataFrame({name: np.concatenate(c) for name, c in zip(("query_id", "vec_id", "score"), zip(*out), strict=True)})
 
     return search
 

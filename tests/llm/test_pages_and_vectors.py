@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -126,6 +127,27 @@ def test_sorted_lists_stop_early_and_find_the_best():
         assert found.tolist() == ids[best].tolist() and values.tolist() == scores[best].tolist()
 
 
+def test_a_search_copies_no_vectors():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-500, 500, (4000, 64))
+    lists = SortedLists(np.arange(4000), vectors)
+    tracemalloc.start()
+    try:
+        lists.best(vectors[0], 10, without=0)
+        assert tracemalloc.get_traced_memory()[1] < vectors.nbytes / 4
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_search_ends_at_the_bound():
+    vectors = np.random.default_rng(4).integers(-3, 4, (5000, 8))
+    vectors[::500] *= 100
+    lists = SortedLists(np.arange(5000), vectors)
+    lists.vectors[1000:] = vectors[500] * 1000  # these would win if they were read
+    found, _ = lists.best(vectors[500], 3)
+    assert set(found.tolist()) <= set(range(0, 5000, 500))
+
+
 @pytest.mark.parametrize("block_rows", [8192, 40])
 def test_top_inner_products_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(2)
