op4_exact_topk: deal queries and vectors to blocks from one table

Symptom: The embeddings were scanned three times, and every vector was shuffled twice by its id.
Evidence: The plan had two branches, one for queries and one for vectors, each with its own scan, conversion and grouping of all rows, besides the scan that counts them.
Fix: One branch deals every row out as a vector and, where it asks, also as a query; a second check for missing vectors, which repeated the conversion, is gone.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 161 -> 125 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 3219 -> 457 s, shuffle 0.81 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 262 -> 28 s, peak JVM execution memory of a task 191 -> 193 MB; with hot keys, at 0.6 GB of input CPU 134 -> 154 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -71,7 +71,8 @@ class SortedLists:
 
 
 def _search(k: int):
-    def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, vectors = rows[rows["asks"]], rows[~rows["asks"]]
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         out = [(np.zeros(0, dtype=np.int64),) * 3]
@@ -104,28 +105,28 @@ def top_inner_products(
     either take no part, and of rows with one id the smallest vector does.  A query
     meets vectors of its own length, except itself.  Ties go to the smaller id.
     """
-    rows = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0))
+    rows = vectors.where(F.col("id").isNotNull() & (F.size("vector") > 0))
     rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.min(is_query).alias("is_query"))
     total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("is_query").cast("int")), F.lit(0))).first()
     blocks, query_blocks = -(-total[0] // block_rows) or 1, -(-total[1] // query_rows) or 1
     spread = F.xxhash64("id")
 
     def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    dealt = rows.select("id", "vector", F.pmod(spread, F.lit(blocks)).alias("block"), every(query_blocks).alias("queries"))
-    asked = rows.where("is_query").select(
-        "id", "vector", F.pmod(spread, F.lit(query_blocks)).alias("queries"), every(blocks).alias("block")
-    )
-    asked, dealt = (
-        d.select("id", "vector", F.col("queries").cast("long").alias("queries"), F.col("block").cast("long").alias("block"))
-        for d in (asked, dealt)
-    )
-    found = (
-        asked.groupBy("queries", "block")
-        .cogroup(dealt.groupBy("queries", "block"))
-        .applyInPandas(_search(k), "query_id long, vec_id long, score long")
+        return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+    def own(count: int) -> Column:
+        return F.array(F.pmod(spread, F.lit(count).cast("long")))
+
+    # A vector goes to its own block for every block of queries, a query also to every block of vectors
+    # for its own block of queries.  Dealing both from one table reads and groups the rows once.
+    roles = F.when(F.col("is_query"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    asks = F.col("asks")
+    dealt = (
+        rows.select("id", "vector", F.explode(roles).alias("asks"))
+        .select("*", F.explode(F.when(asks, own(query_blocks)).otherwise(every(query_blocks))).alias("queries"))
+        .select("*", F.explode(F.when(asks, every(blocks)).otherwise(own(blocks))).alias("block"))
     )
+    found = dealt.groupBy("queries", "block").applyInPandas(_search(k), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.withColumn("rank", place).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import tracemalloc
 from datetime import datetime
@@ -153,7 +155,7 @@ def test_top_inner_products_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=6).round(2).tolist() for i in range(150)}
     vectors[3] = vectors[4]
-    odd = [(200, None), (201, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (None, vectors[1])]
+    odd = [(200, None), (201, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (None, vectors[1]), (300, [])]
     rows = spark.createDataFrame([*vectors.items(), *odd, (5, vectors[5])], "id long, v array<double>")
     rows = rows.select("id", scaled(F.col("v"), 1024).alias("vector"), F.lit(0).alias("score"))
     found = top_inner_products(rows, F.col("id") % 25 == 0, 10, block_rows, query_rows=4)
@@ -166,6 +168,14 @@ def test_top_inner_products_match_brute_force(spark, block_rows):
     assert top_inner_products(rows.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_queries_and_vectors_come_from_one_scan(spark):
+    rows = spark.range(30).select("id", F.array("id", F.col("id") % 7).alias("vector"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        top_inner_products(rows, F.col("id") % 10 == 0).explain()
+    assert plan.getvalue().count("Range (") == 1
+
+
 def test_captures_are_judged_by_the_list_at_their_time(spark):
     def day(month: int, number: int = 1) -> datetime:
         return datetime(2025, month, number)
