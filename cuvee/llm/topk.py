op4_exact_topk: score with doubles where they are exact

Symptom: Scoring took over half of the remaining Python time, and it grows with queries times vectors.
Evidence: On a block of 7,300 vectors, 513 searches took 0.8 s; NumPy multiplies whole numbers without its fast matrix code, and every score was ranked, even those below the kth best.
Fix: Vectors are multiplied as doubles if no score can reach 2^53, so that all stay exact, otherwise as whole numbers; only scores that can still win are ranked.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 161 -> 125 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 3219 -> 457 s, shuffle 0.81 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 262 -> 28 s, peak JVM execution memory of a task 191 -> 193 MB; with hot keys, at 0.6 GB of input CPU 134 -> 154 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -38,12 +38,13 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         n = len(ids)
-        order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, order, axis=0)
+        self.values = np.empty_like(vectors)
         from_end = np.minimum(np.arange(n), np.arange(n)[::-1])
         depths = np.full(n, n)
-        for listed in order.T:
-            depths[listed] = np.minimum(depths[listed], from_end)
+        for values, component in zip(self.values.T, vectors.T, strict=True):
+            order = np.argsort(component)
+            values[:] = component[order]
+            depths[order] = np.minimum(depths[order], from_end)
         met = np.argsort(depths, kind="stable")
         self.ids, self.vectors, self.depths = ids[met], vectors[met], depths[met]
 
@@ -51,16 +52,16 @@ class SortedLists:
         """Ids and scores of the k best vectors, ties to the smaller id."""
         n = len(self.ids)
         rising, falling = np.maximum(query, 0), np.minimum(query, 0)
-        top, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        top, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=self.vectors.dtype)
         start, depth, step = 0, 0, STEP
         while start < n:
             depth, step = depth + step, step * 2
             end = np.searchsorted(self.depths, depth)
             new, found = self.ids[start:end], self.vectors[start:end] @ query
+            near = found >= scores[-1] if len(top) == k else np.ones(len(new), dtype=bool)
             if without is not None:
-                others = new != without
-                new, found = new[others], found[others]
-            top, scores = _highest(np.r_[top, new], np.r_[scores, found], k)
+                near &= new != without
+            top, scores = _highest(np.r_[top, new[near]], np.r_[scores, found[near]], k)
             start = end
             if start < n and len(top) == k:
                 bound = self.values[n - 1 - depth] @ rising + self.values[depth] @ falling
@@ -70,6 +71,13 @@ class SortedLists:
         return top, scores
 
 
+def _quick(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as doubles, which multiply faster, if these hold every score exactly; else as they are."""
+    quick, asked = vectors.astype(np.float64), queries.astype(np.float64)
+    exact = np.abs(quick).max() * np.abs(asked).sum(axis=1).max() < 2**53
+    return (quick, asked) if exact else (vectors, queries)
+
+
 def _search(k: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         queries, vectors = rows[rows["asks"]], rows[~rows["asks"]]
@@ -80,10 +88,11 @@ def _search(k: int):
             same = queries[queries["vector"].map(len) == size]
             if same.empty:
                 continue
-            lists = SortedLists(block["id"].to_numpy(), np.stack(block["vector"].to_numpy()).astype(np.int64))
-            for query_id, vector in zip(same["id"], same["vector"], strict=True):
-                ids, scores = lists.best(np.asarray(vector, dtype=np.int64), k, without=query_id)
-                out.append((np.full(len(ids), query_id), ids, scores))
+            listed, asked = _quick(*(np.stack(part["vector"].to_numpy()).astype(np.int64) for part in (block, same)))
+            lists = SortedLists(block["id"].to_numpy(), listed)
+            for query_id, vector in zip(same["id"], asked, strict=True):
+                ids, scores = lists.best(vector, k, without=query_id)
+                out.append((np.full(len(ids), query_id), ids, scores.astype(np.int64)))
         return pd.DataFrame({name: np.concatenate(c) for name, c in zip(("query_id", "vec_id", "score"), zip(*out), strict=True)})
 
     return search

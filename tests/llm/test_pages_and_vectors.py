@@ -168,6 +168,15 @@ def test_top_inner_products_match_brute_force(spark, block_rows):
     assert top_inner_products(rows.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_scores_too_large_for_doubles_stay_exact(spark):
+    vectors = {i: [2**30 + i, 2**29 - i % 3] for i in range(40)}
+    rows = spark.createDataFrame([*vectors.items()], "id long, vector array<long>")
+    found = top_inner_products(rows, F.col("id") == 7, k=5).collect()
+    scores = {i: sum(a * b for a, b in zip(v, vectors[7], strict=True)) for i, v in vectors.items() if i != 7}
+    best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(n, i, scores[i]) for n, i in enumerate(best, 1)]
+
+
 def test_queries_and_vectors_come_from_one_scan(spark):
     rows = spark.range(30).select("id", F.array("id", F.col("id") % 7).alias("vector"))
     plan = io.StringIO()
